@@ -14,6 +14,7 @@ from cohortscan.operators.relational import lookup_first
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
 from cohortscan.sources import writers
 from cohortscan.sources.tables import REGISTRY_EXPORTS
+from cohortscan.stats.scan import carrier_survival
 from cohortscan.study import Study
 
 # Typed exports ---------------------------------------------------------------
@@ -219,3 +220,116 @@ def write_patient_features(spark: SparkSession, folder: str, target: str | None
     root = target or writers.output_root(spark, "patient_features")
     writers.publish(table, root, partition_by=["disease_course"])
     return writers.read_published(spark, root).select(*table.columns)
+
+
+# Association scan --------------------------------------------------------------
+
+
+def sample_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which comparison cells have enough data for each test family."""
+    return Study(spark, folder).scan.validity
+
+
+def shapiro_wilk(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapiro-Wilk normality test per valid level of each means-family cell."""
+    return Study(spark, folder).scan.shapiro_wilk()
+
+
+def qq_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal Q-Q plot data per valid level of each means-family cell."""
+    return Study(spark, folder).scan.qq_points()
+
+
+def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch t test of each valid two-level means-family cell."""
+    return Study(spark, folder).scan.welch_t_test()
+
+
+def rank_sum_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Wilcoxon rank-sum test of each valid two-level means-family cell."""
+    return Study(spark, folder).scan.rank_sum_test()
+
+
+def one_way_anova(spark: SparkSession, folder: str) -> DataFrame:
+    """One-way ANOVA of each valid means-family cell with three or more levels."""
+    return Study(spark, folder).scan.one_way_anova()
+
+
+def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
+    """Kruskal-Wallis test of each valid means-family cell with three or more levels."""
+    return Study(spark, folder).scan.kruskal_wallis()
+
+
+def contingency_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Level-by-category counts of each proportions-family cell, zeros included."""
+    return Study(spark, folder).scan.contingency
+
+
+def chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson chi-square test of each proportions-family cell."""
+    return Study(spark, folder).scan.chi_square_test()
+
+
+def fisher_exact_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Fisher exact test of each proportions-family cell."""
+    return Study(spark, folder).scan.fisher_exact_test().drop("method")
+
+
+def fisher_exact_monte_carlo(spark: SparkSession, folder: str) -> DataFrame:
+    """Simulated Fisher p-value of each proportions-family cell larger than 2x2."""
+    return Study(spark, folder).scan.fisher_exact_monte_carlo()
+
+
+def linear_model_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Least squares of each non-rate regression outcome on each encoding."""
+    return Study(spark, folder).scan.linear_model_scan()
+
+
+def negative_binomial_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative binomial regression of the relapse rate on each encoding."""
+    return Study(spark, folder).scan.negative_binomial_scan()
+
+
+def cox_model_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Cox model of each survival endpoint on each encoding."""
+    return Study(spark, folder).scan.cox_model_scan()
+
+
+def kaplan_meier_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier curves per level of each survival cell."""
+    return Study(spark, folder).scan.kaplan_meier_curves()
+
+
+def log_rank_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-rank test of each survival cell."""
+    return Study(spark, folder).scan.log_rank_test()
+
+
+def carrier_dss6_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from onset to DSS 6 for carriers (level 1) and non-carriers of DRB1*15."""
+    return carrier_survival(Study(spark, folder).scan, 15, "date_of_first_dss_6")
+
+
+def association_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every allele against every outcome: all tests in one long table."""
+    return Study(spark, folder).scan.association_scan()
+
+
+def write_scan_results(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the scan results by allele and family, with Q-Q points and curves beside them.
+
+    The three tables go into one new version folder that is marked published
+    only after all of them are written, so readers never see a mix of runs.
+    """
+    scan = Study(spark, folder).scan
+    root = target or writers.output_root(spark, "scan_results")
+    version = writers.publish_many(
+        {
+            "results": (scan.association_scan(), ["allele", "family"]),
+            "qq_points": (scan.qq_points(), ["allele"]),
+            "survival_curves": (scan.kaplan_meier_curves(), ["allele"]),
+        },
+        root,
+    )
+    cols = ["allele", "encoding", "outcome", "family", "test", "term", "metric", "value", "method", "status"]
+    return spark.read.parquet(f"{version}/results").select(*cols)

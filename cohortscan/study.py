@@ -130,3 +130,10 @@ class Study:
     @cached_property
     def dosage(self) -> DataFrame:
         return genetics.allele_dosage(self.cohort, self.alleles)
+
+    @cached_property
+    def scan(self):
+        """Association scan over the (checkpointed) feature table."""
+        from cohortscan.stats.scan import Scan
+
+        return Scan(materialize(self.features), self.alleles)
