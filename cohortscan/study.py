@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
+from cohortscan.session import ship
 from cohortscan.sources.tables import RegistryTables
 
 
@@ -40,6 +41,7 @@ class Study:
         self.spark = spark
         self.folder = folder
         self.raw = RegistryTables(spark, folder)
+        ship(spark)
 
     # Typed exports ---------------------------------------------------------
 
