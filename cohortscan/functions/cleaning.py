@@ -36,24 +36,24 @@ def clean_text(c: Column | str) -> Column:
     return F.when((t == "") | (t == "?"), F.lit(None).cast("string")).otherwise(t)
 
 
-def day_first_date(c: Column | str) -> Column:
-    """Parse day-month-year text into a date; anything invalid is null.
+def parse_day_first(text: Column | str) -> Column:
+    """Parse already-cleaned day-month-year text into a date; anything invalid is null.
 
-    Any run of non-digits separates the parts, two-digit years 69-99 mean
-    19xx and 00-68 mean 20xx, and impossible days such as 31/02 give null.
+    The text is rewritten to year/month/day, two-digit years get their
+    century (69-99 mean 19xx, 00-68 mean 20xx) and a strict parse rejects
+    impossible days such as 31/02.  Callers clean the text in an earlier
+    projection so the (non-trivial) cleaning runs once per value.
     """
-    t = clean_text(c)
-    day = F.regexp_extract(t, DAY_FIRST_PATTERN, 1)
-    month = F.regexp_extract(t, DAY_FIRST_PATTERN, 2)
-    year_text = F.regexp_extract(t, DAY_FIRST_PATTERN, 3)
-    year_num = year_text.cast("int")
-    year = (
-        F.when(F.length(year_text) == 4, year_num)
-        .when(year_num >= TWO_DIGIT_YEAR_PIVOT, year_num + 1900)
-        .otherwise(year_num + 2000)
-    )
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int"))
-    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    t = _col(text)
+    ymd = F.regexp_replace(t, DAY_FIRST_PATTERN, "$3/$2/$1")
+    ymd = F.regexp_replace(ymd, r"^(69|[7-9][0-9])/", "19$1/")
+    ymd = F.regexp_replace(ymd, r"^([0-5][0-9]|6[0-8])/", "20$1/")
+    return F.when(t.rlike(DAY_FIRST_PATTERN), F.try_to_date(ymd, "yyyy/M/d"))
+
+
+def day_first_date(c: Column | str) -> Column:
+    """Parse raw day-month-year text into a date (cleaning included); invalid is null."""
+    return parse_day_first(clean_text(c))
 
 
 def is_missing_text(c: Column | str) -> Column:

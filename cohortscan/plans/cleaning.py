@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cohortscan.functions.cleaning import (
     clean_text,
     day_first_date,
+    parse_day_first,
     digits_identifier,
     disease_course,
     flag_to_bool,
@@ -51,57 +52,65 @@ def personal_date_columns(columns: list[str]) -> list[str]:
     return out
 
 
+def _cleaned_text(raw: DataFrame) -> DataFrame:
+    """Every string column trimmed, with empty text and '?' as null (one projection)."""
+    return raw.select(
+        *[
+            clean_text(c).alias(c) if isinstance(raw.schema[c].dataType, T.StringType) else F.col(c)
+            for c in raw.columns
+        ]
+    )
+
+
 def clean_personal(raw: DataFrame) -> DataFrame:
     """One typed row per patient with a non-null id; ``ms_onset`` is dropped."""
     dates = set(personal_date_columns(raw.columns))
+    text = _cleaned_text(raw.filter(F.col("patient_id").isNotNull()).drop("ms_onset"))
     cols = []
-    for c in raw.columns:
-        if c == "ms_onset":
-            continue
+    for c in text.columns:
         if c in dates:
-            cols.append(day_first_date(c).alias(c))
+            cols.append(parse_day_first(c).alias(c))
         elif c == "wait_and_see":
             cols.append(flag_to_bool(c).alias(c))
         elif c == "other_identifier":
             cols.append(digits_identifier(c).alias(c))
-        elif isinstance(raw.schema[c].dataType, T.StringType):
-            cols.append(clean_text(c).alias(c))
         else:
             cols.append(F.col(c))
-    return raw.filter(F.col("patient_id").isNotNull()).select(*cols)
+    return text.select(*cols)
 
 
 def clean_diagnosis(raw: DataFrame) -> DataFrame:
     """Onset and progression dates and the detailed disease course per export line."""
-    return raw.filter(F.col("patient_id").isNotNull()).select(
+    text = _cleaned_text(raw.filter(F.col("patient_id").isNotNull()))
+    return text.select(
         "export_line",
         "patient_id",
-        day_first_date("ms_onset").alias("ms_onset"),
-        day_first_date("progression_onset").alias("progression_onset"),
+        parse_day_first("ms_onset").alias("ms_onset"),
+        parse_day_first("progression_onset").alias("progression_onset"),
         disease_course("disease_course").alias("disease_course"),
     )
 
 
 def clean_visits(raw: DataFrame) -> DataFrame:
     """Visit date and entered scores; no row is dropped."""
-    return raw.select(
+    return _cleaned_text(raw).select(
         "export_line",
         "patient_id",
-        day_first_date("date").alias("date"),
+        parse_day_first("date").alias("date"),
         "dss_entered",
         "edss_entered",
         "examiner_code",
-        clean_text("comments").alias("comments"),
+        "comments",
     )
 
 
 def clean_episodes(raw: DataFrame) -> DataFrame:
     """One relapse per row with its parsed date; no row is dropped."""
-    return raw.select(
+    return _cleaned_text(raw).select(
         "export_line",
         "patient_id",
-        day_first_date("date").alias("date"),
-        clean_text("severity").alias("severity"),
+        parse_day_first("date").alias("date"),
+        "severity",
     )
 
 
@@ -121,14 +130,14 @@ def course_days(status: str = "status") -> F.Column:
 
 def clean_drug_courses(raw: DataFrame) -> DataFrame:
     """Typed drug courses with their length in days."""
-    typed = raw.select(
+    typed = _cleaned_text(raw).select(
         "export_line",
         "patient_id",
-        clean_text("inn").alias("inn"),
-        clean_text("status").alias("status"),
-        day_first_date("onset_date").alias("onset_date"),
-        day_first_date("end_date").alias("end_date"),
-        day_first_date("latest_date").alias("latest_date"),
+        "inn",
+        "status",
+        parse_day_first("onset_date").alias("onset_date"),
+        parse_day_first("end_date").alias("end_date"),
+        parse_day_first("latest_date").alias("latest_date"),
     )
     return typed.withColumn("course_days", course_days())
 
@@ -137,11 +146,11 @@ def clean_genotypes(raw: DataFrame) -> DataFrame:
     """Local id and the two DRB1 allele groups as integers, keyed by sheet row."""
     named = normalize_names(raw).withColumnsRenamed({"nombre_paciente": "apellidos", "_5": "nombre"})
     named = rename_columns(named, r"^tipatge_hla_drb1_", "drb1_allele_")
-    return named.select(
+    return _cleaned_text(named).select(
         "row_no",
         "codi_edm",
-        clean_text("apellidos").alias("apellidos"),
-        clean_text("nombre").alias("nombre"),
+        "apellidos",
+        "nombre",
         truncated_int("drb1_allele_1").alias("drb1_allele_1"),
         truncated_int("drb1_allele_2").alias("drb1_allele_2"),
     )
@@ -150,13 +159,13 @@ def clean_genotypes(raw: DataFrame) -> DataFrame:
 def clean_biobank(raw: DataFrame) -> DataFrame:
     """Biobank crosswalk with the ``fc_`` prefix stripped and identifiers kept as text."""
     named = rename_columns(normalize_names(raw), r"^fc_", "")
-    return named.select(
+    return _cleaned_text(named).select(
         "sheet_row",
-        clean_text("nhc").alias("nhc"),
-        clean_text("sap").alias("sap"),
+        "nhc",
+        "sap",
         "n_edmus",
-        clean_text("sample_type").alias("sample_type"),
-        day_first_date("extraction_date").alias("extraction_date"),
+        "sample_type",
+        parse_day_first("extraction_date").alias("extraction_date"),
     )
 
 
