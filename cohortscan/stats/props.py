@@ -141,6 +141,9 @@ def _compositions(total: int, caps: np.ndarray) -> np.ndarray:
     """All vectors v >= 0 with sum(v) == total and v <= caps (rows of the result)."""
     if len(caps) == 1:
         return np.array([[total]]) if total <= caps[0] else np.zeros((0, 1), dtype=np.int64)
+    if len(caps) == 2:
+        first = np.arange(max(0, total - int(caps[1])), min(total, int(caps[0])) + 1, dtype=np.int64)
+        return np.column_stack([first, total - first])
     out = []
     for first in range(0, min(total, int(caps[0])) + 1):
         rest = _compositions(total - first, caps[1:])
