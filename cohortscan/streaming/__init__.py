@@ -1,0 +1 @@
+"""Streaming ingest: typing export files incrementally as they land."""
