@@ -112,7 +112,9 @@ def irreversible_edss(
     valid = scored_edss_visits(cohort, visits)
     days = valid.groupBy("patient_id", "date").agg(F.min("edss_entered").alias("day_min"))
     by_patient = Window.partitionBy("patient_id")
-    later = by_patient.orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    # Later days first, so the frame grows row by row (an unbounded-following frame is
+    # re-aggregated for every row, which is quadratic in the days of a patient).
+    later = by_patient.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("last_date", F.max("date").over(by_patient))
     keep = days_between("date", "last_date") >= min_days
     if trim_first:

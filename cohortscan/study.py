@@ -2,9 +2,10 @@
 
 ``Study`` wires the cleaning, cohort and feature steps together lazily.  Each
 property returns an un-executed DataFrame (cached on the instance only as a
-plan, never as data), so a job pulls in exactly the steps it needs and Spark
-optimises them as one plan.  The only eager step is the list of observed
-alleles, a bounded aggregate that names the dosage columns.
+plan), so a job pulls in exactly the steps it needs and Spark optimises them
+as one plan.  Two steps are eager: the cohort, a one-row-per-patient table
+that almost every job reads, is checkpointed once; and the list of observed
+alleles, a bounded aggregate, names the dosage columns.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ class Study:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort.base_cohort(self.personal, self.diagnosis, self.genotypes)
+        # One row per patient and read by nearly every later step: computed once and
+        # checkpointed, so the later plans start from it instead of three exports.
+        return materialize(cohort.base_cohort(self.personal, self.diagnosis, self.genotypes))
 
     @cached_property
     def alleles(self) -> list[int]:
