@@ -314,11 +314,13 @@ def _shapiro_udf(
 
 def shapiro_wilk(hist: DataFrame, moments: DataFrame, levels: DataFrame) -> DataFrame:
     """Shapiro-Wilk W and p per valid level; p is null above 5000 observations."""
-    ranks = rank_rows(hist, levels)
     i, n = F.col("rank"), F.col("size")
+    # The expected normal order statistic is evaluated once per row in its own
+    # projection; inlined into each sum it makes the generated code too large.
+    ranks = rank_rows(hist, levels).withColumn("mm", normal_quantile((i - 0.375) / (n + 0.25)))
     inner_from = F.when(n > 5, 3).otherwise(2)
     inner = (i >= inner_from) & (i <= n + 1 - inner_from)
-    mm = normal_quantile((i - 0.375) / (n + 0.25))
+    mm = F.col("mm")
     agg = ranks.groupBy(*CELL_LEVEL).agg(
         F.max("size").alias("n"),
         F.sum(F.when(inner, mm * F.col("value")).otherwise(0.0)).alias("s_mid"),

@@ -22,16 +22,17 @@ from cohortscan.sources.tables import RegistryTables
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's shared folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; without one the
-    DataFrame is returned unchanged (still correct, only recomputed).
+    The folder is the session's ``spark.checkpoint.dir`` (or one already set
+    on the SparkContext); without one the DataFrame is returned unchanged
+    (still correct, only recomputed).
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is None:
+        return df
     return df.checkpoint(eager=True)
 
 

@@ -33,7 +33,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortscan-ckpt-"))
+        # The setting is fixed at start-up; a session without one checkpoints into a fresh folder.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortscan-ckpt-"))
     out = tempfile.mkdtemp(prefix="cohortscan-out-")
     session.conf.set("cohortscan.output.dir", out)
     yield session
