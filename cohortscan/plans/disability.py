@@ -110,7 +110,10 @@ def irreversible_edss(
     same-day visits with an export line no greater than the visit's own.
     """
     valid = scored_edss_visits(cohort, visits)
-    days = valid.groupBy("patient_id", "date").agg(F.min("edss_entered").alias("day_min"))
+    # One row per export line: copies of a line collapse map-side, so neither a
+    # patient's many visits nor many copies of one line reach a single window.
+    lines = valid.groupBy("patient_id", "date", "export_line").agg(F.min("edss_entered").alias("line_min"))
+    days = lines.groupBy("patient_id", "date").agg(F.min("line_min").alias("day_min"))
     by_patient = Window.partitionBy("patient_id")
     # Later days first, so the frame grows row by row (an unbounded-following frame is
     # re-aggregated for every row, which is quadratic in the days of a patient).
@@ -121,14 +124,18 @@ def irreversible_edss(
         days = days.filter(keep).withColumn("later_min", F.min("day_min").over(later))
     else:
         days = days.withColumn("later_min", F.min("day_min").over(later)).filter(keep)
-    rows = valid.join(days.select("patient_id", "date", "later_min"), ["patient_id", "date"], "inner")
+    # Same-day visits confirm in export order; the window runs over the distinct
+    # lines of one patient-day.
     same_day = (
         Window.partitionBy("patient_id", "date")
         .orderBy("export_line")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    iedss = F.least(F.col("later_min"), F.min("edss_entered").over(same_day))
-    return rows.select("export_line", "patient_id", "date", "edss_entered", iedss.alias("iedss"))
+    scored = lines.join(days.select("patient_id", "date", "later_min"), ["patient_id", "date"]).select(
+        "patient_id", "date", "export_line", F.least("later_min", F.min("line_min").over(same_day)).alias("iedss")
+    )
+    rows = valid.join(scored, ["patient_id", "date", "export_line"])
+    return rows.select("export_line", "patient_id", "date", "edss_entered", "iedss")
 
 
 def latest_irreversible_edss(cohort: DataFrame, iedss: DataFrame) -> DataFrame:
