@@ -4,8 +4,8 @@ The jobs work on level histograms built without a patient-by-allele product.
 Here every cell is rebuilt the slow way, one patient at a time in pandas,
 and the statistics are computed from the raw values with NumPy: validity,
 means, the t and rank tests, the analysis of variance, contingency tables,
-least squares and the log-rank test.  The odd tables add null outcomes,
-repeated rows and repeated keys.
+least squares, the log-rank test, Cox fits and Kaplan-Meier curves.  The
+odd tables add null outcomes, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -228,3 +228,96 @@ def test_log_rank(spark, folder, typed):
             assert got[key]["chi2"] == pytest.approx(chi2, rel=1e-6)
             checked += 1
     assert checked > 0
+
+
+def _survival_rows(typed: pd.DataFrame, endpoint: str) -> pd.DataFrame:
+    """Days from onset to the endpoint, or to last follow-up when it has no date."""
+    onset = pd.to_datetime(typed["ms_onset"])
+    end = pd.to_datetime(typed[endpoint])
+    days = (end.fillna(pd.to_datetime(typed["last_clinical_follow_up"])) - onset).dt.days
+    return pd.DataFrame({"days": days, "event": end.notna()})
+
+
+def _efron_terms(beta: float, x: np.ndarray, days: np.ndarray, event: np.ndarray) -> tuple[float, float, float]:
+    """Log partial likelihood (Efron ties), score and information of one covariate."""
+    ll = u = info = 0.0
+    w = np.exp(beta * x)
+    for t in np.unique(days[event]):
+        risk = days >= t
+        dead = risk & event & (days == t)
+        s = [np.sum(w[risk] * x[risk] ** k) for k in range(3)]
+        e = [np.sum(w[dead] * x[dead] ** k) for k in range(3)]
+        d = int(dead.sum())
+        ll += beta * x[dead].sum()
+        u += x[dead].sum()
+        for j in range(d):
+            f = j / d
+            s0, s1, s2 = (s[k] - f * e[k] for k in range(3))
+            ll -= math.log(s0)
+            u -= s1 / s0
+            info += s2 / s0 - (s1 / s0) ** 2
+    return ll, u, info
+
+
+def _efron_fit(x: np.ndarray, days: np.ndarray, event: np.ndarray) -> tuple[float, float]:
+    """Newton steps, halved while they lower the likelihood; (coefficient, se)."""
+    beta = 0.0
+    ll, u, info = _efron_terms(beta, x, days, event)
+    for _ in range(100):
+        step = u / info
+        while True:
+            cand = _efron_terms(beta + step, x, days, event)
+            if cand[0] >= ll - 1e-12 or abs(step) < 1e-14:
+                break
+            step /= 2
+        beta += step
+        ll, u, info = cand
+        if abs(step) < 1e-11:
+            break
+    return beta, 1.0 / math.sqrt(info)
+
+
+def test_cox_two_level_cells(spark, folder, typed):
+    got = {
+        (r.allele, r.encoding, r.outcome): (r.coefficient, r.se)
+        for r in jobs.cox_model_scan(spark, folder).collect()
+        if r.status == "ok" and r.term == "level1"
+    }
+    checked = 0
+    for o in COX_OUTCOMES:
+        surv = _survival_rows(typed, o)
+        keep = surv["days"].notna().to_numpy()
+        for a, enc, level in allele_levels(typed):
+            key = (a, enc, o)
+            if key not in got or checked >= 12:
+                continue
+            coef, se = _efron_fit(
+                level.to_numpy(dtype=float)[keep], surv["days"].to_numpy()[keep], surv["event"].to_numpy()[keep]
+            )
+            assert got[key] == pytest.approx((coef, se), rel=1e-6, abs=1e-9)
+            checked += 1
+    assert checked > 0
+
+
+def test_kaplan_meier_curves(spark, folder, typed):
+    curves = {}
+    for r in jobs.kaplan_meier_curves(spark, folder).collect():
+        curves.setdefault((r.allele, r.encoding, r.outcome, r.level), []).append((r.time, r.survival))
+    checked = 0
+    for o in COX_OUTCOMES[:2]:
+        surv = _survival_rows(typed, o)
+        for a, enc, level in allele_levels(typed):
+            for lv in sorted(level.unique()):
+                rows = surv[(level == lv) & surv["days"].notna()]
+                key = (a, enc, o, int(lv))
+                if rows.empty or key not in curves:
+                    continue
+                s, want = 1.0, []
+                for t in np.sort(rows["days"].unique()):
+                    at = (rows["days"] >= t).sum()
+                    d = ((rows["days"] == t) & rows["event"]).sum()
+                    s *= 1 - d / at
+                    want.append((t / 365.25, s))
+                np.testing.assert_allclose(np.array(sorted(curves[key])), np.array(want), rtol=1e-9, atol=1e-12)
+                checked += 1
+    assert checked > 0
