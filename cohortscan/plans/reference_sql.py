@@ -326,7 +326,7 @@ ALLELE_FREQUENCIES_SQL = _with(_DOSAGE) + (
     "count(*) FILTER (WHERE allele_count > 0) / count(*) AS carrier_frequency FROM dosage GROUP BY allele"
 )
 
-TIME_TO_EVENT_SQL = _with(
+_TIME_TO_EVENT_CTES = (
     _RUNNING_MAX,
     "firsts AS (SELECT g.patient_id, g.level, (SELECT e.reached FROM exact e WHERE e.patient_id = g.patient_id "
     "AND e.level >= g.level ORDER BY e.level LIMIT 1) AS reached FROM grid g WHERE g.level IN (3, 6))",
@@ -341,12 +341,66 @@ TIME_TO_EVENT_SQL = _with(
         for e in ("date_of_first_dss_3", "date_of_first_dss_6", "date_of_iedss_3", "date_of_iedss_6",
                   "progression_onset", "date_of_high_efficacy_trt_start")
     ) + ")",
-) + (
+)
+
+TIME_TO_EVENT_SQL = _with(*_TIME_TO_EVENT_CTES) + (
     "SELECT patient_id, endpoint, end_date IS NOT NULL AS event, "
     "CAST(coalesce(end_date, last_clinical_follow_up) - ms_onset AS INT) AS duration_days, "
     "(coalesce(end_date, last_clinical_follow_up) - ms_onset) / 365.25 AS duration_years FROM long"
 )
 
+# Encoding levels of every fully typed cohort patient, and the encodings with two or more levels.
+_ENCODED = (
+    "encoded AS (SELECT patient_id, allele, 'has_allele' AS encoding, CAST(allele_count > 0 AS INT) AS level "
+    "FROM dosage UNION ALL SELECT patient_id, allele, 'is_homozigous', CAST(allele_count = 2 AS INT) FROM dosage "
+    "UNION ALL SELECT patient_id, allele, 'allele_count', allele_count FROM dosage), "
+    "scan_encodings AS (SELECT allele, encoding FROM encoded GROUP BY allele, encoding "
+    "HAVING count(DISTINCT level) >= 2)"
+)
+
+CONTINGENCY_COUNTS_SQL = _with(
+    _DOSAGE,
+    _ENCODED,
+    "vals AS (SELECT e.allele, e.encoding, o.outcome, e.level, o.category FROM encoded e "
+    "JOIN scan_encodings USING (allele, encoding) JOIN (SELECT patient_id, 'gender' AS outcome, gender AS category "
+    "FROM cohort UNION ALL SELECT patient_id, 'disease_course', disease_course FROM cohort) o USING (patient_id) "
+    "WHERE o.category IS NOT NULL)",
+    "counts AS (SELECT allele, encoding, outcome, level, category, count(*) AS n FROM vals GROUP BY ALL)",
+    "cell_levels AS (SELECT DISTINCT allele, encoding, outcome, level FROM vals)",
+    "cell_categories AS (SELECT DISTINCT allele, encoding, outcome, category FROM vals)",
+) + (
+    "SELECT l.allele, l.encoding, l.outcome, l.level, c.category, CAST(coalesce(k.n, 0) AS BIGINT) AS n "
+    "FROM cell_levels l JOIN cell_categories c USING (allele, encoding, outcome) "
+    "LEFT JOIN counts k USING (allele, encoding, outcome, level, category)"
+)
+
+# Kaplan-Meier: events and censorings per whole day, at-risk counts from the longest duration down,
+# and the running product of (1 - events / at risk) from the shortest up.
+_KM_CTES = (
+    *_TIME_TO_EVENT_CTES,
+    _DOSAGE,
+    _ENCODED,
+    "surv AS (SELECT e.allele, e.encoding, l.endpoint AS outcome, e.level, "
+    "CAST(coalesce(l.end_date, l.last_clinical_follow_up) - l.ms_onset AS INT) AS days, "
+    "l.end_date IS NOT NULL AS event FROM encoded e JOIN scan_encodings USING (allele, encoding) "
+    "JOIN long l USING (patient_id))",
+    "tab AS (SELECT allele, encoding, outcome, level, days, count(*) FILTER (WHERE event) AS events, "
+    "count(*) FILTER (WHERE NOT event) AS censored FROM surv WHERE days IS NOT NULL GROUP BY ALL)",
+    "risk AS (SELECT *, sum(events + censored) OVER (PARTITION BY allele, encoding, outcome, level ORDER BY days DESC "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk FROM tab)",
+    "curves AS (SELECT allele, encoding, outcome, level, days / 365.25 AS time, CAST(at_risk AS BIGINT) AS at_risk, "
+    "CAST(events AS BIGINT) AS events, CAST(censored AS BIGINT) AS censored, "
+    "product(1 - events / at_risk) OVER (PARTITION BY allele, encoding, outcome, level ORDER BY days "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival FROM risk)",
+)
+
+KAPLAN_MEIER_CURVES_SQL = _with(*_KM_CTES) + "SELECT * FROM curves"
+
+CARRIER_DSS6_SURVIVAL_SQL = _with(*_KM_CTES) + (
+    "SELECT level, time, at_risk, events, censored, survival FROM curves "
+    "WHERE allele = 15 AND encoding = 'has_allele' AND outcome = 'date_of_first_dss_6'"
+)
+
 LOOKUP_SAP_BY_NHC_SQL = _with(
     "firsts AS (SELECT nhc, sap FROM biobank QUALIFY row_number() OVER (PARTITION BY nhc ORDER BY sheet_row) = 1)"
 ) + (
@@ -387,6 +441,9 @@ BY_QUERY: dict[str, str] = {
     "genetic_encodings": GENETIC_ENCODINGS_SQL,
     "cohort_profile": COHORT_PROFILE_SQL,
     "time_to_event": TIME_TO_EVENT_SQL,
+    "contingency_counts": CONTINGENCY_COUNTS_SQL,
+    "kaplan_meier_curves": KAPLAN_MEIER_CURVES_SQL,
+    "carrier_dss6_survival": CARRIER_DSS6_SURVIVAL_SQL,
     "lookup_sap_by_nhc": LOOKUP_SAP_BY_NHC_SQL,
     "lookup_sap_by_local_id": LOOKUP_SAP_BY_LOCAL_ID_SQL,
 }
