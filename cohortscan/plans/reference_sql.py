@@ -401,6 +401,60 @@ CARRIER_DSS6_SURVIVAL_SQL = _with(*_KM_CTES) + (
     "WHERE allele = 15 AND encoding = 'has_allele' AND outcome = 'date_of_first_dss_6'"
 )
 
+# Scan outcomes per cohort patient, one row per (patient, outcome) with a non-null value:
+# numbers, category text, and whole days from onset for the survival endpoints.
+_SCAN_OUTCOME_CTES = (
+    *_TIME_TO_EVENT_CTES,
+    *_relapse_ctes(1, "rates"),
+    f"classed AS (SELECT *, {_CLASS} AS cls FROM courses)",
+    f"exposure AS (SELECT patient_id, {_exposure('high')} AS time_on_high_efficacy_treatment, "
+    f"{_exposure('moderate')} AS time_on_moderate_efficacy_treatment FROM classed GROUP BY patient_id)",
+    *_LATEST_CTES,
+    "norm AS (SELECT scale, bucket, edss, max(score) AS score FROM severity_norms GROUP BY ALL)",
+    "bounds AS (SELECT scale, min(bucket) AS lo, max(bucket) AS hi FROM severity_norms GROUP BY scale)",
+    f"sev AS (SELECT l.patient_id, {_norm('global', 'age', 'age')} AS armss_global, "
+    f"{_norm('rr_phase', 'age', 'age')} AS armss_rr_phase, "
+    f"{_norm('global', 'duration', 'dd', 'l.dd_global >= 1 AND ')} AS msss_global, "
+    f"{_norm('rr_phase', 'duration', 'dd', 'l.dd_rr_phase >= 1 AND ')} AS msss_rr_phase FROM latest l)",
+    "wide AS (SELECT c.patient_id, c.disease_duration, c.age_at_onset, c.gender, c.disease_course, "
+    "x.time_on_high_efficacy_treatment, x.time_on_moderate_efficacy_treatment, r.arr_during_rr_phase, "
+    "s.msss_global, s.armss_global, s.msss_rr_phase, s.armss_rr_phase FROM cohort c "
+    "LEFT JOIN exposure x USING (patient_id) LEFT JOIN rates r USING (patient_id) LEFT JOIN sev s USING (patient_id))",
+    "outcome_values AS ("
+    + " UNION ALL ".join(
+        f"SELECT patient_id, '{o}' AS outcome, '{fam}' AS family, CAST(CAST({o} AS DOUBLE) AS VARCHAR) AS value "
+        f"FROM wide WHERE {o} IS NOT NULL"
+        for fam, outs in (
+            ("means", ("disease_duration", "time_on_high_efficacy_treatment", "time_on_moderate_efficacy_treatment")),
+            ("lreg", ("age_at_onset", "arr_during_rr_phase", "msss_global", "armss_global", "msss_rr_phase",
+                      "armss_rr_phase")),
+        )
+        for o in outs
+    )
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT patient_id, '{o}', 'props', {o} FROM wide WHERE {o} IS NOT NULL" for o in ("gender", "disease_course")
+    )
+    + " UNION ALL SELECT patient_id, endpoint, 'cox', CAST(CAST(coalesce(end_date, last_clinical_follow_up) - ms_onset "
+    "AS INT) AS VARCHAR) FROM long WHERE coalesce(end_date, last_clinical_follow_up) - ms_onset IS NOT NULL)",
+)
+
+SAMPLE_VALIDITY_SQL = _with(
+    *_SCAN_OUTCOME_CTES,
+    _DOSAGE,
+    _ENCODED,
+    "cell_levels AS (SELECT DISTINCT e.allele, e.encoding, o.outcome, o.family, e.level FROM encoded e "
+    "JOIN scan_encodings USING (allele, encoding), (SELECT DISTINCT outcome, family FROM outcome_values) o)",
+    "stats AS (SELECT e.allele, e.encoding, v.outcome, e.level, count(*) AS n, count(DISTINCT v.value) AS d "
+    "FROM encoded e JOIN outcome_values v USING (patient_id) GROUP BY ALL)",
+    "checked AS (SELECT l.allele, l.encoding, l.outcome, l.family, l.level, CAST(coalesce(s.n, 0) AS BIGINT) AS n, "
+    "CAST(coalesce(s.d, 0) AS BIGINT) AS distinct_values FROM cell_levels l "
+    "LEFT JOIN stats s USING (allele, encoding, outcome, level))",
+) + (
+    "SELECT *, n >= 3 AND distinct_values >= 2 AS level_ok, "
+    "bool_and(n >= 3 AND distinct_values >= 2) OVER (PARTITION BY allele, encoding, outcome) AS cell_ok FROM checked"
+)
+
 LOOKUP_SAP_BY_NHC_SQL = _with(
     "firsts AS (SELECT nhc, sap FROM biobank QUALIFY row_number() OVER (PARTITION BY nhc ORDER BY sheet_row) = 1)"
 ) + (
@@ -442,6 +496,7 @@ BY_QUERY: dict[str, str] = {
     "cohort_profile": COHORT_PROFILE_SQL,
     "time_to_event": TIME_TO_EVENT_SQL,
     "contingency_counts": CONTINGENCY_COUNTS_SQL,
+    "sample_validity": SAMPLE_VALIDITY_SQL,
     "kaplan_meier_curves": KAPLAN_MEIER_CURVES_SQL,
     "carrier_dss6_survival": CARRIER_DSS6_SURVIVAL_SQL,
     "lookup_sap_by_nhc": LOOKUP_SAP_BY_NHC_SQL,
