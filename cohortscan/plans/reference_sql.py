@@ -455,6 +455,42 @@ SAMPLE_VALIDITY_SQL = _with(
     "bool_and(n >= 3 AND distinct_values >= 2) OVER (PARTITION BY allele, encoding, outcome) AS cell_ok FROM checked"
 )
 
+# Raw columns the typing step parses as dates, per registry export.
+_DATE_COLUMNS = (
+    ("patient_registry", ("date_of_birth", "first_exam", "date_consent_form", "last_clinical_follow_up",
+                          *[f"irreversible_dss_{k}" for k in _K], "decease_date")),
+    ("diagnosis_registry", ("ms_onset", "progression_onset")),
+    ("clinical_visits", ("date",)),
+    ("relapse_episodes", ("date",)),
+    ("drug_courses", ("onset_date", "end_date", "latest_date")),
+)
+
+DATE_PARSE_AUDIT_SQL = (
+    "SELECT table_name, column_name, rows, missing, parsed, rows - missing - parsed AS rejected FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {_clean(c)} IS NULL) AS missing, "
+        f"count(*) FILTER (WHERE {_date(c)} IS NOT NULL) AS parsed FROM {t}"
+        for t, cols in _DATE_COLUMNS
+        for c in cols
+    )
+    + ")"
+)
+
+_HEADER_TABLES = (
+    "('patient_registry', 'diagnosis_registry', 'clinical_visits', 'relapse_episodes', 'drug_courses', "
+    "'hla_typing', 'biobank_samples')"
+)
+
+NORMALIZE_HEADER_NAMES_SQL = (
+    "WITH cols AS (SELECT table_name, CAST(ordinal_position AS INT) AS position, column_name AS name_in, "
+    "lower(column_name) AS low FROM information_schema.columns WHERE table_name IN " + _HEADER_TABLES + "), "
+    "named AS (SELECT *, regexp_replace(regexp_replace(CASE WHEN low = '' OR regexp_matches(low, '^[a-z]') THEN low "
+    "ELSE '_' || low END, '[^a-z0-9]+', '_', 'g'), '_+$', '') AS name_out FROM cols) "
+    "SELECT table_name, position, name_in, name_out, "
+    "name_out <> '' AND count(*) OVER (PARTITION BY table_name, name_out) = 1 AS valid FROM named"
+)
+
 LOOKUP_SAP_BY_NHC_SQL = _with(
     "firsts AS (SELECT nhc, sap FROM biobank QUALIFY row_number() OVER (PARTITION BY nhc ORDER BY sheet_row) = 1)"
 ) + (
@@ -497,6 +533,8 @@ BY_QUERY: dict[str, str] = {
     "time_to_event": TIME_TO_EVENT_SQL,
     "contingency_counts": CONTINGENCY_COUNTS_SQL,
     "sample_validity": SAMPLE_VALIDITY_SQL,
+    "date_parse_audit": DATE_PARSE_AUDIT_SQL,
+    "normalize_header_names": NORMALIZE_HEADER_NAMES_SQL,
     "kaplan_meier_curves": KAPLAN_MEIER_CURVES_SQL,
     "carrier_dss6_survival": CARRIER_DSS6_SURVIVAL_SQL,
     "lookup_sap_by_nhc": LOOKUP_SAP_BY_NHC_SQL,
