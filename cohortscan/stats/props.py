@@ -203,8 +203,8 @@ def simulate_fisher_hits(t: np.ndarray, draws: int, seed: int) -> int:
         for j in range(len(cols) - 1):
             good = remaining[:, j]
             bad = remaining[:, j + 1:].sum(axis=1)
-            x = np.where(left > 0, rng.hypergeometric(np.maximum(good, 0), np.maximum(bad, 0), np.maximum(left, 1)), 0)
-            x = np.where(left > 0, x, 0)
+            # A row already filled draws nothing; with zero to draw the other columns may be empty too.
+            x = rng.hypergeometric(good, bad, left)
             score -= lf[x]
             remaining[:, j] -= x
             left -= x

@@ -321,3 +321,12 @@ def test_kaplan_meier_curves(spark, folder, typed):
                 np.testing.assert_allclose(np.array(sorted(curves[key])), np.array(want), rtol=1e-9, atol=1e-12)
                 checked += 1
     assert checked > 0
+
+
+def test_fisher_monte_carlo_against_exact(spark, folder):
+    exact = {(r.allele, r.encoding, r.outcome): r.p for r in jobs.fisher_exact_test(spark, folder).collect()}
+    sims = {(r.allele, r.encoding, r.outcome): r.p for r in jobs.fisher_exact_monte_carlo(spark, folder).collect()}
+    shared = [k for k in sims if k in exact]
+    assert shared
+    close = sum(abs(sims[k] - exact[k]) < 0.005 for k in shared)
+    assert close >= 0.99 * len(shared)

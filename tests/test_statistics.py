@@ -222,3 +222,10 @@ def test_fisher_monte_carlo_close_to_exact(spark):
     mc = props.fisher_exact_monte_carlo(_counts(spark, table)).collect()[0]
     assert mc.draws >= 100_000 and mc.method == "monte_carlo"
     assert abs(mc.p - exact) < 0.005
+
+
+def test_fisher_simulation_with_rows_filled_early():
+    # Rows that fill before their last column once left no column to draw from.
+    table = np.array([[2, 1, 2], [0, 0, 2], [2, 0, 0]])
+    hits = props.simulate_fisher_hits(table, 200_000, 7)
+    assert abs((1 + hits) / (1 + 200_000) - props.fisher_exact_rxc(table)) < 0.005
