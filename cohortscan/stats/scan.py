@@ -31,7 +31,7 @@ from cohortscan.stats.cells import (
     survival_values,
     typed_patients,
 )
-from cohortscan.study import materialize
+from cohortscan.session import stored
 
 
 class Scan:
@@ -47,14 +47,14 @@ class Scan:
 
     @cached_property
     def levels(self) -> DataFrame:
-        return materialize(encoding_levels(self.typed, self.alleles))
+        return stored(encoding_levels(self.typed, self.alleles))
 
     @cached_property
     def encodings(self) -> DataFrame:
         return scan_encodings(self.levels)
 
     def _hist(self, values: DataFrame, keys: list[str]) -> DataFrame:
-        return materialize(restrict_to_scan(level_histogram(values, keys, self.alleles), self.encodings))
+        return stored(restrict_to_scan(level_histogram(values, keys, self.alleles), self.encodings))
 
     @cached_property
     def numeric(self) -> DataFrame:

@@ -15,27 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
-from cohortscan.session import ship
+from cohortscan.session import ship, stored
 from cohortscan.sources.tables import RegistryTables
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's shared folder.
-
-    The folder is the session's ``spark.checkpoint.dir`` (or one already set
-    on the SparkContext); without one the DataFrame is returned unchanged
-    (still correct, only recomputed).
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 class Study:
     """Lazy tables of one registry snapshot stored under ``folder``."""
 
@@ -85,7 +68,7 @@ class Study:
     def cohort(self) -> DataFrame:
         # One row per patient and read by nearly every later step: computed once and
         # checkpointed, so the later plans start from it instead of three exports.
-        return materialize(cohort.base_cohort(self.personal, self.diagnosis, self.genotypes))
+        return stored(cohort.base_cohort(self.personal, self.diagnosis, self.genotypes))
 
     @cached_property
     def alleles(self) -> list[int]:
@@ -142,4 +125,4 @@ class Study:
         """Association scan over the (checkpointed) feature table."""
         from cohortscan.stats.scan import Scan
 
-        return Scan(materialize(self.features), self.alleles)
+        return Scan(stored(self.features), self.alleles)
