@@ -31,16 +31,19 @@ from cohortscan.llm.words import utf8_column
 from cohortscan.session import ship
 
 #: Text of one block of documents.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 @cache
-def _word_pattern() -> re.Pattern:
-    """Contractions, letters, numbers, other signs (each with a blank before it), and white space."""
+def _word_pattern(last: int) -> re.Pattern:
+    """Contractions, letters, numbers, other signs (each with a blank before it), and white space.
+
+    It holds for texts without characters above ``last``; small classes match faster.
+    """
     found: dict[str, list[list[int]]] = {"L": [], "N": []}
-    for code in range(sys.maxunicode + 1):
+    for code in range(last + 1):
         ranges = found.get(unicodedata.category(chr(code))[0])
         if ranges is not None:
             if ranges and ranges[-1][1] == code - 1:
@@ -48,10 +51,13 @@ def _word_pattern() -> re.Pattern:
             else:
                 ranges.append([code, code])
     letters, numbers = ("".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in found[k]) for k in "LN")
-    s = _SPACES
+    s = _SPACES if last > 0xFF else _SPACES[: _SPACES.index(r"\u")]
     return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{s}{letters}{numbers}]+|[{s}]+(?![^{s}])|[{s}]+")
 
 
+_ABOVE = {0xFF: re.compile("[^\0-\xff]"), 0xFFFF: re.compile("[^\0-\uffff]")}
+
+
 @cache
 def _tokenizer(definition: str) -> tuple[Tokenizer, re.Pattern | None]:
     """The tokenizer, without truncation and padding, and a pattern of its added tokens."""
@@ -64,7 +70,8 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, re.Pattern | None]:
 
 def split_words(text: str, added: re.Pattern | None) -> list[str]:
     """The words of a text; added tokens are words of their own."""
-    words = _word_pattern().findall
+    last = next((last for last, above in _ABOVE.items() if not above.search(text)), sys.maxunicode)
+    words = _word_pattern(last).findall
     if added is None or not added.search(text):
         return words(text)
     return [w for k, part in enumerate(added.split(text)) for w in ([part] if k % 2 else words(part))]
@@ -82,11 +89,19 @@ def _unpack(packed: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([4 + 4 * count, *ends[:-1].tolist()], ends.tolist(), strict=False)][:count]
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to their blocks: compressed, as they are the most of what is shuffled."""
+    compress = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        data, offsets = utf8_column(batch["text"])
+        texts = [compress(data[a:b].tobytes()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["block"], pa.array(texts, pa.binary())], ["doc_id", "block", "text"])
+
+
 def _texts(table: pa.Table) -> Iterator[str]:
-    for chunk in table["text"].chunks:
-        data, offsets = utf8_column(chunk)
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            yield data[a:b].tobytes().decode()
+    decompress = zstandard.ZstdDecompressor().decompress
+    for packed in table["text"]:
+        yield decompress(packed.as_py()).decode()
 
 
 def _distinct_words(definition: str, buckets: int):
@@ -153,7 +168,8 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     # The length spreads rows whose id repeats or is null.
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition("block")
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
+    placed = placed.mapInArrow(_compress, "doc_id long, block long, text binary").repartition("block")
     words = placed.groupBy("block").applyInArrow(_distinct_words(definition, max(16, blocks)), "block long, bucket long, words binary")
     answers = words.groupBy("bucket").applyInArrow(_encode_words(definition), "block long, words binary, ids binary")
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_place_ids(definition), "doc_id long, ids array<int>")
