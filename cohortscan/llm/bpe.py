@@ -31,7 +31,7 @@ from cohortscan.llm.words import utf8_column
 from cohortscan.session import ship
 
 #: Text of one block of documents.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -59,13 +59,18 @@ _ABOVE = {0xFF: re.compile("[^\0-\xff]"), 0xFFFF: re.compile("[^\0-\uffff]")}
 
 
 @cache
-def _tokenizer(definition: str) -> tuple[Tokenizer, re.Pattern | None]:
-    """The tokenizer, without truncation and padding, and a pattern of its added tokens."""
+def _tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer, without truncation and padding."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer, re.compile("(" + "|".join(sorted(added, key=len, reverse=True)) + ")") if added else None
+    return tokenizer
+
+
+def added_tokens(definition: str) -> re.Pattern | None:
+    """A pattern of the tokens that stand outside of the model, such as special tokens."""
+    added = [re.escape(t.content) for t in _tokenizer(definition).get_added_tokens_decoder().values()]
+    return re.compile("(" + "|".join(sorted(added, key=len, reverse=True)) + ")") if added else None
 
 
 def split_words(text: str, added: re.Pattern | None) -> list[str]:
@@ -104,9 +109,8 @@ def _texts(table: pa.Table) -> Iterator[str]:
         yield decompress(packed.as_py()).decode()
 
 
-def _distinct_words(definition: str, buckets: int):
+def _distinct_words(added: re.Pattern | None, buckets: int):
     def words_of_block(table: pa.Table) -> pa.Table:
-        added = _tokenizer(definition)[1]
         distinct: set[str] = set()
         for text in _texts(table):
             distinct.update(split_words(text, added))
@@ -127,7 +131,7 @@ def _distinct_words(definition: str, buckets: int):
 
 def _encode_words(definition: str):
     def ids_of_bucket(table: pa.Table) -> pa.Table:
-        tokenizer = _tokenizer(definition)[0]
+        tokenizer = _tokenizer(definition)
         asked = [_unpack(packed) for packed in table["words"].to_pylist()]
         words = list(set().union(*asked))
         ids: dict[bytes, bytes] = {}
@@ -140,15 +144,16 @@ def _encode_words(definition: str):
     return ids_of_bucket
 
 
-def _place_ids(definition: str):
+def _place_ids(added: re.Pattern | None):
     def encode_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        added = _tokenizer(definition)[1]
         ids: dict[str, bytes] = {}
         for words, own in zip(answers["words"].to_pylist(), answers["ids"].to_pylist(), strict=True):
             ids.update(zip((w.decode() for w in _unpack(words)), _unpack(own), strict=True))
-        encoded = [b"".join(map(ids.__getitem__, split_words(text, added))) for text in _texts(docs)]
-        ends = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        encoded, ends = bytearray(), [0]
+        for text in _texts(docs):
+            encoded += b"".join(map(ids.__getitem__, split_words(text, added)))
+            ends.append(len(encoded) // 4)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(encoded, np.int32)))
         return pa.table({"doc_id": docs["doc_id"], "ids": lists})
 
     return encode_block
@@ -167,12 +172,13 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
+    added = added_tokens(definition)
     # The length spreads rows whose id repeats or is null.
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
     placed = placed.mapInArrow(_compress, "doc_id long, block long, text binary").repartition("block")
-    words = placed.groupBy("block").applyInArrow(_distinct_words(definition, max(16, blocks)), "block long, bucket long, words binary")
+    words = placed.groupBy("block").applyInArrow(_distinct_words(added, max(16, blocks)), "block long, bucket long, words binary")
     answers = words.groupBy("bucket").applyInArrow(_encode_words(definition), "block long, words binary, ids binary")
-    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_place_ids(definition), "doc_id long, ids array<int>")
+    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_place_ids(added), "doc_id long, ids array<int>")
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -182,12 +188,15 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-@cache
-def _pieces(definition: str) -> pa.Array:
+def pieces(definition: str) -> list[bytes]:
     """The bytes of each id."""
-    tokenizer, table = _tokenizer(definition)[0], _byte_of_char()
+    tokenizer, table = _tokenizer(definition), _byte_of_char()
     vocabulary = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return pa.array([bytes(table[c] for c in vocabulary[i]) if all(c in table for c in vocabulary.get(i, "")) and i in vocabulary else vocabulary.get(i, "").encode() for i in range(max(vocabulary) + 1)], pa.large_binary())
+
+    def read(piece: str) -> bytes:
+        return bytes(table[c] for c in piece) if all(c in table for c in piece) else piece.encode()
+
+    return [read(vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -201,13 +210,15 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     others = encoded.drop("text", "ids")
     rows = encoded.select(*[F.col(f"`{c}`") for c in others.columns], F.col("ids").cast("array<int>").alias("ids"))
 
+    vocabulary = pieces(definition)
+
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(definition)
+        table = pa.array(vocabulary, pa.large_binary())
         for batch in batches:
             texts = []
             for row in range(batch.num_rows):
                 own = batch["ids"][row].values
-                found = pieces.take(own) if own is not None and len(own) else None
+                found = table.take(own) if own is not None and len(own) else None
                 texts.append(found.buffers()[2].to_pybytes().decode(errors="replace") if found is not None else "")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
