@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -215,11 +216,14 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(vocabulary, pa.large_binary())
         for batch in batches:
-            texts = []
-            for row in range(batch.num_rows):
-                own = batch["ids"][row].values
-                found = table.take(own) if own is not None and len(own) else None
-                texts.append(found.buffers()[2].to_pybytes().decode(errors="replace") if found is not None else "")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for start in range(0, batch.num_rows, 500):
+                own = batch.slice(start, 500)
+                # One take joins all ids of these rows; a text is then a stretch of its bytes.
+                lengths = pc.fill_null(pc.list_value_length(own["ids"]), 0).to_numpy(zero_copy_only=False)
+                joined = table.take(own["ids"].flatten())
+                offsets = np.frombuffer(joined.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+                data = joined.buffers()[2].to_pybytes() if offsets[-1] else b""
+                texts = [data[a:b].decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], [*own.schema.names, "text"])
 
     return rows.mapInArrow(join_pieces, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
