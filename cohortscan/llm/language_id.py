@@ -49,7 +49,7 @@ def _letters() -> np.ndarray:
 def ngrams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slice by slice: first row, number of rows, and each n-gram's hash and row within the slice."""
     data, offsets = utf8_column(column)
-    for row, end in slices(offsets, 1_000_000):
+    for row, end in slices(offsets, 250_000):
         texts = [data[offsets[i] : offsets[i + 1]].tobytes().decode(errors="replace") for i in range(row, end)]
         lengths = np.array([len(t) + 2 for t in texts])
         codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "replace"), np.uint32)

@@ -32,7 +32,7 @@ HASHES = 256
 #: Probability with which the bands may miss a link of just the wanted similarity.
 MISSED = 1e-5
 #: Rows of a signature tile's block, and shingles of a set tile's block.
-BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 500, 500_000
 
 _RANDOM = np.random.default_rng(19_970_611)
 _FACTORS = (_RANDOM.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
