@@ -179,7 +179,8 @@ def _clamped_bucket(value: F.Column, norms: DataFrame, scale: str) -> F.Column:
     scale_rows = norms.filter(F.col("scale") == scale)
     lo = scale_rows.agg(F.min("bucket")).scalar()
     hi = scale_rows.agg(F.max("bucket")).scalar()
-    return F.least(F.greatest(F.floor(value).cast("int"), lo), hi)
+    # least and greatest skip nulls, but an unknown value has no bucket.
+    return F.when(value.isNotNull(), F.least(F.greatest(F.floor(value).cast("int"), lo), hi))
 
 
 def severity_scores(latest: DataFrame, norms: DataFrame, min_duration_years: float = 1.0) -> DataFrame:

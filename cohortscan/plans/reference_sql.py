@@ -289,7 +289,7 @@ LATEST_IRREVERSIBLE_EDSS_SQL = _with(*_LATEST_CTES) + "SELECT * FROM latest"
 
 def _norm(phase: str, scale: str, value: str, guard: str = "") -> str:
     return (
-        f"(SELECT n.score FROM norm n, bounds b WHERE {guard}n.scale = '{scale}' AND b.scale = '{scale}' "
+        f"(SELECT n.score FROM norm n, bounds b WHERE {guard}l.{value}_{phase} IS NOT NULL AND n.scale = '{scale}' AND b.scale = '{scale}' "
         f"AND n.edss = l.iedss_{phase} AND n.bucket = least(greatest(CAST(floor(l.{value}_{phase}) AS INT), b.lo), b.hi))"
     )
 

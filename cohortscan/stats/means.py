@@ -56,17 +56,21 @@ def valid_cells(validity: DataFrame, levels: int | None = None, min_levels: int
     return per_cell.select(*CELL)
 
 
-def _at_level(name: str, level: int) -> F.Column:
-    return F.max(F.when(F.col("level") == level, F.col(name)))
+def _lower(name: str) -> F.Column:
+    return F.min_by(name, "level")
+
+
+def _higher(name: str) -> F.Column:
+    return F.max_by(name, "level")
 
 
 def welch_t_test(moments: DataFrame, cells: DataFrame) -> DataFrame:
-    """Welch two-sample t test, level 0 minus level 1, with a 95% interval."""
+    """Welch two-sample t test, the lower of a cell's two levels minus the higher, with a 95% interval."""
     m = moments.join(cells, list(CELL), "left_semi")
     wide = m.groupBy(*CELL).agg(
-        _at_level("n", 0).alias("n0"), _at_level("n", 1).alias("n1"),
-        _at_level("mean", 0).alias("mean_0"), _at_level("mean", 1).alias("mean_1"),
-        _at_level("m2", 0).alias("m2_0"), _at_level("m2", 1).alias("m2_1"),
+        _lower("n").alias("n0"), _higher("n").alias("n1"),
+        _lower("mean").alias("mean_0"), _higher("mean").alias("mean_1"),
+        _lower("m2").alias("m2_0"), _higher("m2").alias("m2_1"),
     )
     se0 = F.col("m2_0") / (F.col("n0") - 1) / F.col("n0")
     se1 = F.col("m2_1") / (F.col("n1") - 1) / F.col("n1")
@@ -156,9 +160,7 @@ def rank_sum_test(rank_sums: DataFrame, ties: DataFrame, cells: DataFrame) -> Da
     """Wilcoxon rank-sum test; exact below 50 per level without ties, else normal."""
     r = rank_sums.join(cells, list(CELL), "left_semi")
     wide = r.groupBy(*CELL).agg(
-        F.max(F.when(F.col("level") == 0, F.col("n"))).alias("n0"),
-        F.max(F.when(F.col("level") == 1, F.col("n"))).alias("n1"),
-        F.max(F.when(F.col("level") == 0, F.col("rank_sum"))).alias("r0"),
+        _lower("n").alias("n0"), _higher("n").alias("n1"), _lower("rank_sum").alias("r0"),
     ).join(ties, "outcome")
     w = F.col("r0") - F.col("n0") * (F.col("n0") + 1) / 2.0
     exact = (F.col("n0") < 50) & (F.col("n1") < 50) & (F.col("ties") == 0)

@@ -183,7 +183,7 @@ def negative_binomial_scan(hist: DataFrame) -> DataFrame:
     )
     try:
         start = data.groupBy(*CELL).agg(
-            (F.sum("n") / F.sum(F.col("n") * (F.col("value") / F.col("mu") - 1) ** 2)).alias("theta")
+            F.try_divide(F.sum("n"), F.sum(F.col("n") * F.coalesce(F.try_divide("value", "mu") - 1, F.lit(0.0)) ** 2)).alias("theta")
         ).collect()
         theta = {tuple(r[c] for c in CELL): (r["theta"] if r["theta"] and r["theta"] > 0 else 1.0) for r in start}
         status = {k: "ok" for k in theta}
@@ -256,17 +256,23 @@ def _nb_cell(group: pd.DataFrame) -> pd.DataFrame:
     mu = g["mu"].to_numpy(float)
     n = g["n_level"].to_numpy(float)
     theta = float(key["theta"])
-    eta = np.log(mu)
-    beta = np.linalg.solve(x, eta)
     w = n * mu / (1 + mu / theta)
-    cov = np.linalg.inv(x.T @ (x * w[:, None]))
-    se = np.sqrt(np.diag(cov))
+    # The model has a term per level, so each term is a contrast of the levels' log means.
+    # A level whose rates are all zero has none: contrasts that involve it are infinite.
+    contrasts = np.linalg.inv(x)
+    contrasts[np.abs(contrasts) < 1e-12] = 0
+    seen = mu > 0
+    beta = contrasts[:, seen] @ np.log(mu[seen])
+    se = np.sqrt(contrasts[:, seen] ** 2 @ (1 / w[seen]))
+    unseen = contrasts[:, ~seen].sum(axis=1)
+    beta[unseen != 0] = -np.inf * np.sign(unseen[unseen != 0])
+    se[unseen != 0] = np.inf
     info = -float(key["d2"])
     theta_se = 1 / math.sqrt(info) if info > 0 else float("nan")
     aic = -2 * float(key["loglik"]) + 2 * (len(levels) + 1)
     rows = []
     for name, b, s in zip(names, beta, se):
-        z = b / s if s > 0 else float("nan")
+        z = b / s if 0 < s < math.inf else float("nan")
         p = 2 * normal_sf(abs(z)) if math.isfinite(z) else float("nan")
         rows.append(
             (key["allele"], key["encoding"], key["outcome"], name, float(b), float(s), z, p, theta, theta_se,

@@ -168,7 +168,7 @@ def fisher_exact_rxc(t: np.ndarray) -> float:
     rows, cols = t.sum(axis=1), t.sum(axis=0)
     lf = _lfact(int(t.sum()))
     observed = -lf[t].sum()
-    threshold = observed + abs(observed) * FISHER_RELATIVE_TOLERANCE + 1e-12
+    threshold = observed + math.log1p(FISHER_RELATIVE_TOLERANCE)
     const = lf[rows].sum() + lf[cols].sum() - lf[int(t.sum())]
 
     def walk(i: int, remaining: np.ndarray, score: float) -> float:
@@ -195,7 +195,7 @@ def simulate_fisher_hits(t: np.ndarray, draws: int, seed: int) -> int:
     rows, cols = t.sum(axis=1), t.sum(axis=0)
     lf = _lfact(int(t.sum()))
     observed = -lf[t].sum()
-    threshold = observed + abs(observed) * FISHER_RELATIVE_TOLERANCE + 1e-12
+    threshold = observed + math.log1p(FISHER_RELATIVE_TOLERANCE)
     remaining = np.tile(cols.astype(np.int64), (draws, 1))
     score = np.zeros(draws)
     for r in rows[:-1]:

@@ -293,7 +293,8 @@ def fit_cox(encoding: str, levels: list[int], ev: np.ndarray, at_risk: np.ndarra
         new = beta + step
         ll_new, u_new, i_new = cox_terms(new, z, ev, at_risk)
         halvings = 0
-        while ll_new < ll - 1e-12 and halvings < 30:
+        # A step so long that the likelihood overflows is halved as well.
+        while not ll_new >= ll - 1e-12 and halvings < 30:
             step /= 2
             new = beta + step
             ll_new, u_new, i_new = cox_terms(new, z, ev, at_risk)
