@@ -32,7 +32,7 @@ from cohortscan.llm.words import utf8_column
 from cohortscan.session import ship
 
 #: Text of one block of documents.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 10_000_000
 
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -155,6 +155,9 @@ def _place_ids(added: re.Pattern | None):
             encoded += b"".join(map(ids.__getitem__, split_words(text, added)))
             ends.append(len(encoded) // 4)
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(encoded, np.int32)))
+        # Workers live on: what this block no longer needs goes back to the machine.
+        del ids
+        pa.default_memory_pool().release_unused()
         return pa.table({"doc_id": docs["doc_id"], "ids": lists})
 
     return encode_block
@@ -216,6 +219,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(vocabulary, pa.large_binary())
         for batch in batches:
+            own = joined = None
             for start in range(0, batch.num_rows, 500):
                 own = batch.slice(start, 500)
                 # One take joins all ids of these rows; a text is then a stretch of its bytes.
@@ -225,5 +229,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
                 data = joined.buffers()[2].to_pybytes() if offsets[-1] else b""
                 texts = [data[a:b].decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], [*own.schema.names, "text"])
+            del own, joined
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(join_pieces, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
