@@ -7,22 +7,25 @@ holds one Parquet table per export, named as in ``cohortscan.sources.tables``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.operators.relational import lookup_first
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
-from cohortscan.sources import writers
-from cohortscan.sources.tables import REGISTRY_EXPORTS
-from cohortscan.stats.scan import carrier_survival
+from cohortscan.sources import raw_files, writers
+from cohortscan.sources.tables import REGISTRY_EXPORTS, read_files
+from cohortscan.stats.scan import adjusted_p_values, carrier_survival
+from cohortscan.streaming import typing
 from cohortscan.study import Study
 
 # Typed exports ---------------------------------------------------------------
 
 
 def clean_personal(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed patient export, one row per patient."""
-    return Study(spark, folder).personal
+    """Typed patient export, one row per patient, published as the table ``personal``."""
+    return writers.published(Study(spark, folder).personal, "personal")
 
 
 def clean_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +86,26 @@ def date_parse_audit(spark: SparkSession, folder: str, quarantine: str | None =
     return cleaning.date_parse_audit(values)
 
 
+def import_visit_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed visits of the centres' raw export files; files that lack a column are listed beside them."""
+    return raw_files.import_visits(read_files(spark, folder, "visit_export_files"))
+
+
+def import_typing_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed genotypes of the laboratories' workbooks; workbooks that lack a column are listed beside them."""
+    return raw_files.import_typings(read_files(spark, folder, "typing_workbooks"))
+
+
+def incremental_registry_typing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Type the files of every registry export that were not typed before, and return all typed rows.
+
+    ``target`` holds the typed tables and the list of files done; a later run
+    with the same ``target`` goes on from there. By default a run starts anew.
+    """
+    home = target or f"{writers.output_root(spark, 'typed_exports')}/{uuid.uuid4().hex}"
+    return typing.type_exports(spark, folder, home)
+
+
 def lookup_sap_by_nhc(spark: SparkSession, folder: str) -> DataFrame:
     """Biobank sample id of each patient's hospital record number, first match wins."""
     study = Study(spark, folder)
@@ -109,6 +132,12 @@ def base_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).cohort
 
 
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry patients by the reason that keeps them out of the cohort or the allele analysis."""
+    study = Study(spark, folder)
+    return cohort.cohort_attrition(study.personal, study.genotypes)
+
+
 def observed_alleles(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct DRB1 allele groups of the cohort with their labels."""
     return cohort.observed_alleles(Study(spark, folder).cohort)
@@ -204,8 +233,8 @@ def allele_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-row-per-patient feature table."""
-    return Study(spark, folder).features
+    """The one-row-per-patient feature table, published as ``features``."""
+    return writers.published(Study(spark, folder).features, "features")
 
 
 def time_to_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,6 +314,11 @@ def linear_model_scan(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).scan.linear_model_scan()
 
 
+def linear_model_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of the residuals of each linear model."""
+    return Study(spark, folder).scan.linear_model_residuals()
+
+
 def negative_binomial_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Negative binomial regression of the relapse rate on each encoding."""
     return Study(spark, folder).scan.negative_binomial_scan()
@@ -315,6 +349,26 @@ def association_scan(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).scan.association_scan()
 
 
+def adjusted_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """P-values of the scan, adjusted for the number of tests made."""
+    return adjusted_p_values(Study(spark, folder).scan.association_scan())
+
+
+def write_scan_results_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the Q-Q points and survival curves of each level together and read both back."""
+    scan = Study(spark, folder).scan
+    tables = {"qq_points": scan.qq_points(), "kaplan_meier_curves": scan.kaplan_meier_curves()}
+    root = writers.output_root(spark, "scan_results_by_level")
+    version = writers.publish_many({name: (table, []) for name, table in tables.items()}, root)
+    points, curves = (
+        spark.read.schema(table.schema).parquet(f"{version}/{name}").withColumn("source", F.lit(name)) for name, table in tables.items()
+    )
+    key = ["source", "allele", "encoding", "outcome", "level"]
+    return points.unionByName(curves, allowMissingColumns=True).select(
+        *key, "rank", "sample", "theoretical", "line_slope", "line_intercept", "time", "at_risk", "events", "censored", "survival"
+    )
+
+
 def write_scan_results(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the scan results by allele and family, with Q-Q points and curves beside them.
 

@@ -62,6 +62,32 @@ def base_cohort(personal: DataFrame, diagnosis: DataFrame, genotypes: DataFrame)
     )
 
 
+#: Why a registry patient is left out, in the order in which the reasons are tried.
+ATTRITION = ("wait_and_see", "wait_and_see_unknown", "no_local_identifier", "not_genotyped", "allele_missing", "analysed")
+
+
+def cohort_attrition(personal: DataFrame, genotypes: DataFrame) -> DataFrame:
+    """Registry patients by the first reason that keeps them out of the cohort or the allele analysis."""
+    typing = first_typing(genotypes)
+    people = personal.select("wait_and_see", "local_identifier").join(
+        typing, F.col("local_identifier") == typing["codi_edm"], "left"
+    )
+    stage = (
+        F.when(F.col("wait_and_see"), 1)
+        .when(F.col("wait_and_see").isNull(), 2)
+        .when(F.col("local_identifier").isNull(), 3)
+        .when(F.col("codi_edm").isNull(), 4)
+        .when(F.col("drb1_allele_1").isNull() | F.col("drb1_allele_2").isNull(), 5)
+        .otherwise(6)
+    )
+    # One pass counts every reason, also those that no patient has.
+    counts = people.select(stage.alias("at")).agg(
+        *[F.count_if(F.col("at") == i).alias(reason) for i, reason in enumerate(ATTRITION, 1)]
+    )
+    rows = [F.struct(F.lit(i).alias("stage"), F.lit(r).alias("reason"), F.col(r).alias("patients")) for i, r in enumerate(ATTRITION, 1)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def observed_alleles(cohort: DataFrame) -> DataFrame:
     """Distinct non-null DRB1 allele groups of the cohort with their labels."""
     alleles = (

@@ -118,6 +118,11 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of raw files, one per row: ``file_no``, ``file_name`` and ``content``."""
+    return spark.read.schema("file_no long, file_name string, content binary").parquet(table_path(folder, name))
+
+
 def raw_header(spark: SparkSession, folder: str, name: str) -> list[str]:
     """Column headers exactly as stored in the export (no schema applied)."""
     return spark.read.parquet(table_path(folder, name)).columns

@@ -122,6 +122,21 @@ def linear_model_scan(moments: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).applyInPandas(_linear_cell, LM_SCHEMA)
 
 
+def linear_model_residuals(hist: DataFrame, moments: DataFrame) -> DataFrame:
+    """Quantiles of each linear model's residuals, exact, from the level histogram.
+
+    A level's fitted value is its mean, so the residuals of a cell are as many
+    distinct values as its histogram has, each with its number of patients.
+    """
+    fitted = moments.select(*CELL, "level", "mean", F.count(F.lit(1)).over(_cell_window()).alias("levels"))
+    residual = (F.col("value") - F.col("mean")).alias("residual")
+    residuals = hist.join(fitted.filter("levels >= 2"), [*CELL, "level"]).select(*CELL, residual, "n")
+    quantiles = F.percentile("residual", F.array(*[F.lit(q / 4) for q in range(5)]), F.col("n"))
+    out = residuals.groupBy(*CELL).agg(F.sum("n").alias("n"), quantiles.alias("q"))
+    names = ("min", "q1", "median", "q3", "max")
+    return out.select(*CELL, "n", *[F.col("q")[i].alias(f"residual_{name}") for i, name in enumerate(names)])
+
+
 # ---------------------------------------------------------------------------
 # Negative binomial
 # ---------------------------------------------------------------------------

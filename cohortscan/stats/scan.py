@@ -161,9 +161,15 @@ class Scan:
 
     # Regression family -----------------------------------------------------------
 
+    @cached_property
+    def linear_hist(self) -> DataFrame:
+        return self.numeric.filter(F.col("outcome").isin([o for o in LREG_OUTCOMES if not o.startswith("arr_")]))
+
     def linear_model_scan(self) -> DataFrame:
-        lreg = self.numeric.filter(F.col("outcome").isin([o for o in LREG_OUTCOMES if not o.startswith("arr_")]))
-        return models.linear_model_scan(means.level_moments(lreg))
+        return models.linear_model_scan(means.level_moments(self.linear_hist))
+
+    def linear_model_residuals(self) -> DataFrame:
+        return models.linear_model_residuals(self.linear_hist, means.level_moments(self.linear_hist))
 
     def negative_binomial_scan(self) -> DataFrame:
         rates = self.numeric.filter(F.col("outcome").isin([o for o in LREG_OUTCOMES if o.startswith("arr_")]))
@@ -198,13 +204,13 @@ class Scan:
             _long(self.chi_square_test(), "chi_square_test", ["x2", "df", "p"], method=F.lit("chi_square")),
             _long(self.fisher_exact_test(), "fisher_exact_test", ["p", "odds_ratio", "ci_low", "ci_high"],
                   method=F.col("method")),
-            _long(self.linear_model_scan(), "linear_model", ["estimate", "se", "t", "p", "r2", "adj_r2", "f", "f_p",
+            _long(self.linear_model_scan(), "linear_model_scan", ["estimate", "se", "t", "p", "r2", "adj_r2", "f", "f_p",
                                                               "residual_se", "df_residual"],
                   term=F.col("term"), method=F.lit("t")),
-            _long(self.negative_binomial_scan(), "negative_binomial",
+            _long(self.negative_binomial_scan(), "negative_binomial_scan",
                   ["estimate", "se", "z", "p", "theta", "theta_se", "null_deviance", "residual_deviance", "aic"],
                   term=F.col("term"), method=F.lit("wald"), status=F.col("status")),
-            _long(self.cox_model_scan(), "cox_model",
+            _long(self.cox_model_scan(), "cox_model_scan",
                   ["coefficient", "hazard_ratio", "se", "z", "p", "ci_low", "ci_high", "concordance", "lr", "wald",
                    "score"], term=F.col("term"), method=F.lit("wald"), status=F.col("status")),
             _long(self.log_rank_test(), "log_rank_test", ["chi2", "df", "p"], method=F.lit("chi_square")),
@@ -215,6 +221,30 @@ class Scan:
         return out
 
 
+def adjusted_p_values(scan: DataFrame) -> DataFrame:
+    """Holm and Benjamini-Hochberg adjustment of a scan's p-values, for each test on its own.
+
+    ``scan`` is the long result table. Normality tests and intercepts are no
+    hypotheses about an allele and are left out. A test has a few rows per
+    allele and outcome, however many patients there are, so its p-values are
+    ranked in one window.
+    """
+    p = F.col("value")
+    wanted = (F.col("metric") == "p") & p.isNotNull() & ~F.isnan(p) & (F.col("status") == "ok")
+    rows = scan.filter(wanted & (F.col("test") != "shapiro_wilk") & (F.col("term") != "(Intercept)"))
+    by_test = Window.partitionBy("test")
+    ranked = rows.select(
+        "allele", "encoding", "outcome", "term", "test", p.alias("p"),
+        F.count(F.lit(1)).over(by_test).alias("tests"),
+        F.row_number().over(by_test.orderBy("value")).alias("rank"),
+    )
+    below = by_test.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above = by_test.orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    holm = F.max((F.col("tests") - F.col("rank") + 1) * F.col("p")).over(below)
+    bh = F.min(F.col("tests") / F.col("rank") * F.col("p")).over(above)
+    return ranked.withColumns({"p_holm": F.least(F.lit(1.0), holm), "p_bh": F.least(F.lit(1.0), bh)}).drop("rank")
+
+
 def _long(
     df: DataFrame,
     test: str,

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscan.plans import cleaning
-from cohortscan.sources.tables import RAW_SCHEMAS
+from cohortscan.sources.tables import RAW_SCHEMAS, REGISTRY_EXPORTS, table_path
 
 # The typing projection of each export (the same functions as the batch jobs).
 TYPERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -67,3 +70,19 @@ def start_typing(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def type_exports(spark: SparkSession, folder: str, home: str) -> DataFrame:
+    """Type the new files of all registry exports into tables under ``home`` and return all their rows.
+
+    Each export has its own table and its own list of files done. ``export``
+    names the table of a row; columns that a table lacks are null.
+    """
+    typed = []
+    for table in REGISTRY_EXPORTS:
+        # A pattern, as a table may be a folder of files or a single file; a stream takes a plain path for a folder.
+        landing = table_path(folder, f"{{{table}}}")
+        start_typing(spark, table, landing, f"{home}/{table}", f"{home}/_progress/{table}").awaitTermination()
+        columns = TYPERS[table](spark.createDataFrame([], RAW_SCHEMAS[table])).schema
+        typed.append(spark.read.schema(columns).parquet(f"{home}/{table}").select(F.lit(table).alias("export"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
