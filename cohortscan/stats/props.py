@@ -23,8 +23,12 @@ from cohortscan.stats.distributions import chi2_sf_udf
 # Relative tolerance under which a table counts as "no likelier" than the observed one.
 FISHER_RELATIVE_TOLERANCE = 1e-7
 
-# Largest number of candidate tables enumerated exactly for tables beyond 2x2.
-FISHER_ENUMERATION_LIMIT = 20_000_000
+# Partial tables held at once while exact probabilities are summed.
+PARTIAL_TABLES = 300_000
+
+# A p-value below this is summed from its own tables; those less likely than the
+# observed one by this factor (natural logarithm) are too small to count.
+SMALL_P, NEGLIGIBLE = 1e-6, 16.0
 
 # Monte Carlo draws: per Spark task and in total per cell.
 MC_BATCH = 20_000
@@ -69,7 +73,7 @@ def chi_square_test(counts: DataFrame) -> DataFrame:
 
 def _lfact(n: int) -> np.ndarray:
     """log(k!) for k = 0..n."""
-    return np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1, dtype=float)))])
+    return np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1, dtype=float)), dtype=np.longdouble).astype(float)])
 
 
 def _table(group: pd.DataFrame) -> np.ndarray:
@@ -137,56 +141,86 @@ def fisher_2x2(t: np.ndarray, conf: float = 0.95) -> tuple[float, float, float,
     return p, estimate, ci_low, ci_high
 
 
-def _compositions(total: int, caps: np.ndarray) -> np.ndarray:
-    """All vectors v >= 0 with sum(v) == total and v <= caps (rows of the result)."""
-    if len(caps) == 1:
-        return np.array([[total]]) if total <= caps[0] else np.zeros((0, 1), dtype=np.int64)
-    if len(caps) == 2:
-        first = np.arange(max(0, total - int(caps[1])), min(total, int(caps[0])) + 1, dtype=np.int64)
-        return np.column_stack([first, total - first])
-    out = []
-    for first in range(0, min(total, int(caps[0])) + 1):
-        rest = _compositions(total - first, caps[1:])
-        if len(rest):
-            out.append(np.column_stack([np.full(len(rest), first), rest]))
-    return np.vstack(out) if out else np.zeros((0, len(caps)), dtype=np.int64)
-
-
-def table_count_bound(t: np.ndarray) -> float:
-    """Upper bound on the number of tables with the margins of ``t``."""
-    rows = sorted(t.sum(axis=1))
-    c = t.shape[1]
-    bound = 1.0
-    for r in rows[:-1]:
-        bound *= math.comb(int(r) + c - 1, c - 1)
-    return bound
+def _likelier_range(base, good, bad, drawn, cut, lf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last count whose log probability is above ``cut``, and whether there is any.
 
+    The probability of a hypergeometric count rises up to its mode and falls
+    from there, so each edge is found by bisection.
+    """
 
-def fisher_exact_rxc(t: np.ndarray) -> float:
-    """Exact Fisher p-value by enumerating every table with the observed margins."""
-    t = t[np.argsort(t.sum(axis=1))]
-    rows, cols = t.sum(axis=1), t.sum(axis=0)
+    def above(x: np.ndarray) -> np.ndarray:
+        return base - (lf[x] + lf[good - x] + lf[drawn - x] + lf[bad - drawn + x]) > cut
+
+    low, high = np.maximum(0, drawn - bad), np.minimum(drawn, good)
+    mode = np.clip((drawn + 1) * (good + 1) // (good + bad + 2), low, high)
+    first, last = low, mode
+    while (first < last).any():
+        middle = (first + last) // 2
+        found = above(middle)
+        first, last = np.where(found, first, np.minimum(middle + 1, last)), np.where(found, middle, last)
+    left, first, last = last, mode, high
+    while (first < last).any():
+        middle = (first + last + 1) // 2
+        found = above(middle)
+        first, last = np.where(found, middle, first), np.where(found, last, np.maximum(middle - 1, first))
+    return left, first, above(mode)
+
+
+def tables_mass(t: np.ndarray, low: float, high: float) -> float:
+    """Probability of all tables with the margins of ``t`` whose log probability is in (``low``, ``high``].
+
+    A table is drawn count by count, each count being hypergeometric given those
+    before it. A partial table is followed only while its probability is above
+    ``low``, and a bounded number of them is held at a time.
+    """
+    rows, cols = np.sort(t.sum(axis=1)), np.sort(t.sum(axis=0))
     lf = _lfact(int(t.sum()))
-    observed = -lf[t].sum()
-    threshold = observed + math.log1p(FISHER_RELATIVE_TOLERANCE)
-    const = lf[rows].sum() + lf[cols].sum() - lf[int(t.sum())]
-
-    def walk(i: int, remaining: np.ndarray, score: float) -> float:
-        if i == len(rows) - 1:
-            s = score - lf[remaining].sum()
-            return math.exp(s + const) if s <= threshold else 0.0
-        if i == len(rows) - 2:
-            cand = _compositions(int(rows[i]), remaining)
-            last = remaining[None, :] - cand
-            s = score - lf[cand].sum(axis=1) - lf[last].sum(axis=1)
-            keep = s <= threshold
-            return float(np.exp(s[keep] + const).sum())
-        total = 0.0
-        for v in _compositions(int(rows[i]), remaining):
-            total += walk(i + 1, remaining - v, score - lf[v].sum())
+    steps = [(i, j) for i in range(len(rows) - 1) for j in range(len(cols) - 1)]
+
+    def follow(step: int, remaining: np.ndarray, drawn: np.ndarray, score: np.ndarray) -> float:
+        i, j = steps[step]
+        if j == 0:
+            drawn = np.full(len(score), rows[i])
+        good, bad = remaining[:, j], remaining[:, j + 1 :].sum(axis=1)
+        base = score + lf[good] + lf[bad] - lf[good + bad] + lf[drawn] + lf[good + bad - drawn]
+        first, last, some = _likelier_range(base, good, bad, drawn, low, lf)
+        ends = np.cumsum(np.where(some, last - first + 1, 0))
+        total, start = 0.0, 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PARTIAL_TABLES, "right")))
+            sizes = np.diff(ends[start:end], prepend=before)
+            own = np.repeat(np.arange(start, end), sizes)
+            x = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            logp = base[own] - (lf[x] + lf[good[own] - x] + lf[drawn[own] - x] + lf[bad[own] - drawn[own] + x])
+            if step == len(steps) - 1:
+                total += float(np.exp(logp[logp <= high]).sum())
+            elif len(own):
+                rest, left = remaining[own], drawn[own] - x
+                rest[:, j] -= x
+                if j == len(cols) - 2:
+                    rest[:, -1] -= left
+                total += follow(step + 1, rest, left, logp)
+            start = end
         return total
 
-    return min(1.0, walk(0, cols.astype(np.int64), 0.0))
+    return follow(0, cols[None], rows[:1], np.zeros(1))
+
+
+def fisher_exact_rxc(t: np.ndarray) -> float:
+    """Exact Fisher p-value of a table of any size.
+
+    The tables likelier than the observed one are few unless p is small, so
+    theirs is the probability that is summed. A small p would lose its digits
+    that way and is summed itself, down to tables that cannot change it.
+    """
+    lf = _lfact(int(t.sum()))
+    observed = lf[t.sum(axis=1)].sum() + lf[t.sum(axis=0)].sum() - lf[int(t.sum())] - lf[t].sum()
+    threshold = float(observed) + math.log1p(FISHER_RELATIVE_TOLERANCE)
+    p = 1 - tables_mass(t, threshold, math.inf)
+    if p < SMALL_P:
+        p = tables_mass(t, threshold - NEGLIGIBLE, threshold)
+    return min(1.0, p)
 
 
 def simulate_fisher_hits(t: np.ndarray, draws: int, seed: int) -> int:
@@ -238,15 +272,10 @@ def _fisher_cell(group: pd.DataFrame) -> pd.DataFrame:
     odds = lo = hi = None
     if t.shape == (2, 2):
         p, odds, lo, hi = fisher_2x2(t)
-        method = "exact"
-    elif table_count_bound(t) <= FISHER_ENUMERATION_LIMIT:
-        p, method = fisher_exact_rxc(t), "exact"
     else:
-        draws = 5 * MC_DRAWS
-        hits = simulate_fisher_hits(t, draws, _seed(key["allele"], key["encoding"], key["outcome"]))
-        p, method = (1 + hits) / (1 + draws), "monte_carlo"
+        p = fisher_exact_rxc(t)
     return pd.DataFrame(
-        [[key["allele"], key["encoding"], key["outcome"], p, odds, lo, hi, method]],
+        [[key["allele"], key["encoding"], key["outcome"], p, odds, lo, hi, "exact"]],
         columns=[f.name for f in FISHER_SCHEMA.fields],
     )
 
@@ -255,9 +284,7 @@ def fisher_exact_test(counts: DataFrame) -> DataFrame:
     """Fisher exact test per cell with at least two levels and categories.
 
     2x2 tables also get the conditional MLE odds ratio and its 95% interval.
-    Larger tables are enumerated exactly while the number of tables with
-    the observed margins stays within ``FISHER_ENUMERATION_LIMIT``; beyond it
-    the p-value is estimated from seeded random tables and ``method`` says so.
+    The p-value is exact for tables of every size.
     """
     shape = table_shape(counts).filter((F.col("rows") >= 2) & (F.col("cols") >= 2))
     c = counts.join(shape.select(*CELL), list(CELL), "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -61,3 +62,24 @@ def test_unknown_age_has_no_severity_score(spark):
     norms = spark.createDataFrame([("age", 16, 3.0, 1.0), ("age", 40, 3.0, 5.0), ("duration", 5, 3.0, 7.0)], "scale string, bucket int, edss double, score double")
     found = {r.patient_id: tuple(r)[1:] for r in severity_scores(latest, norms).collect()}
     assert found == {1: (None, 5.0, 7.0, None), 2: (1.0, 5.0, 7.0, None)}
+
+
+def test_fisher_p_of_three_by_three_tables_at_every_size():
+    small = np.array([[9, 2, 1], [3, 4, 2], [0, 2, 5]])
+    rows, cols, total = small.sum(axis=1), small.sum(axis=0), 0.0
+    constant = sum(math.lgamma(x + 1) for x in (*rows, *cols)) - math.lgamma(small.sum() + 1)
+
+    def logp(table):
+        return constant - sum(math.lgamma(x + 1) for x in table.ravel())
+
+    for a, b, c, d in itertools.product(*(range(int(n) + 1) for n in (rows[0], rows[0], rows[1], rows[1]))):
+        table = np.array([[a, b, rows[0] - a - b], [c, d, rows[1] - c - d], [0, 0, 0]])
+        table[2] = cols - table.sum(axis=0)
+        if table.min() >= 0 and logp(table) <= logp(small) + 1e-7:
+            total += math.exp(logp(table))
+    assert props.fisher_exact_rxc(small) == pytest.approx(total, rel=1e-6)
+
+    large = np.array([[1440, 430, 320], [480, 190, 110], [60, 18, 14]])
+    drawn = props.simulate_fisher_hits(large, 200_000, 1) / 200_000
+    assert props.fisher_exact_rxc(large) == pytest.approx(drawn, abs=0.005)
+    assert props.fisher_exact_rxc(large.T) == pytest.approx(props.fisher_exact_rxc(large), rel=1e-6)
