@@ -59,7 +59,7 @@ def number_records(df: DataFrame, column: str, first: int = 2) -> DataFrame:
     files = tagged.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(files.select("_file", "_first", "_offset")), "_file")
+    numbered = tagged.join(files.select("_file", "_first", "_offset"), "_file")
     line = F.col("_id") - F.col("_first") + F.col("_offset") + F.lit(first)
     return numbered.withColumn(column, line.cast("bigint")).drop("_file", "_id", "_first", "_offset")
 

@@ -39,7 +39,7 @@ _NS = {
 }
 
 # Built-in number formats that display a date (ECMA-376, part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 22, 27, 30, 36, 45, 46, 47, 50, 57})
+BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 22, 27, 30, 36, 50, 57})
 
 _EPOCH = datetime.date(1899, 12, 30)
 
@@ -141,9 +141,12 @@ def _decoder(columns: list[str], line_column: str | None):
                     continue
                 # A blank header is named by its position ("...5" for the fifth column).
                 header = [normalize_name(h if h else f"...{i + 1}") for i, h in enumerate(rows[0][1])]
-                where = {h: i for i, h in enumerate(header) if h}
+                unclear = [c for c in columns if header.count(c) != 1]
+                if unclear:
+                    raise ValueError(f"workbook lacks or repeats declared columns: {unclear}")
+                where = {h: i for i, h in enumerate(header)}
                 data = {
-                    c: [vals[where[c]] if c in where and where[c] < len(vals) else None for _, vals in rows[1:]]
+                    c: [vals[where[c]] if where[c] < len(vals) else None for _, vals in rows[1:]]
                     for c in columns
                 }
                 if line_column:
@@ -165,7 +168,7 @@ def read_workbooks(
     ``schema`` is a raw table name (``"hla_typing"``, ``"biobank_samples"``)
     or a ``StructType``.  Sheet headers are normalised to snake case and
     matched to the schema's fields (a blank header is named by position, so
-    the fifth column's is ``_5``); a field without a header stays null.
+    the fifth column's is ``_5``); a workbook in which a field has no header, or several, is an error.
     When the schema has a field named ``line_column``, it is filled with the
     sheet row number (the header is row 1).
     """

@@ -190,3 +190,10 @@ def test_biobank_workbooks_round_trip(spark, small, tmp_path):
     cols = list(raw.columns)
     want = raw.assign(n_edmus=raw["n_edmus"].astype("Int64"))
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_workbook_without_a_declared_column_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "renamed.xlsx")
+    write_xlsx(path, [(1, ["Row No", "Codi EDM", "Nombre Paciente", "Notes", None, "Tipatge HLA-DRB1 1", "Typing 2"]), (2, [1, 2])])
+    with pytest.raises(Exception, match="tipatge_hla_drb1_2"):
+        read_workbooks(spark, path, "hla_typing").collect()
