@@ -198,7 +198,8 @@ def latest_irreversible_edss(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Age- and duration-related severity scores for both phases."""
-    return Study(spark, folder).severity
+    study = Study(spark, folder)
+    return disability.severity_scores(study.latest, study.norms)
 
 
 def treatment_exposure(spark: SparkSession, folder: str) -> DataFrame:

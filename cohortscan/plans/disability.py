@@ -175,16 +175,8 @@ def _norm_lookup(norms: DataFrame, scale: str) -> DataFrame:
     )
 
 
-def _clamped_bucket(value: F.Column, norms: DataFrame, scale: str) -> F.Column:
-    scale_rows = norms.filter(F.col("scale") == scale)
-    lo = scale_rows.agg(F.min("bucket")).scalar()
-    hi = scale_rows.agg(F.max("bucket")).scalar()
-    # least and greatest skip nulls, but an unknown value has no bucket.
-    return F.when(value.isNotNull(), F.least(F.greatest(F.floor(value).cast("int"), lo), hi))
-
-
-def severity_scores(latest: DataFrame, norms: DataFrame, min_duration_years: float = 1.0) -> DataFrame:
-    """Age- and duration-related severity scores by lookup in a norms table.
+def with_severity(latest: DataFrame, norms: DataFrame, min_duration_years: float = 1.0) -> DataFrame:
+    """``latest`` with age- and duration-related severity scores, by lookup in a norms table.
 
     ``armss_P`` looks up scale 'age' at ``floor(age_P)`` and ``msss_P`` scale
     'duration' at ``floor(dd_P)`` (only where ``dd_P >= 1``), each bucket
@@ -192,20 +184,21 @@ def severity_scores(latest: DataFrame, norms: DataFrame, min_duration_years: flo
     small fixed lookup; Spark broadcasts it after checking its size.
     """
     out = latest
-    for phase in ("global", "rr_phase"):
-        for name, scale, value, guard in (
-            ("armss", "age", f"age_{phase}", None),
-            ("msss", "duration", f"dd_{phase}", F.col(f"dd_{phase}") >= min_duration_years),
-        ):
-            lookup = _norm_lookup(norms, scale).withColumnsRenamed(
-                {"bucket": "_b", "edss": "_e", "score": f"{name}_{phase}"}
-            )
-            bucket = _clamped_bucket(F.col(value), norms, scale)
-            if guard is not None:
-                bucket = F.when(guard, bucket)
-            out = out.withColumn("_bk", bucket).join(
-                lookup,
-                (F.col("_bk") == F.col("_b")) & (F.col(f"iedss_{phase}") == F.col("_e")),
-                "left",
-            ).drop("_bk", "_b", "_e")
-    return out.select("patient_id", "armss_global", "armss_rr_phase", "msss_global", "msss_rr_phase")
+    for name, scale, years, least in (("armss", "age", "age", None), ("msss", "duration", "dd", min_duration_years)):
+        lookup = _norm_lookup(norms, scale)
+        limits = lookup.agg(F.struct(F.min("bucket").alias("low"), F.max("bucket").alias("high"))).scalar()
+        for phase in ("global", "rr_phase"):
+            value = F.col(f"{years}_{phase}")
+            # least and greatest skip nulls, but an unknown value has no bucket.
+            known = value.isNotNull() if least is None else value >= least
+            bucket = F.when(known, F.least(F.greatest(F.floor(value).cast("int"), limits["low"]), limits["high"]))
+            named = lookup.withColumnsRenamed({"bucket": "_b", "edss": "_e", "score": f"{name}_{phase}"})
+            same = (F.col("_bk") == F.col("_b")) & (F.col(f"iedss_{phase}") == F.col("_e"))
+            out = out.withColumn("_bk", bucket).join(named, same, "left").drop("_bk", "_b", "_e")
+    return out
+
+
+def severity_scores(latest: DataFrame, norms: DataFrame, min_duration_years: float = 1.0) -> DataFrame:
+    """The severity scores of :func:`with_severity` alone, one row per patient."""
+    scored = with_severity(latest, norms, min_duration_years)
+    return scored.select("patient_id", "armss_global", "armss_rr_phase", "msss_global", "msss_rr_phase")

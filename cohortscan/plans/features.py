@@ -51,14 +51,14 @@ def patient_features(
     relapses: DataFrame,
     exposure: DataFrame,
     first_high: DataFrame,
-    latest: DataFrame,
     severity: DataFrame,
     alleles: Sequence[int],
     levels: Sequence[int] = DSS_LEVELS,
 ) -> DataFrame:
     """Assemble the feature table, one row per cohort patient.
 
-    ``milestones`` is the wide milestone table; allele counts are computed
+    ``milestones`` is the wide milestone table and ``severity`` the latest
+    irreversible EDSS with its severity scores; allele counts are computed
     from the cohort's own allele columns.  Two-digit allele columns follow
     the haplotype, longer ones go last.
     """
@@ -67,12 +67,7 @@ def patient_features(
         .join(relapses.select("patient_id", *RELAPSE_COLUMNS), "patient_id", "left")
         .join(exposure.select("patient_id", *EXPOSURE_COLUMNS), "patient_id", "left")
         .join(first_high.select("patient_id", "date_of_high_efficacy_trt_start"), "patient_id", "left")
-        .join(latest.select("patient_id", "iedss_global", "iedss_rr_phase"), "patient_id", "left")
-        .join(
-            severity.select("patient_id", "armss_global", "armss_rr_phase", "msss_global", "msss_rr_phase"),
-            "patient_id",
-            "left",
-        )
+        .join(severity.select("patient_id", *SEVERITY_COLUMNS), "patient_id", "left")
     )
     iedss_dates = [c for c in cohort.columns if re.fullmatch(r"date_of_iedss_[0-9]+", c)]
     short = [a for a in alleles if len(count_column_of(a)) == len("drb1_00_count")]

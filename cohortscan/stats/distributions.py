@@ -1,9 +1,10 @@
-"""Probability functions for the tests, in two forms.
+"""Probability functions for the tests.
 
-* Spark column expressions for functions evaluated once per data row: the
-  standard normal quantile (Wichura's AS 241) and the digamma, trigamma and
-  log-gamma functions (recurrence plus asymptotic series).  They stay inside
-  whole-stage code generation.
+* A Spark column expression for the standard normal quantile (Wichura's AS
+  241), which is evaluated once per data row and stays inside whole-stage
+  code generation.
+* NumPy functions for differences of the log-gamma, digamma and trigamma
+  functions, from which the models' sums over patients are built.
 * Plain Python/NumPy functions for tail probabilities, evaluated once per
   result row inside pandas UDFs: the regularised incomplete beta and gamma
   functions (continued fractions and series), and from them the t, F,
@@ -73,40 +74,32 @@ def normal_quantile(p: Column) -> Column:
     return F.when(F.abs(q) <= 0.425, central).otherwise(tail)
 
 
-_SHIFT = 6
-
-
-def digamma(x: Column) -> Column:
-    """Digamma of ``x > 0``: shift to ``x + 6`` then the asymptotic series."""
-    z = x + F.lit(float(_SHIFT))
-    iz2 = F.lit(1.0) / (z * z)
-    series = F.log(z) - F.lit(0.5) / z - iz2 * _poly(
-        iz2, [1.0 / 12, -1.0 / 120, 1.0 / 252, -1.0 / 240, 1.0 / 132]
-    )
-    shift = sum((F.lit(1.0) / (x + F.lit(float(j))) for j in range(_SHIFT)), F.lit(0.0))
-    return series - shift
-
-
-def trigamma(x: Column) -> Column:
-    """Trigamma of ``x > 0``: shift to ``x + 6`` then the asymptotic series."""
-    z = x + F.lit(float(_SHIFT))
-    iz = F.lit(1.0) / z
-    iz2 = iz * iz
-    series = iz + iz2 / 2 + iz * iz2 * _poly(iz2, [1.0 / 6, -1.0 / 30, 1.0 / 42, -1.0 / 30])
-    shift = sum(((F.lit(1.0) / (x + F.lit(float(j)))) * (F.lit(1.0) / (x + F.lit(float(j)))) for j in range(_SHIFT)), F.lit(0.0))
-    return series + shift
-
-
-def log_gamma(x: Column) -> Column:
-    """Log-gamma of ``x > 0``: shift to ``x + 6`` then Stirling's series."""
-    z = x + F.lit(float(_SHIFT))
-    iz = F.lit(1.0) / z
-    iz2 = iz * iz
-    series = (z - 0.5) * F.log(z) - z + F.lit(0.5 * math.log(2 * math.pi)) + iz * _poly(
-        iz2, [1.0 / 12, -1.0 / 360, 1.0 / 1260, -1.0 / 1680, 1.0 / 1188]
-    )
-    shift = sum((F.log(x + F.lit(float(j))) for j in range(_SHIFT)), F.lit(0.0))
-    return series - shift
+def gamma_steps(x: np.ndarray, d: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-gamma and digamma at ``x + d`` less those at ``x``, and trigamma at ``x`` less that at ``x + d``.
+
+    For a whole number ``d`` these are the sums of log(x + r), 1 / (x + r) and
+    1 / (x + r)^2 over r = 0 to d - 1. Both arguments are shifted by 6, and the
+    asymptotic series are subtracted term by term: nothing large cancels, so
+    the digits hold for any ``x > 0`` and ``d >= 0``.
+    """
+    x, d = np.asarray(x, float), np.asarray(d, float)
+    log, first, second = np.zeros(np.broadcast(x, d).shape), 0.0, 0.0
+    for j in range(6):
+        low, high = x + j, x + d + j
+        log = log - np.log1p(d / low)
+        first = first + d / (low * high)
+        second = second + d * (low + high) / (low * high) ** 2
+    z, y = x + 6, x + d + 6
+    a, b = 1 / z, 1 / y
+    grown = np.log1p(d / z)
+
+    def less(power: int) -> np.ndarray:
+        return b**power - a**power
+
+    log = log + (z - 0.5) * grown + d * np.log(y) - d + less(1) / 12 - less(3) / 360 + less(5) / 1260 - less(7) / 1680 + less(9) / 1188
+    first = first + grown + d * a * b / 2 - less(2) / 12 + less(4) / 120 - less(6) / 252 + less(8) / 240 - less(10) / 132
+    second = second + d * a * b - less(2) / 2 - less(3) / 6 + less(5) / 30 - less(7) / 42 + less(9) / 30
+    return log, first, second
 
 
 # ---------------------------------------------------------------------------

@@ -4,8 +4,8 @@ All tests start from a level histogram ``(cell, level, value, n)`` (see
 ``cohortscan.stats.cells``).  Moments come from two small aggregations;
 mid-ranks come from one cumulative window per outcome over its distinct
 values, because every cell of an outcome pools the same patients.  Order
-statistics (Shapiro-Wilk, Q-Q points) expand a value's rank range only
-where per-rank weights are needed.  Tail probabilities are evaluated once
+statistics (Shapiro-Wilk, Q-Q points) work on the range of ranks of each
+distinct value; only the Q-Q points themselves have a row per patient.  Tail probabilities are evaluated once
 per result row in pandas UDFs.
 """
 
@@ -209,24 +209,21 @@ def kruskal_wallis(rank_sums: DataFrame, ties: DataFrame, cells: DataFrame) -> D
     )
 
 
-def rank_rows(hist: DataFrame, levels: DataFrame) -> DataFrame:
-    """One row per observation of the given (cell, level)s with its rank 1..n.
+def rank_ranges(hist: DataFrame, levels: DataFrame) -> DataFrame:
+    """The ranks ``first`` to ``last`` that each distinct value takes among its level's ``size`` observations.
 
-    Equal values take consecutive ranks.  The cumulative window runs over a
-    level's distinct values, and each value expands to its rank range.
+    Equal values take consecutive ranks. The window runs over a level's
+    distinct values, never over its observations.
     """
     h = hist.join(levels, CELL_LEVEL, "left_semi")
     part = Window.partitionBy(*CELL_LEVEL)
     running = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = h.select(
-        *CELL_LEVEL, "value", "n",
-        F.sum("n").over(running).alias("hi"),
-        F.sum("n").over(part).alias("size"),
-    )
-    return ranged.select(
-        *CELL_LEVEL, "value", "size",
-        F.explode(F.sequence(F.col("hi") - F.col("n") + 1, F.col("hi"))).alias("rank"),
-    )
+    ranged = h.select(*CELL_LEVEL, "value", "n", F.sum("n").over(running).alias("last"), F.sum("n").over(part).alias("size"))
+    return ranged.select(*CELL_LEVEL, "value", "size", (F.col("last") - F.col("n") + 1).alias("first"), "last")
+
+
+def _value_at(rank: F.Column) -> F.Column:
+    return F.max(F.when(rank.between(F.col("first"), F.col("last")), F.col("value")))
 
 
 # Royston (1995) polynomial coefficients for the Shapiro-Wilk weights and p-value.
@@ -314,23 +311,75 @@ def _shapiro_udf(
     return pd.DataFrame({"w": ws, "p": ps})
 
 
+#: Normal scores at either end of a sample that are added one by one.
+_END_SCORES = 100
+
+
+def _scores_up_to(rank: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the first ``rank`` of ``n`` normal scores, and of their squares.
+
+    Score i is the normal quantile of (i - 3/8) / (n + 1/4). The first ones are
+    added one by one. Between them and the middle, the Euler-Maclaurin formula
+    gives the sum from the integral and the derivatives at both ends, to about
+    13 digits; scores mirror each other around the middle.
+    """
+    step = 1 / (n + 0.25)
+    few = min(_END_SCORES, n // 2)
+    ends = np.array([_qnorm((i - 0.375) * step) for i in range(1, few + 1)])
+    plain, square = np.append(0.0, np.cumsum(ends)), np.append(0.0, np.cumsum(ends**2))
+
+    def integrals(after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p = (after + 0.125) * step
+        x = np.array([_qnorm(v) for v in p])
+        slope = step * math.sqrt(2 * math.pi) * np.exp(x * x / 2)
+        first = -1 / slope - slope / 24 + 7 / 5760 * (1 + 2 * x * x) * slope**3
+        second = p / step - x / slope - 2 * x * slope / 24 + 7 / 5760 * x * (8 + 4 * x * x) * slope**3
+        return first, second
+
+    def lower_half(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = plain[np.minimum(count, few)], square[np.minimum(count, few)]
+        far = count > few
+        if far.any():
+            for total, upper, lower in zip(sums, integrals(count[far]), integrals(np.array([few])), strict=True):
+                total[far] += upper - lower
+        return sums
+
+    mirrored = rank > n // 2
+    first, second = lower_half(np.where(mirrored, n - rank, rank))
+    whole = 2 * lower_half(np.array([n // 2]))[1]
+    return first, np.where(mirrored, whole - second, second)
+
+
+@F.pandas_udf(T.StructType([T.StructField("scores", T.DoubleType()), T.StructField("squares", T.DoubleType())]))
+def _score_sums(first: pd.Series, last: pd.Series, size: pd.Series) -> pd.DataFrame:
+    """Sums of the normal scores of ranks ``first`` to ``last``, and of their squares."""
+    before, to, n = first.to_numpy() - 1, last.to_numpy(), size.to_numpy()
+    out = np.zeros((len(n), 2))
+    for own in np.unique(n):
+        rows = np.flatnonzero((n == own) & (to > before))
+        out[rows] = np.transpose(_scores_up_to(to[rows], int(own))) - np.transpose(_scores_up_to(before[rows], int(own)))
+    return pd.DataFrame(out, columns=["scores", "squares"])
+
+
 def shapiro_wilk(hist: DataFrame, moments: DataFrame, levels: DataFrame) -> DataFrame:
-    """Shapiro-Wilk W and p per valid level; p is null above 5000 observations."""
-    i, n = F.col("rank"), F.col("size")
-    # The expected normal order statistic is evaluated once per row in its own
-    # projection; inlined into each sum it makes the generated code too large.
-    ranks = rank_rows(hist, levels).withColumn("mm", normal_quantile((i - 0.375) / (n + 0.25)))
-    inner_from = F.when(n > 5, 3).otherwise(2)
-    inner = (i >= inner_from) & (i <= n + 1 - inner_from)
-    mm = F.col("mm")
-    agg = ranks.groupBy(*CELL_LEVEL).agg(
+    """Shapiro-Wilk W and p per valid level; p is null above 5000 observations.
+
+    Equal observations share a weight sum, so the work grows with a level's
+    distinct values and not with its patients.
+    """
+    n = F.col("size")
+    ranges = rank_ranges(hist, levels)
+    # The outermost ranks have weights of their own.
+    outer = F.when(n > 5, 2).otherwise(1)
+    sums = _score_sums(F.greatest("first", outer + 1), F.least("last", n - outer), n)
+    agg = ranges.withColumn("m", sums).groupBy(*CELL_LEVEL).agg(
         F.max("size").alias("n"),
-        F.sum(F.when(inner, mm * F.col("value")).otherwise(0.0)).alias("s_mid"),
-        F.sum(F.when(inner, mm * mm).otherwise(0.0)).alias("m_mid"),
-        F.max(F.when(i == 1, F.col("value"))).alias("y1"),
-        F.max(F.when(i == 2, F.col("value"))).alias("y2"),
-        F.max(F.when(i == n - 1, F.col("value"))).alias("yn1"),
-        F.max(F.when(i == n, F.col("value"))).alias("yn"),
+        F.sum(F.col("m.scores") * F.col("value")).alias("s_mid"),
+        F.sum("m.squares").alias("m_mid"),
+        _value_at(F.lit(1)).alias("y1"),
+        _value_at(F.lit(2)).alias("y2"),
+        _value_at(n - 1).alias("yn1"),
+        _value_at(n).alias("yn"),
     ).join(moments.select(*CELL_LEVEL, "m2"), CELL_LEVEL)
     res = _shapiro_udf("n", "m2", "s_mid", "m_mid", "y1", "y2", "yn1", "yn")
     return agg.select(*CELL_LEVEL, F.col("n").cast("bigint").alias("n"), res.alias("r")).select(
@@ -338,29 +387,31 @@ def shapiro_wilk(hist: DataFrame, moments: DataFrame, levels: DataFrame) -> Data
     )
 
 
+#: Points that one row is expanded to at a time.
+_POINTS = 10_000
+
+
 def qq_points(hist: DataFrame, levels: DataFrame) -> DataFrame:
-    """Sorted values against normal quantiles, with the line through the quartiles."""
-    ranks = rank_rows(hist, levels)
-    i, n = F.col("rank"), F.col("size")
-    a = F.when(n <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
-    theoretical = normal_quantile((i - a) / (n + 1 - 2 * a))
-    pos = {q: (n - 1) * q + 1 for q in (0.25, 0.75)}
+    """Sorted values against normal quantiles, with the line through the quartiles.
+
+    A value that most patients share is cut into runs of ranks, which are dealt
+    out to all tasks before they become points.
+    """
+    ranges, n = rank_ranges(hist, levels), F.col("size")
     aggs = []
-    for q, h in pos.items():
-        tag = int(q * 100)
-        aggs += [
-            F.max(F.when(i == F.floor(h), F.col("value"))).alias(f"lo{tag}"),
-            F.max(F.when(i == F.floor(h) + 1, F.col("value"))).alias(f"hi{tag}"),
-            F.max(h - F.floor(h)).alias(f"fr{tag}"),
-        ]
-    quart = ranks.groupBy(*CELL_LEVEL).agg(*aggs)
-    qs = {
-        t: F.col(f"lo{t}") + F.col(f"fr{t}") * (F.coalesce(F.col(f"hi{t}"), F.col(f"lo{t}")) - F.col(f"lo{t}"))
-        for t in (25, 75)
-    }
+    for name, q in (("25", 0.25), ("75", 0.75)):
+        h = (n - 1) * q + 1
+        aggs += [_value_at(F.floor(h)).alias(f"lo{name}"), _value_at(F.floor(h) + 1).alias(f"hi{name}"), F.max(h - F.floor(h)).alias(f"fr{name}")]
+    quart = ranges.groupBy(*CELL_LEVEL).agg(*aggs)
+    q25, q75 = (F.col(f"lo{t}") + F.col(f"fr{t}") * (F.coalesce(f"hi{t}", f"lo{t}") - F.col(f"lo{t}")) for t in ("25", "75"))
     z25, z75 = _qnorm(0.25), _qnorm(0.75)
-    slope = (qs[75] - qs[25]) / F.lit(z75 - z25)
-    line = quart.select(*CELL_LEVEL, slope.alias("line_slope"), (qs[25] - slope * F.lit(z25)).alias("line_intercept"))
-    return ranks.select(
-        *CELL_LEVEL, i.cast("bigint").alias("rank"), F.col("value").alias("sample"), theoretical.alias("theoretical")
-    ).join(line, CELL_LEVEL)
+    slope = (q75 - q25) / F.lit(z75 - z25)
+    line = quart.select(*CELL_LEVEL, slope.alias("line_slope"), (q25 - slope * F.lit(z25)).alias("line_intercept"))
+
+    runs = ranges.join(line, CELL_LEVEL).withColumn("start", F.explode(F.sequence("first", "last", F.lit(_POINTS).cast("bigint"))))
+    # An explicit count, since adaptive execution would pack the few short rows into one task.
+    dealt = runs.repartition(max(1, hist.sparkSession.sparkContext.defaultParallelism), *CELL_LEVEL, "start")
+    points = dealt.withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _POINTS - 1, "last"))))
+    a = F.when(n <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
+    theoretical = normal_quantile((F.col("rank") - a) / (n + 1 - 2 * a))
+    return points.select(*CELL_LEVEL, "rank", F.col("value").alias("sample"), theoretical.alias("theoretical"), "line_slope", "line_intercept")

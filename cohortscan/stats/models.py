@@ -1,14 +1,12 @@
 """Regression of an outcome on one encoding: least squares and negative binomial.
 
-With a single categorical predictor the fitted values are the level means,
-so both models are determined by per-level summaries:
+With a single categorical predictor the fitted values are the level means:
 
 * least squares needs (n, mean, sum of squared deviations) per level;
 * the negative binomial log-link model has the level means as fitted
-  values for every dispersion; only the dispersion theta needs the data.
-  It is found by Newton steps, each one Spark aggregation of the score and
-  information over the cell histograms (digamma and trigamma are column
-  expressions), for all cells at once.
+  values for every dispersion. Only the dispersion theta needs the data; each
+  cell is fitted in one task from its histogram, which is bounded by the
+  distinct rates and not by the patients.
 
 Contrasts: boolean encodings compare level 1 with baseline 0 (term
 'level1'); the ordered copy count uses orthogonal polynomial contrasts
@@ -21,13 +19,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscan.stats.cells import CELL, spread_cells
-from cohortscan.stats.distributions import digamma, f_sf, log_gamma, normal_sf, t_two_sided, trigamma
+from cohortscan.stats.distributions import f_sf, gamma_steps, normal_sf, t_two_sided
 
 ORDERED_ENCODINGS = ("allele_count",)
 
@@ -161,102 +158,50 @@ NB_SCHEMA = T.StructType(
 )
 
 
-def _theta_terms(theta: F.Column) -> dict[str, F.Column]:
-    """Per-row score and information of the profile likelihood in theta."""
-    y, mu, n = F.col("value"), F.col("mu"), F.col("n")
-    tm = theta + mu
-    score = digamma(y + theta) - digamma(theta) + F.log(theta) + 1 - F.log(tm) - (y + theta) / tm
-    info = -(trigamma(y + theta) - trigamma(theta) + 1 / theta - 2 / tm + (y + theta) / (tm * tm))
-    return {"score": F.sum(n * score), "info": F.sum(n * info)}
+def _fit_theta(y: np.ndarray, mu: np.ndarray, n: np.ndarray) -> tuple[float, float, str]:
+    """Dispersion of largest likelihood, its information and status, by Newton steps in log(theta).
 
+    ``y`` holds the distinct rates, ``mu`` their level means and ``n`` their
+    patients. A theta that grows past ``THETA_CAP`` is reported there.
+    """
 
-def _deviance(y: F.Column, mu: F.Column, theta: F.Column) -> F.Column:
-    ylog = F.when(y > 0, y * F.log(y / mu)).otherwise(0.0)
-    return 2 * (ylog - (y + theta) * F.log((y + theta) / (mu + theta)))
+    def derivatives(theta: float) -> tuple[float, float]:
+        _, first, second = gamma_steps(theta, y)
+        both = theta + mu
+        score = first - np.log1p(mu / theta) + (mu - y) / both
+        return float(n @ score), float(n @ (second - mu / (theta * both) + (mu - y) / both**2))
+
+    spread = float(n @ np.where(mu > 0, y / np.where(mu > 0, mu, 1) - 1, 0) ** 2)
+    theta, status = (n.sum() / spread if spread > 0 else 1.0), "theta_cap"
+    for _ in range(THETA_MAX_STEPS):
+        score, info = derivatives(theta)
+        bend = theta * info - score
+        step = max(-3.0, min(3.0, score / bend if bend > 0 else math.copysign(1.0, score)))
+        theta *= math.exp(step)
+        if abs(step) <= 1e-10:
+            status = "ok"
+            break
+        if theta > THETA_CAP:
+            theta = THETA_CAP
+            break
+    return theta, derivatives(theta)[1], status
+
+
+def _deviance(y: np.ndarray, mu: np.ndarray, theta: float, n: np.ndarray) -> float:
+    some = y > 0
+    ratio = np.log(np.where(some, y, 1) / np.where(some, mu, 1))
+    return 2 * float(n @ (y * ratio - (y + theta) * np.log1p((y - mu) / (mu + theta))))
 
 
 def negative_binomial_scan(hist: DataFrame) -> DataFrame:
     """Negative binomial log-link fit of a rate outcome, theta by maximum likelihood.
 
     ``hist`` is the level histogram ``(cell, level, value, n)`` of rate
-    outcomes.  Cells need two or more levels with data.  Theta starts from
-    the moment estimate and follows Newton steps until the step is below
-    1e-10 relative; a cell whose theta keeps growing past ``THETA_CAP`` (an
-    under-dispersed outcome) gets status 'theta_cap' and its estimates at
+    outcomes. Cells with a single level have no rows. An under-dispersed
+    outcome has no finite theta: its status is 'theta_cap', with estimates at
     the cap.
     """
-    spark = hist.sparkSession
-    levels = hist.groupBy(*CELL, "level").agg(
-        F.sum("n").alias("n_level"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mu")
-    )
-    multi = levels.groupBy(*CELL).agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    levels = levels.join(multi.select(*CELL), list(CELL), "left_semi")
-    data = (
-        hist.join(levels.select(*CELL, "level", "mu"), [*CELL, "level"])
-        .withColumn("mu0", F.sum(F.col("n") * F.col("value")).over(_cell_window()) / F.sum("n").over(_cell_window()))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        start = data.groupBy(*CELL).agg(
-            F.try_divide(F.sum("n"), F.sum(F.col("n") * F.coalesce(F.try_divide("value", "mu") - 1, F.lit(0.0)) ** 2)).alias("theta")
-        ).collect()
-        theta = {tuple(r[c] for c in CELL): (r["theta"] if r["theta"] and r["theta"] > 0 else 1.0) for r in start}
-        status = {k: "ok" for k in theta}
-        active = set(theta)
-        for _ in range(THETA_MAX_STEPS):
-            if not active:
-                break
-            table = spark.createDataFrame(
-                [(*k, float(theta[k])) for k in active],
-                "allele int, encoding string, outcome string, theta double",
-            )
-            sums = data.join(table, list(CELL)).groupBy(*CELL).agg(
-                *[v.alias(k) for k, v in _theta_terms(F.col("theta")).items()]
-            )
-            for r in sums.collect():
-                key = tuple(r[c] for c in CELL)
-                t0, score, info = theta[key], r["score"], r["info"]
-                # Newton step in log(theta): the profile likelihood is better behaved there.
-                denom = t0 * info - score
-                step = score / denom if denom > 0 else math.copysign(1.0, score)
-                step = max(-3.0, min(3.0, step))
-                t1 = t0 * math.exp(step)
-                theta[key] = t1
-                if abs(step) <= 1e-10:
-                    active.discard(key)
-                elif t1 > THETA_CAP:
-                    theta[key] = THETA_CAP
-                    status[key] = "theta_cap"
-                    active.discard(key)
-        for k in active:
-            status[k] = "theta_cap"
-        final = spark.createDataFrame(
-            [(*k, float(theta[k]), status[k]) for k in theta],
-            "allele int, encoding string, outcome string, theta double, status string",
-        )
-        th = F.col("theta")
-        y, mu, n = F.col("value"), F.col("mu"), F.col("n")
-        loglik = (
-            log_gamma(y + th) - log_gamma(th) - log_gamma(y + 1) + th * F.log(th)
-            + F.when(y > 0, y * F.log(mu)).otherwise(0.0) - (th + y) * F.log(th + mu)
-        )
-        fit = data.join(final, list(CELL)).groupBy(*CELL).agg(
-            F.first("theta").alias("theta"),
-            F.first("status").alias("status"),
-            F.sum(n * loglik).alias("loglik"),
-            F.sum(n * _deviance(y, mu, th)).alias("residual_deviance"),
-            F.sum(n * _deviance(y, F.col("mu0"), th)).alias("null_deviance"),
-            F.sum(n * (trigamma(y + th) - trigamma(th) + 1 / th - 2 / (th + mu) + (y + th) / ((th + mu) * (th + mu)))).alias(
-                "d2"
-            ),
-        )
-        # One row per cell and level: small enough to hold once the cached histogram is released.
-        summary = levels.join(fit, list(CELL))
-        rows = summary.collect()
-        small = spark.createDataFrame(rows, summary.schema)
-    finally:
-        data.unpersist()
-    return small.groupBy(*CELL).applyInPandas(_nb_cell, NB_SCHEMA)
+    return spread_cells(hist).groupBy(*CELL).applyInPandas(_nb_cell, NB_SCHEMA)
 
 
 def _cell_window() -> Window:
@@ -264,13 +209,17 @@ def _cell_window() -> Window:
 
 
 def _nb_cell(group: pd.DataFrame) -> pd.DataFrame:
-    g = group.sort_values("level")
-    key = g.iloc[0]
-    levels = [int(v) for v in g["level"]]
-    x, names = design(key["encoding"], levels)
-    mu = g["mu"].to_numpy(float)
-    n = g["n_level"].to_numpy(float)
-    theta = float(key["theta"])
+    columns = [f.name for f in NB_SCHEMA.fields]
+    key = group.iloc[0]
+    levels, level = np.unique(group["level"].to_numpy(), return_inverse=True)
+    if len(levels) < 2:
+        return pd.DataFrame(columns=columns)
+    y, patients = group["value"].to_numpy(float), group["n"].to_numpy(float)
+    x, names = design(key["encoding"], levels.tolist())
+    n = np.bincount(level, patients)
+    mu = np.bincount(level, patients * y) / n
+    fitted = mu[level]
+    theta, info, status = _fit_theta(y, fitted, patients)
     w = n * mu / (1 + mu / theta)
     # The model has a term per level, so each term is a contrast of the levels' log means.
     # A level whose rates are all zero has none: contrasts that involve it are infinite.
@@ -282,15 +231,19 @@ def _nb_cell(group: pd.DataFrame) -> pd.DataFrame:
     unseen = contrasts[:, ~seen].sum(axis=1)
     beta[unseen != 0] = -np.inf * np.sign(unseen[unseen != 0])
     se[unseen != 0] = np.inf
-    info = -float(key["d2"])
     theta_se = 1 / math.sqrt(info) if info > 0 else float("nan")
-    aic = -2 * float(key["loglik"]) + 2 * (len(levels) + 1)
+    log_gammas = gamma_steps(theta, y)[0] - np.array([math.lgamma(v + 1) for v in y])
+    log_mean = np.log(np.where(y > 0, fitted, 1))
+    loglik = float(patients @ (log_gammas - theta * np.log1p(fitted / theta) + y * (log_mean - np.log(theta + fitted))))
+    overall = np.full(len(y), (patients @ y) / patients.sum())
+    deviances = _deviance(y, overall, theta, patients), _deviance(y, fitted, theta, patients)
+    aic = -2 * loglik + 2 * (len(levels) + 1)
     rows = []
     for name, b, s in zip(names, beta, se):
         z = b / s if 0 < s < math.inf else float("nan")
         p = 2 * normal_sf(abs(z)) if math.isfinite(z) else float("nan")
         rows.append(
             (key["allele"], key["encoding"], key["outcome"], name, float(b), float(s), z, p, theta, theta_se,
-             float(key["null_deviance"]), float(key["residual_deviance"]), aic, key["status"])
+             *deviances, aic, status)
         )
-    return pd.DataFrame(rows, columns=[f.name for f in NB_SCHEMA.fields])
+    return pd.DataFrame(rows, columns=columns)

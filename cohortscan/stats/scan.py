@@ -9,6 +9,7 @@ many tests read them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -37,9 +38,10 @@ from cohortscan.session import stored
 class Scan:
     """Histograms and tests of one feature table."""
 
-    def __init__(self, features: DataFrame, alleles: list[int]):
+    def __init__(self, features: DataFrame, alleles: list[int], endpoints: Sequence[str] = COX_OUTCOMES):
         self.features = features
         self.alleles = alleles
+        self.endpoints = endpoints
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -66,7 +68,7 @@ class Scan:
 
     @cached_property
     def durations(self) -> DataFrame:
-        return self._hist(survival_values(self.typed, COX_OUTCOMES), ["duration_days", "event"])
+        return self._hist(survival_values(self.typed, self.endpoints), ["duration_days", "event"])
 
     # Validity ----------------------------------------------------------------
 
@@ -96,8 +98,9 @@ class Scan:
             F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         )
         ok = (F.col("n") >= 3) & (F.col("distinct_values") >= 2)
-        return out.withColumn("level_ok", ok).withColumn(
-            "cell_ok", F.bool_and("level_ok").over(Window.partitionBy(*CELL))
+        # A few rows per allele that six tests read.
+        return stored(
+            out.withColumn("level_ok", ok).withColumn("cell_ok", F.bool_and("level_ok").over(Window.partitionBy(*CELL)))
         )
 
     def _means_validity(self) -> DataFrame:
@@ -272,9 +275,7 @@ def _long(
 def carrier_survival(scan: Scan, allele: int, endpoint: str, encoding: str = "has_allele") -> DataFrame:
     """Kaplan-Meier curves of one allele, encoding and endpoint.
 
-    The risk table is filtered to the one cell before the curves are built.
+    Only the histogram of this allele and endpoint is built.
     """
-    risk = scan.risk.filter(
-        (F.col("allele") == allele) & (F.col("encoding") == encoding) & (F.col("outcome") == endpoint)
-    )
+    risk = Scan(scan.features, [allele], (endpoint,)).risk.filter(F.col("encoding") == encoding)
     return survival.kaplan_meier_curves(risk).select("level", "time", "at_risk", "events", "censored", "survival")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortscan.functions.dates import DAYS_PER_YEAR
 from cohortscan.stats.cells import CELL, spread_cells
-from cohortscan.stats.distributions import chi2_sf, normal_sf
+from cohortscan.stats.distributions import chi2_sf, gamma_steps, normal_sf
 from cohortscan.stats.models import design
 
 Z975 = 1.959963984540054
@@ -40,17 +40,13 @@ def risk_table(hist: DataFrame) -> DataFrame:
 
 def _arrays(group: pd.DataFrame):
     """Distinct days, levels, and (level x day) matrices of events and censorings."""
-    days = np.sort(group["duration_days"].unique())
-    levels = sorted(int(v) for v in group["level"].unique())
-    di = {d: i for i, d in enumerate(days)}
-    li = {lv: i for i, lv in enumerate(levels)}
-    ev = np.zeros((len(levels), len(days)))
-    ce = np.zeros((len(levels), len(days)))
-    for lv, d, e, c in zip(group["level"], group["duration_days"], group["events"], group["censored"]):
-        ev[li[int(lv)], di[d]] += e
-        ce[li[int(lv)], di[d]] += c
+    days, day = np.unique(group["duration_days"].to_numpy(), return_inverse=True)
+    levels, level = np.unique(group["level"].to_numpy(), return_inverse=True)
+    ev, ce = np.zeros((2, len(levels), len(days)))
+    np.add.at(ev, (level, day), group["events"].to_numpy())
+    np.add.at(ce, (level, day), group["censored"].to_numpy())
     at_risk = np.cumsum((ev + ce)[:, ::-1], axis=1)[:, ::-1]
-    return days, levels, ev, ce, at_risk
+    return days, levels.tolist(), ev, ce, at_risk
 
 
 KM_SCHEMA = T.StructType(
@@ -71,17 +67,20 @@ KM_SCHEMA = T.StructType(
 def _km_cell(group: pd.DataFrame) -> pd.DataFrame:
     key = group.iloc[0]
     days, levels, ev, ce, at_risk = _arrays(group)
-    rows = []
-    for i, lv in enumerate(levels):
-        present = (ev[i] + ce[i]) > 0
-        factor = np.where(at_risk[i] > 0, 1.0 - ev[i] / np.where(at_risk[i] > 0, at_risk[i], 1.0), 1.0)
-        surv = np.cumprod(factor)
-        for j in np.nonzero(present)[0]:
-            rows.append(
-                (key["allele"], key["encoding"], key["outcome"], lv, days[j] / DAYS_PER_YEAR,
-                 int(at_risk[i, j]), int(ev[i, j]), int(ce[i, j]), float(surv[j]))
-            )
-    return pd.DataFrame(rows, columns=[f.name for f in KM_SCHEMA.fields])
+    factor = np.where(at_risk > 0, 1.0 - ev / np.where(at_risk > 0, at_risk, 1.0), 1.0)
+    survival = np.cumprod(factor, axis=1)
+    at = np.nonzero(ev + ce > 0)
+    return pd.DataFrame(
+        {
+            **{name: key[name] for name in CELL},
+            "level": np.array(levels)[at[0]],
+            "time": days[at[1]] / DAYS_PER_YEAR,
+            "at_risk": at_risk[at].astype(np.int64),
+            "events": ev[at].astype(np.int64),
+            "censored": ce[at].astype(np.int64),
+            "survival": survival[at],
+        }
+    )
 
 
 def kaplan_meier_curves(table: DataFrame) -> DataFrame:
@@ -142,78 +141,35 @@ def log_rank_test(table: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).applyInPandas(_logrank_cell, LOGRANK_SCHEMA)
 
 
-# Ties larger than this are summed in closed form rather than one term per tied event.
-_EFRON_EXPANDED_TIES = 64
-
-
-def _psi(x: np.ndarray, order: int) -> np.ndarray:
-    """Digamma (order 0) or trigamma (order 1) for x > 0, by shift and series."""
-    out = np.zeros_like(x, dtype=float)
-    z = x.astype(float).copy()
-    for _ in range(6):
-        out += -1.0 / z if order == 0 else 1.0 / (z * z)
-        z += 1.0
-    iz = 1.0 / z
-    iz2 = iz * iz
-    if order == 0:
-        out += np.log(z) - 0.5 * iz - iz2 * (1 / 12 - iz2 * (1 / 120 - iz2 * (1 / 252 - iz2 * (1 / 240 - iz2 / 132))))
-    else:
-        out += iz + iz2 / 2 + iz * iz2 * (1 / 6 - iz2 * (1 / 30 - iz2 * (1 / 42 - iz2 / 30)))
-    return out
-
-
 def cox_terms(beta: np.ndarray, z: np.ndarray, ev: np.ndarray, at_risk: np.ndarray):
     """Efron partial log-likelihood, score and information at ``beta``.
 
     ``z`` holds the covariate row of each level; ``ev`` and ``at_risk`` are
-    (level x time) arrays.  Tied events at one time contribute one term each
-    (vectorised over all event times); ties larger than
-    ``_EFRON_EXPANDED_TIES`` are summed in closed form with digamma and
-    trigamma instead.
+    (level x time) arrays.  The d tied events of one time have the terms
+    f(a - r * b) for r = 0 to d - 1, whose sums have a closed form in the
+    gamma functions, so a time costs the same however many events it has.
     """
-    p = len(beta)
     eta = z @ beta
     risk = np.exp(eta)
     times = np.nonzero(ev.sum(axis=0) > 0)[0]
     r_mat, e_mat = at_risk[:, times], ev[:, times]
-    d = e_mat.sum(axis=0).astype(np.int64)
-    loglik = float((ev.sum(axis=1) * eta).sum())
-    score = (ev.sum(axis=1)[:, None] * z).sum(axis=0)
-    info = np.zeros((p, p))
+    d = e_mat.sum(axis=0)
     zr = z * risk[:, None]
     zzr = np.einsum("li,lj,l->lij", z, z, risk)
     s0, e0 = risk @ r_mat, risk @ e_mat
     s1, e1 = zr.T @ r_mat, zr.T @ e_mat
     s2, e2 = np.einsum("lij,lt->ijt", zzr, r_mat), np.einsum("lij,lt->ijt", zzr, e_mat)
-    small = d <= _EFRON_EXPANDED_TIES
-    if small.any():
-        ts = np.nonzero(small)[0]
-        ds = d[ts]
-        idx = np.repeat(ts, ds)
-        offset = np.arange(ds.sum()) - np.repeat(np.cumsum(ds) - ds, ds)
-        frac = offset / d[idx]
-        a0 = s0[idx] - frac * e0[idx]
-        a1 = s1[:, idx] - frac * e1[:, idx]
-        a2 = s2[:, :, idx] - frac * e2[:, :, idx]
-        m = a1 / a0
-        loglik -= float(np.log(a0).sum())
-        score = score - m.sum(axis=1)
-        info += (a2 / a0).sum(axis=2) - m @ m.T
-    for t in np.nonzero(~small)[0]:
-        # Sum over r = 0..d-1 of f(a - r*b) with a = s0, b = e0/d, written with x = a/b.
-        dt = int(d[t])
-        b = e0[t] / dt
-        x = s0[t] / b
-        loglik -= dt * math.log(b) + math.lgamma(x + 1) - math.lgamma(x - dt + 1)
-        h1 = (_psi(np.array([x + 1]), 0) - _psi(np.array([x - dt + 1]), 0))[0] / b
-        h2 = (_psi(np.array([x - dt + 1]), 1) - _psi(np.array([x + 1]), 1))[0] / (b * b)
-        c1 = (e1[:, t] / dt) / b
-        g1 = s1[:, t] - s0[t] * c1
-        score = score - (dt * c1 + g1 * h1)
-        c2 = (e2[:, :, t] / dt) / b
-        g2 = s2[:, :, t] - s0[t] * c2
-        sum_mm = dt * np.outer(c1, c1) + (np.outer(c1, g1) + np.outer(g1, c1)) * h1 + np.outer(g1, g1) * h2
-        info += dt * c2 + g2 * h1 - sum_mm
+    b = e0 / d
+    log, first, second = gamma_steps(s0 / b - d + 1, d)
+    h1, h2 = first / b, second / (b * b)
+    # (s1 - r * e1 / d) / (s0 - r * b) = c1 + g1 / (s0 - r * b), and likewise for the squares.
+    c1, c2 = e1 / e0, e2 / e0
+    g1, g2 = s1 - s0 * c1, s2 - s0 * c2
+    events = ev.sum(axis=1)
+    loglik = float(events @ eta - (d * np.log(b) + log).sum())
+    score = events @ z - (d * c1 + g1 * h1).sum(axis=1)
+    cross = (c1 * h1) @ g1.T
+    info = (d * c2 + g2 * h1).sum(axis=2) - ((d * c1) @ c1.T + cross + cross.T + (g1 * h2) @ g1.T)
     return loglik, score, info
 
 
@@ -224,22 +180,9 @@ def concordance(lp: np.ndarray, ev: np.ndarray, at_risk: np.ndarray) -> float:
     at risk afterwards (later time, or censored at the same time).  Pairs
     with equal predictors count one half.
     """
-    conc = disc = tied = 0.0
-    for t in np.nonzero(ev.sum(axis=0) > 0)[0]:
-        others = at_risk[:, t] - ev[:, t]
-        for a in range(len(lp)):
-            if ev[a, t] == 0:
-                continue
-            for b in range(len(lp)):
-                pairs = ev[a, t] * others[b]
-                if lp[a] > lp[b]:
-                    conc += pairs
-                elif lp[a] < lp[b]:
-                    disc += pairs
-                else:
-                    tied += pairs
-    total = conc + disc + tied
-    return (conc + tied / 2) / total if total > 0 else float("nan")
+    pairs = ev @ (at_risk - ev).T
+    above = pairs[lp[:, None] > lp[None]].sum() + pairs[lp[:, None] == lp[None]].sum() / 2
+    return above / pairs.sum() if pairs.sum() > 0 else float("nan")
 
 
 COX_SCHEMA = T.StructType(

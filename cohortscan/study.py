@@ -101,7 +101,7 @@ class Study:
 
     @cached_property
     def severity(self) -> DataFrame:
-        return disability.severity_scores(self.latest, self.norms)
+        return disability.with_severity(self.latest, self.norms)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -111,7 +111,6 @@ class Study:
             self.relapses,
             self.exposure,
             self.first_high,
-            self.latest,
             self.severity,
             self.alleles,
         )

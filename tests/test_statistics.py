@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from cohortscan.stats import means, models, props, survival
+from cohortscan.stats.distributions import gamma_steps
 
 SLEEP = {
     0: [0.7, -1.6, -0.2, -1.2, -0.1, 3.4, 3.7, 0.8, 0.0, 2.0],
@@ -87,23 +88,27 @@ def test_shapiro_exact_small_sample(spark):
     assert r.w == pytest.approx(0.964286, abs=1e-6) and r.p == pytest.approx(0.636887, abs=1e-5)
 
 
-def test_shapiro_against_brute_force(spark):
-    rng = np.random.default_rng(7)
-    sample = np.round(rng.gamma(2.0, 1.5, 40), 1)  # repeated values exercise rank ranges
-    h = hist_frame(spark, {0: list(sample)})
+def test_shapiro_of_plant_weights(spark):
+    h = hist_frame(spark, {0: PLANTS[0]})
     levels = spark.createDataFrame([(1, "has_allele", "disease_duration", 0)], CELL_SCHEMA)
-    r = means.shapiro_wilk(h, means.level_moments(h), levels).collect()[0]
-    # Row-level computation of the same statistic from the sorted sample.
-    y = np.sort(sample)
-    n = len(y)
-    w = means.shapiro_w(
-        n, float(((y - y.mean()) ** 2).sum()),
-        float(sum(means._qnorm((i - 0.375) / (n + 0.25)) * y[i - 1] for i in range(3, n - 1))),
-        float(sum(means._qnorm((i - 0.375) / (n + 0.25)) ** 2 for i in range(3, n - 1))),
-        y[0], y[1], y[-2], y[-1],
-    )
-    assert r.w == pytest.approx(w, abs=1e-10)
-    assert 0 < r.p < 1
+    r = means.shapiro_wilk(h, means.level_moments(h), levels).first()
+    assert (r.w, r.p) == pytest.approx((0.95668, 0.7475), abs=1e-4)
+
+
+@pytest.mark.parametrize("size", [3, 6, 7, 40, 201, 3_000, 20_001])
+def test_normal_score_sums_against_every_rank(size):
+    scores = np.array([means._qnorm((i - 0.375) / (size + 0.25)) for i in range(1, size + 1)])
+    ranks = np.unique(np.linspace(0, size, 500).astype(int))
+    plain, square = means._scores_up_to(ranks, size)
+    assert plain == pytest.approx(np.append(0, np.cumsum(scores))[ranks], abs=1e-8)
+    assert square == pytest.approx(np.append(0, np.cumsum(scores**2))[ranks], abs=1e-8)
+
+
+def test_points_of_a_value_that_most_patients_share(spark):
+    levels = spark.createDataFrame([(1, "has_allele", "disease_duration", 0)], CELL_SCHEMA)
+    hist = hist_frame(spark, {0: [0.0] * 25_000 + [1.0, 2.0]})
+    rows = sorted((r["rank"], r["sample"]) for r in means.qq_points(hist, levels).collect())
+    assert rows == [(i, 0.0) for i in range(1, 25_001)] + [(25_001, 1.0), (25_002, 2.0)]
 
 
 def test_qq_points(spark):
@@ -168,18 +173,26 @@ def test_cox_efron(spark):
     assert r.concordance == pytest.approx(0.690042, abs=1e-6)
 
 
-def test_cox_closed_form_ties_agree(monkeypatch):
-    days = sorted({abs(t) for g in REMISSION.values() for t in g})
-    ev = np.zeros((2, len(days)))
-    ce = np.zeros((2, len(days)))
-    for lv, g in REMISSION.items():
-        for t in g:
-            (ev if t > 0 else ce)[lv, days.index(abs(t))] += 1
-    risk = np.cumsum((ev + ce)[:, ::-1], axis=1)[:, ::-1]
-    expanded = survival.fit_cox("has_allele", [0, 1], ev, risk)
-    monkeypatch.setattr(survival, "_EFRON_EXPANDED_TIES", 0)
-    closed = survival.fit_cox("has_allele", [0, 1], ev, risk)
-    assert np.allclose(expanded[0][1:12], closed[0][1:12], rtol=1e-9)
+def test_cox_ties_against_a_term_for_each_event():
+    events = np.array([[3.0, 1.0, 90.0], [2.0, 0.0, 40.0]])
+    at_risk = np.array([[5_000.0, 900.0, 400.0], [3_000.0, 700.0, 50.0]])
+    z, beta = np.array([[0.0], [1.0]]), np.array([0.7])
+    risk = np.exp(z @ beta)
+    loglik, score, info = float(events[1].sum() * 0.7), events[1].sum(), 0.0
+    for e, n in zip(events.T, at_risk.T, strict=True):
+        for r in range(int(e.sum())):
+            left = risk * (n - r * e / e.sum())
+            share = left[1] / left.sum()
+            loglik, score, info = loglik - np.log(left.sum()), score - share, info + share * (1 - share)
+    found = survival.cox_terms(beta, z, events, at_risk)
+    assert (found[0], found[1][0], found[2][0, 0]) == pytest.approx((loglik, score, info), rel=1e-11)
+
+
+@pytest.mark.parametrize("x", [0.3, 2.0, 50.0, 1e7])
+def test_gamma_steps_are_sums(x):
+    terms = x + np.arange(7)
+    found = gamma_steps(x, 7)
+    assert [float(f) for f in found] == pytest.approx([np.log(terms).sum(), (1 / terms).sum(), (1 / terms**2).sum()], rel=1e-10)
 
 
 def test_log_rank_and_kaplan_meier(spark):
