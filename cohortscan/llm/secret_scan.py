@@ -1,10 +1,11 @@
 """Secret scanning with corpus-wide ownership of every candidate.
 
 Patterns find candidates in each text. The hash of each candidate's secret is
-then counted over the whole corpus by distinct repositories and owners: a value
-that several owners carry is a copied example, one that a single owner carries
-looks live. Random-looking strings without any telling context are reported
-only if they look live by that count.
+then counted over the whole corpus: a value that many owners carry in texts
+independent of each other is a copied example, any other looks live. Copies of
+one text count once, since a copied document spreads a real secret as well.
+Random-looking strings without any telling context are reported only if they
+look live by that count.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscan.llm.words import slices, utf8_column
+from cohortscan.llm.words import hashed_words, shingle_sets, slices, utf8_column
 from cohortscan.session import ship, stored
 
 #: Kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
-#: A value carried by more owners than this is an example.
-MAX_OWNERS = 1
+#: A value is an example if at least so many owners carry it, each in a text of its own.
+EXAMPLE_OWNERS = 5
+#: Words in the sequences that tell texts apart.
+ORIGIN_WORDS = 5
 #: Shortest random string, and its least Shannon entropy in bits per character.
 RANDOM_LENGTH, RANDOM_BITS = 24, 4.0
 
@@ -84,14 +87,23 @@ def _worth_reading(column: pa.Array) -> np.ndarray:
     return out
 
 
+def _origin(text: str) -> int:
+    """The least hash of the text's word sequences: equal for copies, and for most copies with a few changes."""
+    (words,) = hashed_words(pa.array([text], pa.large_string()), lower=True)
+    return int(shingle_sets(words, ORIGIN_WORDS)[0].min().view(np.int64))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("secret", pa.int64())]))
     for batch in batches:
         spans: list[list] = [[] for _ in range(batch.num_rows)]
+        origins: list[int | None] = [None] * batch.num_rows
         for row in np.flatnonzero(_worth_reading(batch["text"])):
             text = batch["text"][row].as_py() or ""
             spans[row] = [{"kind": k, "start": a, "end": b, "secret": xxhash.xxh64_intdigest(s) - 2**63} for k, a, b, s in find_candidates(text)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, kind)], [*batch.schema.names[:-1], "spans"])
+            if spans[row]:
+                origins[row] = _origin(text)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(origins, pa.int64()), pa.array(spans, kind)], [*batch.schema.names[:-1], "origin", "spans"])
 
 
 def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -99,7 +111,8 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
 
     Each span has kind, start and end (code points, end exclusive), the numbers
     of distinct repositories and owners that carry its secret, and ``live``:
-    whether no more than ``MAX_OWNERS`` owners do. Spans are ordered by start,
+    whether fewer than ``EXAMPLE_OWNERS`` owners do. Copies of a text count for
+    one owner only, the first by name. Spans are ordered by start,
     then kind. Those of kind ``random`` are kept only if live. A null or empty
     text has no spans, a null repository or owner counts as a value of its own,
     repeated rows stay, and an empty table gives an empty one. Other columns
@@ -107,16 +120,14 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
     """
     ship(docs.sparkSession)
     rows = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.col(text).cast("string").alias("text"))
-    schema = T.StructType([*rows.drop("text").schema.fields, T.StructField("spans", T._parse_datatype_string(_SPANS))])
+    schema = T.StructType([*rows.drop("text").schema.fields, T.StructField("origin", T.LongType()), T.StructField("spans", T._parse_datatype_string(_SPANS))])
     # Stored without the texts; row numbers are stable from then on.
     found = stored(rows.mapInArrow(_scan, schema).withColumn("row", F.monotonically_increasing_id()))
-    spans = found.select("row", "repository", "owner", F.inline("spans"))
-    carriers = (
-        spans.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("secret", "owner").agg(F.count("*").alias("n"))
-        .groupBy("secret").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
-    )
-    judged = spans.join(carriers, "secret").withColumn("live", F.col("owners") <= MAX_OWNERS).where(f"live or kind < {KINDS.index('random')}")
+    spans = found.select("row", "repository", "owner", "origin", F.inline("spans"))
+    repositories = spans.select("secret", "repository").distinct().groupBy("secret").agg(F.count("*").alias("repositories"))
+    texts = spans.groupBy("secret", "origin").agg(F.min("owner").alias("owner"))
+    owners = texts.select("secret", "owner").distinct().groupBy("secret").agg(F.count("*").alias("owners"))
+    judged = spans.drop("repository", "owner", "origin").join(repositories.join(owners, "secret"), "secret").withColumn("live", F.col("owners") < EXAMPLE_OWNERS).where(f"live or kind < {KINDS.index('random')}")
     names = F.array(*map(F.lit, KINDS))
     span = F.struct("start", "kind", "end", "repositories", "owners", "live")
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
