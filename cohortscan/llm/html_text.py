@@ -21,6 +21,8 @@ from cohortscan.session import ship
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist select textarea".split())
+#: Elements that may stand in a head; any other start tag ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks, by whether a blank line sets them off from what is around them.
 SPACED = frozenset("p ul ol dl table pre blockquote h1 h2 h3 h4 h5 h6 figure hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside nav header footer main address form fieldset details summary figcaption li dt dd tr caption center legend".split())
@@ -65,9 +67,15 @@ class TreeBuilder(HTMLParser):
             self.count[node.tag] -= 1
         del self.open[depth:]
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "html":
+        if tag == "html" or (tag == "head" and len(self.open) > 1):
             return
+        if tag not in IN_HEAD:
+            self._leave_head()
         ended, shields = ENDS.get(tag, (frozenset(), frozenset()))
         if any(self.count.get(x) for x in ended):
             for depth in range(len(self.open) - 1, 0, -1):
@@ -90,7 +98,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
-            self.open[-1].children.append(Node("br"))
+            self.handle_starttag("br", [])
         elif self.count.get(tag):
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].tag == tag:
@@ -100,6 +108,8 @@ class TreeBuilder(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 
