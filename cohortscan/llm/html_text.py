@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,7 +21,11 @@ from pyspark.sql import types as T
 from cohortscan.session import ship
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist select textarea".split())
+HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas datalist".split())
+#: What is not displayed within a drawing or formula.
+HIDDEN_PARTS = frozenset("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml mphantom".split())
+#: Drawings and formulas, where any tag may close itself, and their parts that hold HTML again.
+FOREIGN, INTEGRATION = frozenset(["svg", "math"]), frozenset("foreignobject mi mo mn ms mtext".split())
 #: Elements that may stand in a head; any other start tag ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks, by whether a blank line sets them off from what is around them.
@@ -56,11 +61,18 @@ class Node:
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page; unclosed and stray tags never fail."""
 
+    # Tags in a text area are text. Character references in it are read in handle_data, for all versions of the parser.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
         self.count: dict[str, int] = {}
+        # Of the open select: whether it lists all options, and else the one it shows.
+        self.lists = False
+        self.shown: Node | None = None
 
     def _close(self, depth: int) -> None:
         for node in self.open[depth:]:
@@ -71,11 +83,31 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head":
             self._close(len(self.open) - 1)
 
+    def _in_foreign(self) -> bool:
+        if not any(self.count.get(x) for x in FOREIGN):
+            return False
+        return next(node.tag in FOREIGN for node in reversed(self.open) if node.tag in FOREIGN or node.tag in INTEGRATION)
+
+    def _add_option(self, node: Node, given: dict[str, str | None]) -> None:
+        """A list shows every option on a line of its own, a closed menu the last selected or else the first enabled one."""
+        if self.lists:
+            self.open[-1].children.append(Node("br"))
+        elif "selected" in given or (self.shown is None and "disabled" not in given):
+            if self.shown:
+                self.shown.hidden = True
+            self.shown = node
+        else:
+            node.hidden = True
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html" or (tag == "head" and len(self.open) > 1):
             return
         if tag not in IN_HEAD:
             self._leave_head()
+        if tag in ("select", "input", "textarea") and self.count.get("select"):
+            self.handle_endtag("select")
+            if tag == "select":
+                return
         ended, shields = ENDS.get(tag, (frozenset(), frozenset()))
         if any(self.count.get(x) for x in ended):
             for depth in range(len(self.open) - 1, 0, -1):
@@ -85,16 +117,30 @@ class TreeBuilder(HTMLParser):
                 if self.open[depth].tag in shields:
                     break
         given = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
+        foreign = self._in_foreign()
+        hidden = tag in HIDDEN or (foreign and tag in HIDDEN_PARTS) or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
         start = given.get("start") or ""
         node = Node(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        if tag == "select":
+            size = (given.get("size") or "").strip()
+            self.lists, self.shown = "multiple" in given or (size.isdecimal() and int(size) > 1), None
+        elif tag == "option" and self.count.get("select"):
+            self._add_option(node, given)
+        elif foreign and (tag in ("text", "mtd", "mtr") or self.open[-1].tag == "mfrac"):
+            # Labels, cells and the parts of a fraction stand apart.
+            self.open[-1].children.append(" ")
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
             self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        closed = tag in FOREIGN or self._in_foreign()
         self.handle_starttag(tag, attrs)
+        if closed and self.open[-1].tag == tag:
+            self._close(len(self.open) - 1)
+        elif tag == "textarea":
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -110,8 +156,21 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if _SPACE.sub("", data):
             self._leave_head()
+        if self.open[-1].tag == "textarea":
+            data = unescape(data)
+            if not self.open[-1].children:
+                data = data.removeprefix("\r").removeprefix("\n")
         self.open[-1].children.append(data)
 
+    def unknown_decl(self, data: str) -> None:
+        if data.startswith("CDATA[") and self._in_foreign():
+            self.handle_data(data.removeprefix("CDATA["))
+
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem == "textarea" and self.rawdata:  # never closed: all that follows is in it
+            self.handle_data(self.rawdata)
+
 
 class Layout:
     """Lines of text under construction; ``gap`` is the number of line ends due before the next text."""
@@ -218,7 +277,7 @@ def render(html: str | None) -> str:
             mark = f"{node.start + frame[4]}. " if node.tag == "ol" else "- "
             frame[4] += 1
             layout.mark = "  " * max(0, depth - 1) + mark
-        stack.append([child, 0, layout, rows, 0, pre or tag == "pre"])
+        stack.append([child, 0, layout, rows, 0, pre or tag in ("pre", "textarea")])
     return layout.result()
 
 
