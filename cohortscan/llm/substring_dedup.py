@@ -5,6 +5,8 @@ id. Documents are cut into phrases: runs of passages that share the same anchor,
 the least hash of the four-word sequences inside. Equal passages have equal
 anchors, so the reference text is indexed in blocks by anchor, and a document's
 phrases need to be parsed only against the blocks that hold their anchors.
+Where very many passages share an anchor, as around a common phrase, each
+passage is its own anchor instead, so that no block outgrows a task.
 
 Within a block, phrases come in the order of their documents. Each is factored
 greedily into the longest runs of passages that earlier documents hold. Factors
@@ -30,6 +32,8 @@ PASSAGE_WORDS = 13
 ANCHOR_WORDS = 4
 #: Bytes kept of a passage's hash; its anchor adds eight.
 HASH_BYTES = 5
+#: An anchor of more passages than this is crowded; they are counted in one of ``SAMPLED`` documents.
+CROWD, SAMPLED = 100_000, 16
 
 _PHRASES = "anchor long, doc_id long, start int, passages binary"
 _FACTORS = "doc_id long, start int, passages int"
@@ -45,7 +49,7 @@ def _least_of_next(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrases(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch["text"]):
             if len(words.hashes) < PASSAGE_WORDS:
@@ -55,6 +59,8 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(at):
                 continue
             anchors = _least_of_next(windows(words, ANCHOR_WORDS)[0], PASSAGE_WORDS - ANCHOR_WORDS + 1)[at]
+            if len(crowded):
+                anchors = np.where(np.isin(anchors, crowded), mix(passages[at]), anchors)
             text = np.searchsorted(words.bounds, at, "right") - 1
             first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]))
             short = np.ascontiguousarray(passages[at].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
@@ -70,6 +76,14 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that stand for more than about ``CROWD`` passages; their number is bounded by the corpus over ``CROWD``."""
+    none = np.zeros(0, np.uint64)
+    phrases = docs.sample(1 / SAMPLED, seed=0).mapInArrow(lambda batches: _phrases(batches, none), _PHRASES)
+    sizes = phrases.groupBy("anchor").agg(F.sum(F.octet_length("passages")).alias("bytes"))
+    return sizes.where(F.col("bytes") * SAMPLED > CROWD * HASH_BYTES).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+
+
 def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parses phrases sorted by anchor and document; holds the passages of one anchor between batches."""
     anchor, known, owner = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -155,7 +169,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ship(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    phrases = docs.where("doc_id is not null and text is not null").mapInArrow(_phrases, _PHRASES)
+    known = docs.where("doc_id is not null and text is not null")
+    crowded = crowded_anchors(known)
+    phrases = known.mapInArrow(lambda batches: _phrases(batches, crowded), _PHRASES)
     factors = phrases.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_factor, _FACTORS)
     by_doc = factors.groupBy("doc_id").agg(F.collect_set(F.struct("start", "passages")).alias("factors"))
     joined = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "factors")
