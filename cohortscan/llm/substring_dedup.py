@@ -30,8 +30,8 @@ from cohortscan.session import ship
 
 PASSAGE_WORDS = 13
 ANCHOR_WORDS = 4
-#: Bytes kept of a passage's hash; its anchor adds eight.
-HASH_BYTES = 5
+#: Bytes of a passage's hash. Nothing else tells the passages of an anchor apart, so all are kept.
+HASH_BYTES = 8
 #: An anchor of more passages than this is crowded; they are counted in one of ``SAMPLED`` documents.
 CROWD, SAMPLED = 100_000, 16
 
@@ -63,14 +63,13 @@ def _phrases(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator
                 anchors = np.where(np.isin(anchors, crowded), mix(passages[at]), anchors)
             text = np.searchsorted(words.bounds, at, "right") - 1
             first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]))
-            short = np.ascontiguousarray(passages[at].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
             ends = np.append(first, len(at)) * HASH_BYTES
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchors[first].view(np.int64)),
                     batch["doc_id"].take(pa.array(words.first_row + text[first])),
                     pa.array(at[first] - words.bounds[text[first]], pa.int32()),
-                    pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(short)]),
+                    pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(passages[at])]),
                 ],
                 ["anchor", "doc_id", "start", "passages"],
             )
@@ -94,10 +93,8 @@ def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pc.binary_length(batch["passages"]).to_numpy() // HASH_BYTES
         offsets = np.frombuffer(batch["passages"].buffers()[1], np.int32)[batch["passages"].offset :]
         data = np.frombuffer(batch["passages"].buffers()[2], np.uint8)[offsets[0] : offsets[batch.num_rows]]
-        keys = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-        keys[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
         row = np.repeat(np.arange(batch.num_rows), counts)
-        keys = mix(keys.view(np.uint64).ravel() ^ mix(anchors.view(np.uint64))[row])
+        keys = mix(data.view(np.uint64) ^ mix(anchors.view(np.uint64))[row])
         if anchor != anchors[0]:
             known, owner = known[:0], owner[:0]
         # What an earlier batch holds comes first, so the first of equal keys has the smallest document.
