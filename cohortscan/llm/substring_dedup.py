@@ -5,7 +5,7 @@ id. Documents are cut into phrases: runs of passages that share the same anchor,
 the least hash of the four-word sequences inside. Equal passages have equal
 anchors, so the reference text is indexed in blocks by anchor, and a document's
 phrases need to be parsed only against the blocks that hold their anchors.
-Where very many passages share an anchor, as around a common phrase, each
+Where very many distinct passages share an anchor, as around a common phrase, each
 passage is its own anchor instead, so that no block outgrows a task.
 
 Within a block, phrases come in the order of their documents. Each is factored
@@ -32,7 +32,7 @@ PASSAGE_WORDS = 13
 ANCHOR_WORDS = 4
 #: Bytes of a passage's hash. Nothing else tells the passages of an anchor apart, so all are kept.
 HASH_BYTES = 8
-#: An anchor of more passages than this is crowded; they are counted in one of ``SAMPLED`` documents.
+#: An anchor of more distinct passages than this is crowded; one of ``SAMPLED`` is counted, in one of ``SAMPLED`` documents.
 CROWD, SAMPLED = 100_000, 16
 
 _PHRASES = "anchor long, doc_id long, start int, passages binary"
@@ -75,12 +75,25 @@ def _phrases(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator
             )
 
 
+def _sampled_passages(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+    """Anchor and hash of the passages whose hash is a multiple of ``share``, once for each part of a batch."""
+    for part in _phrases(batches, np.zeros(0, np.uint64)):
+        passages = np.frombuffer(part["passages"].buffers()[2], np.uint64)
+        anchors = np.repeat(part["anchor"].to_numpy(), pc.binary_length(part["passages"]).to_numpy() // HASH_BYTES)
+        passages, first = np.unique(passages, return_index=True)
+        kept = passages % np.uint64(share) == 0
+        yield pa.RecordBatch.from_arrays([pa.array(anchors[first[kept]]), pa.array(passages[kept].view(np.int64))], ["anchor", "passage"])
+
+
 def crowded_anchors(docs: DataFrame) -> np.ndarray:
-    """Anchors that stand for more than about ``CROWD`` passages; their number is bounded by the corpus over ``CROWD``."""
-    none = np.zeros(0, np.uint64)
-    phrases = docs.sample(1 / SAMPLED, seed=0).mapInArrow(lambda batches: _phrases(batches, none), _PHRASES)
-    sizes = phrases.groupBy("anchor").agg(F.sum(F.octet_length("passages")).alias("bytes"))
-    return sizes.where(F.col("bytes") * SAMPLED > CROWD * HASH_BYTES).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+    """Anchors of more than about ``CROWD`` distinct passages; their number is bounded by the corpus over ``CROWD``.
+
+    Repeats do not count: a phrase holds them in one row, and a task keeps them once.
+    """
+    share = SAMPLED
+    passages = docs.sample(1 / share, seed=0).mapInArrow(lambda batches: _sampled_passages(batches, share), "anchor long, passage long")
+    sizes = passages.distinct().groupBy("anchor").count()
+    return sizes.where(F.col("count") * share**2 > CROWD).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
 def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
