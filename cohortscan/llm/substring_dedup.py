@@ -1,4 +1,4 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing over indexed blocks.
+"""Removal of repeated passages by hashes of word windows, indexed in blocks.
 
 A passage of 13 words is a repeat if it also starts in a document with a smaller
 id. Documents are cut into phrases: runs of passages that share the same anchor,
@@ -8,8 +8,9 @@ phrases need to be parsed only against the blocks that hold their anchors.
 Where very many distinct passages share an anchor, as around a common phrase, each
 passage is its own anchor instead, so that no block outgrows a task.
 
-Within a block, phrases come in the order of their documents. Each is factored
-greedily into the longest runs of passages that earlier documents hold. Factors
+Within a block, phrases come in the order of their documents. Each is split into
+the longest runs of passages that earlier documents hold, be it the same one or
+several. These factors
 end at phrase boundaries; as every passage belongs to exactly one phrase, those
 across a boundary of words are checked as well, and the union of a document's
 factors is its repeated text.
