@@ -23,7 +23,7 @@ from cohortscan.session import ship
 
 #: Lengths of n-grams. Words are padded with one blank on each side.
 SIZES = (2, 3, 4)
-#: Expected number of training texts per language; languages with fewer give all they have.
+#: Expected number of distinct training texts per language; languages with fewer give all they have.
 TRAINING_TEXTS = 2_000
 #: An n-gram is typical of the languages in which it is at least this share as frequent as where it is most frequent.
 TYPICAL = 0.5
@@ -120,27 +120,30 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows where either is null take no part.
 
-    About ``training_texts`` whole texts of each language are read, chosen by
-    the hash of their text, so the model's size and the time to fit it are
-    bounded. An empty table gives a model without languages.
+    About ``training_texts`` distinct texts of each language are read whole,
+    chosen by their hash, so the model's size and the time to fit it are bounded
+    and copies neither add to a language nor crowd out its other texts. An empty table gives a model without languages.
     """
     spark = labelled.sparkSession
     ship(spark)
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("copies"))
+    sizes = {row["lang"]: row for row in copies.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1, 1), np.uint64))
     share = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, min(1.0, training_texts / sizes[lang])).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        share = F.when(F.col("lang") == lang, min(1.0, training_texts / sizes[lang]["texts"])).otherwise(share)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     used = {row["lang"]: row["count"] for row in chosen.groupBy("lang").count().collect()}
     counts = chosen.mapInArrow(_document_frequencies, "lang string, ngram long, texts long").groupBy("ngram", "lang").agg(F.sum("texts").alias("texts"))
+    # The n-grams of a language's only text are as frequent as its copies.
+    lone = [lang for lang in languages if sizes[lang]["texts"] == 1 and sizes[lang]["rows"] >= LEAST_TEXTS]
     rate = F.lit(0.0)
     for lang, texts in used.items():
         rate = F.when(F.col("lang") == lang, F.col("texts") / texts).otherwise(rate)
-    by_ngram = counts.where(F.col("texts") >= LEAST_TEXTS).withColumn("rate", rate).groupBy("ngram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("lang", "rate")).alias("rates"))
+    by_ngram = counts.where((F.col("texts") >= LEAST_TEXTS) | F.col("lang").isin(lone)).withColumn("rate", rate).groupBy("ngram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("lang", "rate")).alias("rates"))
     typical = F.transform(F.filter("rates", lambda r: r["rate"] >= F.col("top") * TYPICAL), lambda r: r["lang"])
     table = by_ngram.select("ngram", typical.alias("langs")).toArrow()
 
