@@ -10,10 +10,9 @@ passage is its own anchor instead, so that no block outgrows a task.
 
 Within a block, phrases come in the order of their documents. Each is split into
 the longest runs of passages that earlier documents hold, be it the same one or
-several. These factors
-end at phrase boundaries; as every passage belongs to exactly one phrase, those
-across a boundary of words are checked as well, and the union of a document's
-factors is its repeated text.
+several. These factors end at phrase boundaries; as every passage belongs to
+exactly one phrase, those across a boundary of words are checked as well, and the
+union of a document's factors is its repeated text.
 """
 
 from __future__ import annotations
