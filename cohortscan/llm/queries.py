@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.llm import bpe, decontaminate, html_text, language_id, minhash_dedup, neighbours, secret_scan, substring_dedup, url_filter
+from cohortscan.llm import (
+    bpe,
+    decontaminate,
+    filter_audit,
+    html_text,
+    language_id,
+    minhash_dedup,
+    neighbours,
+    secret_scan,
+    substring_dedup,
+    text_likelihood,
+    url_filter,
+)
 
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -108,3 +120,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url")
     judged = url_filter.judge(pages, URL_RULES, url_filter.mostly_blocked_hosts(pages, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document, learned from the four fifths that are not held out."""
+    pieces = text_likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return text_likelihood.score_texts(table(spark, folder, "documents"), pieces, held_out)
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
