@@ -1,9 +1,9 @@
 """Contingency tests of a categorical outcome against encoding levels.
 
 Counts come from the categorical level histogram; the table of a cell has at
-most a few levels by a few categories, so the exact tests run per cell in
-pandas UDFs over those counts (never over patient rows).  The Monte Carlo
-Fisher test spreads its seeded draws over Spark tasks, batch by batch.
+most a few levels by a few categories, so the exact tests run in pandas UDFs
+over those counts (never over patient rows).  Tables of many patients are dealt
+out to several tasks, as are the seeded draws of the Monte Carlo test.
 """
 
 from __future__ import annotations
@@ -17,18 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscan.stats.cells import CELL, spread_cells
+from cohortscan.stats.cells import CELL
 from cohortscan.stats.distributions import chi2_sf_udf
+from cohortscan.stats.exact_tables import TOLERANCE, fisher_p
 
-# Relative tolerance under which a table counts as "no likelier" than the observed one.
-FISHER_RELATIVE_TOLERANCE = 1e-7
-
-# Partial tables held at once while exact probabilities are summed.
-PARTIAL_TABLES = 300_000
-
-# A p-value below this is summed from its own tables; those less likely than the
-# observed one by this factor (natural logarithm) are too small to count.
-SMALL_P, NEGLIGIBLE = 1e-6, 16.0
+# Patients per part of an exact test, and most parts of one table.
+FISHER_PART_PATIENTS, FISHER_PARTS = 5_000, 16
 
 # Monte Carlo draws: per Spark task and in total per cell.
 MC_BATCH = 20_000
@@ -76,17 +70,6 @@ def _lfact(n: int) -> np.ndarray:
     return np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1, dtype=float)), dtype=np.longdouble).astype(float)])
 
 
-def _table(group: pd.DataFrame) -> np.ndarray:
-    levels = sorted(group["level"].unique())
-    cats = sorted(group["category"].unique())
-    t = np.zeros((len(levels), len(cats)), dtype=np.int64)
-    li = {v: i for i, v in enumerate(levels)}
-    ci = {v: i for i, v in enumerate(cats)}
-    for lv, ct, n in zip(group["level"], group["category"], group["n"]):
-        t[li[lv], ci[ct]] = n
-    return t
-
-
 def _noncentral(support: np.ndarray, logdc: np.ndarray, log_ncp: float) -> np.ndarray:
     d = logdc + log_ncp * support
     d = np.exp(d - d.max())
@@ -117,7 +100,7 @@ def fisher_2x2(t: np.ndarray, conf: float = 0.95) -> tuple[float, float, float,
     lf = _lfact(m + n)
     logdc = -(lf[support] + lf[m - support] + lf[k - support] + lf[n - k + support])
     d = _noncentral(support, logdc, 0.0)
-    p = float(d[d <= d[x - lo] * (1 + FISHER_RELATIVE_TOLERANCE)].sum())
+    p = float(d[d <= d[x - lo] * (1 + TOLERANCE)].sum())
     p = min(1.0, p)
 
     def mean(log_ncp: float) -> float:
@@ -141,95 +124,13 @@ def fisher_2x2(t: np.ndarray, conf: float = 0.95) -> tuple[float, float, float,
     return p, estimate, ci_low, ci_high
 
 
-def _likelier_range(base, good, bad, drawn, cut, lf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last count whose log probability is above ``cut``, and whether there is any.
-
-    The probability of a hypergeometric count rises up to its mode and falls
-    from there, so each edge is found by bisection.
-    """
-
-    def above(x: np.ndarray) -> np.ndarray:
-        return base - (lf[x] + lf[good - x] + lf[drawn - x] + lf[bad - drawn + x]) > cut
-
-    low, high = np.maximum(0, drawn - bad), np.minimum(drawn, good)
-    mode = np.clip((drawn + 1) * (good + 1) // (good + bad + 2), low, high)
-    first, last = low, mode
-    while (first < last).any():
-        middle = (first + last) // 2
-        found = above(middle)
-        first, last = np.where(found, first, np.minimum(middle + 1, last)), np.where(found, middle, last)
-    left, first, last = last, mode, high
-    while (first < last).any():
-        middle = (first + last + 1) // 2
-        found = above(middle)
-        first, last = np.where(found, middle, first), np.where(found, last, np.maximum(middle - 1, first))
-    return left, first, above(mode)
-
-
-def tables_mass(t: np.ndarray, low: float, high: float) -> float:
-    """Probability of all tables with the margins of ``t`` whose log probability is in (``low``, ``high``].
-
-    A table is drawn count by count, each count being hypergeometric given those
-    before it. A partial table is followed only while its probability is above
-    ``low``, and a bounded number of them is held at a time.
-    """
-    rows, cols = np.sort(t.sum(axis=1)), np.sort(t.sum(axis=0))
-    lf = _lfact(int(t.sum()))
-    steps = [(i, j) for i in range(len(rows) - 1) for j in range(len(cols) - 1)]
-
-    def follow(step: int, remaining: np.ndarray, drawn: np.ndarray, score: np.ndarray) -> float:
-        i, j = steps[step]
-        if j == 0:
-            drawn = np.full(len(score), rows[i])
-        good, bad = remaining[:, j], remaining[:, j + 1 :].sum(axis=1)
-        base = score + lf[good] + lf[bad] - lf[good + bad] + lf[drawn] + lf[good + bad - drawn]
-        first, last, some = _likelier_range(base, good, bad, drawn, low, lf)
-        ends = np.cumsum(np.where(some, last - first + 1, 0))
-        total, start = 0.0, 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + PARTIAL_TABLES, "right")))
-            sizes = np.diff(ends[start:end], prepend=before)
-            own = np.repeat(np.arange(start, end), sizes)
-            x = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            logp = base[own] - (lf[x] + lf[good[own] - x] + lf[drawn[own] - x] + lf[bad[own] - drawn[own] + x])
-            if step == len(steps) - 1:
-                total += float(np.exp(logp[logp <= high]).sum())
-            elif len(own):
-                rest, left = remaining[own], drawn[own] - x
-                rest[:, j] -= x
-                if j == len(cols) - 2:
-                    rest[:, -1] -= left
-                total += follow(step + 1, rest, left, logp)
-            start = end
-        return total
-
-    return follow(0, cols[None], rows[:1], np.zeros(1))
-
-
-def fisher_exact_rxc(t: np.ndarray) -> float:
-    """Exact Fisher p-value of a table of any size.
-
-    The tables likelier than the observed one are few unless p is small, so
-    theirs is the probability that is summed. A small p would lose its digits
-    that way and is summed itself, down to tables that cannot change it.
-    """
-    lf = _lfact(int(t.sum()))
-    observed = lf[t.sum(axis=1)].sum() + lf[t.sum(axis=0)].sum() - lf[int(t.sum())] - lf[t].sum()
-    threshold = float(observed) + math.log1p(FISHER_RELATIVE_TOLERANCE)
-    p = 1 - tables_mass(t, threshold, math.inf)
-    if p < SMALL_P:
-        p = tables_mass(t, threshold - NEGLIGIBLE, threshold)
-    return min(1.0, p)
-
-
 def simulate_fisher_hits(t: np.ndarray, draws: int, seed: int) -> int:
     """Random tables with the margins of ``t`` that are no likelier than ``t``."""
     rng = np.random.default_rng(seed)
     rows, cols = t.sum(axis=1), t.sum(axis=0)
     lf = _lfact(int(t.sum()))
     observed = -lf[t].sum()
-    threshold = observed + math.log1p(FISHER_RELATIVE_TOLERANCE)
+    threshold = observed + math.log1p(TOLERANCE)
     remaining = np.tile(cols.astype(np.int64), (draws, 1))
     score = np.zeros(draws)
     for r in rows[:-1]:
@@ -266,29 +167,42 @@ FISHER_SCHEMA = T.StructType(
 )
 
 
-def _fisher_cell(group: pd.DataFrame) -> pd.DataFrame:
-    key = group.iloc[0]
-    t = _table(group)
-    odds = lo = hi = None
-    if t.shape == (2, 2):
-        p, odds, lo, hi = fisher_2x2(t)
-    else:
-        p = fisher_exact_rxc(t)
-    return pd.DataFrame(
-        [[key["allele"], key["encoding"], key["outcome"], p, odds, lo, hi, "exact"]],
-        columns=[f.name for f in FISHER_SCHEMA.fields],
+def packed_tables(counts: DataFrame) -> DataFrame:
+    """One row per cell with at least two levels and categories: (cell, rows, cols, table), row by row."""
+    shape = table_shape(counts).filter((F.col("rows") >= 2) & (F.col("cols") >= 2))
+    return (
+        counts.join(shape, list(CELL))
+        .groupBy(*CELL, "rows", "cols")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "category", "n"))).alias("cells"))
+        .select(*CELL, "rows", "cols", F.transform("cells", lambda x: x["n"]).alias("table"))
     )
 
 
+def _fisher_parts(batches):
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            t = np.array(row.table, dtype=np.int64).reshape(int(row.rows), int(row.cols))
+            result = fisher_2x2(t) if t.shape == (2, 2) else (fisher_p(t, row.part, row.parts), None, None, None)
+            out.append((row.allele, row.encoding, row.outcome, *result, "exact"))
+        yield pd.DataFrame(out, columns=[f.name for f in FISHER_SCHEMA.fields])
+
+
 def fisher_exact_test(counts: DataFrame) -> DataFrame:
     """Fisher exact test per cell with at least two levels and categories.
 
     2x2 tables also get the conditional MLE odds ratio and its 95% interval.
-    The p-value is exact for tables of every size.
+    The p-value is exact for tables of every size: that of a table of many
+    patients is summed in parts, which run as tasks of their own.
     """
-    shape = table_shape(counts).filter((F.col("rows") >= 2) & (F.col("cols") >= 2))
-    c = counts.join(shape.select(*CELL), list(CELL), "left_semi")
-    return spread_cells(c).groupBy(*CELL).applyInPandas(_fisher_cell, FISHER_SCHEMA)
+    total = F.aggregate("table", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    parts = F.when(F.col("rows") + F.col("cols") == 4, 1).otherwise(F.least(F.lit(FISHER_PARTS), F.ceil(total / FISHER_PART_PATIENTS)))
+    jobs = packed_tables(counts).withColumn("parts", parts.cast("int")).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    slots = counts.sparkSession.sparkContext.defaultParallelism
+    summed = jobs.repartition(max(1, slots), *CELL, "part").mapInPandas(_fisher_parts, FISHER_SCHEMA)
+    return summed.groupBy(*CELL).agg(
+        F.least(F.lit(1.0), F.sum("p")).alias("p"), *(F.max(c).alias(c) for c in ("odds_ratio", "ci_low", "ci_high", "method"))
+    )
 
 
 MC_SCHEMA = T.StructType(
@@ -319,14 +233,7 @@ def fisher_exact_monte_carlo(counts: DataFrame, draws: int = MC_DRAWS, batch: in
     once per batch of draws, and the batches run as independent, seeded Spark
     tasks whose hit counts are summed.
     """
-    shape = table_shape(counts).filter((F.col("rows") >= 2) & (F.col("cols") >= 2))
-    shape = shape.filter(~((F.col("rows") == 2) & (F.col("cols") == 2)))
-    packed = (
-        counts.join(shape, list(CELL))
-        .groupBy(*CELL, "rows", "cols")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "category", "n"))).alias("cells"))
-        .select(*CELL, "rows", "cols", F.transform("cells", lambda x: x["n"]).alias("table"))
-    )
+    packed = packed_tables(counts).filter(F.col("rows") + F.col("cols") > 4)
     batches = -(-draws // batch)
     jobs = packed.select(
         "*",

@@ -10,6 +10,7 @@ import pytest
 
 from cohortscan.plans.disability import severity_scores
 from cohortscan.stats import means, models, props, survival
+from cohortscan.stats.exact_tables import fisher_p
 from test_statistics import SLEEP, cells, hist_frame, values_frame
 
 
@@ -51,7 +52,7 @@ def test_fisher_of_thousands_of_patients_against_the_plain_sum():
 
     observed = log_p(*table[0, :2].tolist())
     every = (log_p(a, b) for a in range(row + 1) for b in range(row + 1 - a))
-    assert props.fisher_exact_rxc(table) == pytest.approx(sum(math.exp(p) for p in every if p <= observed + 1e-7), rel=1e-6)
+    assert fisher_p(table) == pytest.approx(sum(math.exp(p) for p in every if p <= observed + 1e-7), rel=1e-6)
 
 
 def test_unknown_age_has_no_severity_score(spark):
@@ -77,9 +78,9 @@ def test_fisher_p_of_three_by_three_tables_at_every_size():
         table[2] = cols - table.sum(axis=0)
         if table.min() >= 0 and logp(table) <= logp(small) + 1e-7:
             total += math.exp(logp(table))
-    assert props.fisher_exact_rxc(small) == pytest.approx(total, rel=1e-6)
+    assert fisher_p(small) == pytest.approx(total, rel=1e-6)
 
     large = np.array([[1440, 430, 320], [480, 190, 110], [60, 18, 14]])
     drawn = props.simulate_fisher_hits(large, 200_000, 1) / 200_000
-    assert props.fisher_exact_rxc(large) == pytest.approx(drawn, abs=0.005)
-    assert props.fisher_exact_rxc(large.T) == pytest.approx(props.fisher_exact_rxc(large), rel=1e-6)
+    assert fisher_p(large) == pytest.approx(drawn, abs=0.005)
+    assert fisher_p(large.T) == pytest.approx(fisher_p(large), rel=1e-6)

@@ -14,6 +14,7 @@ import pytest
 
 from cohortscan.stats import means, models, props, survival
 from cohortscan.stats.distributions import gamma_steps
+from cohortscan.stats.exact_tables import fisher_p
 
 SLEEP = {
     0: [0.7, -1.6, -0.2, -1.2, -0.1, 3.4, 3.7, 0.8, 0.0, 2.0],
@@ -231,7 +232,7 @@ def test_fisher_exact(spark):
 
 def test_fisher_monte_carlo_close_to_exact(spark):
     table = [[6, 3, 2], [2, 5, 4], [1, 2, 7]]
-    exact = props.fisher_exact_rxc(np.array(table))
+    exact = fisher_p(np.array(table))
     mc = props.fisher_exact_monte_carlo(_counts(spark, table)).collect()[0]
     assert mc.draws >= 100_000 and mc.method == "monte_carlo"
     assert abs(mc.p - exact) < 0.005
@@ -241,4 +242,4 @@ def test_fisher_simulation_with_rows_filled_early():
     # Rows that fill before their last column once left no column to draw from.
     table = np.array([[2, 1, 2], [0, 0, 2], [2, 0, 0]])
     hits = props.simulate_fisher_hits(table, 200_000, 7)
-    assert abs((1 + hits) / (1 + 200_000) - props.fisher_exact_rxc(table)) < 0.005
+    assert abs((1 + hits) / (1 + 200_000) - fisher_p(table)) < 0.005
