@@ -16,6 +16,7 @@ from cohortscan.operators.relational import lookup_first
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
 from cohortscan.sources import raw_files, writers
 from cohortscan.sources.tables import REGISTRY_EXPORTS, read_files
+from cohortscan.stats import survival
 from cohortscan.stats.scan import adjusted_p_values, carrier_survival
 from cohortscan.streaming import typing
 from cohortscan.study import Study
@@ -327,22 +328,40 @@ def negative_binomial_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_model_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Cox model of each survival endpoint on each encoding."""
-    return Study(spark, folder).scan.cox_model_scan()
+    return Study(spark, folder).survival_scan.cox_model_scan()
 
 
 def kaplan_meier_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Kaplan-Meier curves per level of each survival cell."""
-    return Study(spark, folder).scan.kaplan_meier_curves()
+    return Study(spark, folder).survival_scan.kaplan_meier_curves()
 
 
 def log_rank_test(spark: SparkSession, folder: str) -> DataFrame:
     """Log-rank test of each survival cell."""
-    return Study(spark, folder).scan.log_rank_test()
+    return Study(spark, folder).survival_scan.log_rank_test()
+
+
+def survival_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Median survival time of each curve with an interval.
+
+    The 95% limits of every curve at each of its times are published as ``survival_limits``.
+    """
+    return survival.survival_medians(writers.published(Study(spark, folder).survival_scan.survival_limits(), "survival_limits"))
+
+
+def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each Cox model orders patients, with the standard error."""
+    return Study(spark, folder).survival_scan.cox_concordance()
+
+
+def proportional_hazards_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the hazard ratios of each Cox model stay constant over time."""
+    return Study(spark, folder).survival_scan.proportional_hazards_test()
 
 
 def carrier_dss6_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Time from onset to DSS 6 for carriers (level 1) and non-carriers of DRB1*15."""
-    return carrier_survival(Study(spark, folder).scan, 15, "date_of_first_dss_6")
+    return carrier_survival(Study(spark, folder).survival_scan, 15, "date_of_first_dss_6")
 
 
 def association_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscan.stats import means, models, props, survival
+from cohortscan.stats import cox_checks, means, models, props, survival
 from cohortscan.stats.cells import (
+    A1,
+    A2,
     CELL,
     COX_OUTCOMES,
     LREG_OUTCOMES,
@@ -35,6 +37,10 @@ from cohortscan.stats.cells import (
 from cohortscan.session import stored
 
 
+#: Features that survival outcomes are read from.
+SURVIVAL_COLUMNS = (A1, A2, "ms_onset", "last_clinical_follow_up", *COX_OUTCOMES)
+
+
 class Scan:
     """Histograms and tests of one feature table."""
 
@@ -190,9 +196,18 @@ class Scan:
     def log_rank_test(self) -> DataFrame:
         return survival.log_rank_test(self.risk)
 
+    def survival_limits(self) -> DataFrame:
+        return survival.curve_limits(self.kaplan_meier_curves())
+
     def cox_model_scan(self) -> DataFrame:
         return survival.cox_model_scan(self.risk)
 
+    def cox_concordance(self) -> DataFrame:
+        return cox_checks.cox_concordance(self.risk)
+
+    def proportional_hazards_test(self) -> DataFrame:
+        return cox_checks.proportional_hazards_test(self.risk)
+
     # Everything ---------------------------------------------------------------
 
     def association_scan(self) -> DataFrame:

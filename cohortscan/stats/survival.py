@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,9 @@ from cohortscan.stats.models import design
 
 Z975 = 1.959963984540054
 
+#: Survival probabilities closer than this are equal.
+SAME_SURVIVAL = 1e-8
+
 
 def _exp(v: float) -> float:
     """exp that returns infinity instead of raising on overflow."""
@@ -88,6 +91,45 @@ def kaplan_meier_curves(table: DataFrame) -> DataFrame:
     return spread_cells(table).groupBy(*CELL).applyInPandas(_km_cell, KM_SCHEMA)
 
 
+def curve_limits(curves: DataFrame) -> DataFrame:
+    """``curves`` with the 95% limits of the survival at each time, ``lower`` and ``upper``.
+
+    The variance of the logarithm is summed along the curve. There are no limits
+    where nobody is left. A curve has a row per day at most.
+    """
+    so_far = Window.partitionBy(*CELL, "level").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.col("at_risk") - F.col("events")
+    spread = F.sum(F.when(left > 0, F.col("events") / (F.col("at_risk") * left))).over(so_far)
+    width = F.exp(F.lit(Z975) * F.sqrt(F.coalesce("spread", F.lit(0.0))))
+    alive = F.col("survival") > 0
+    return curves.withColumn("spread", spread).select(
+        *curves.columns,
+        F.when(alive, F.col("survival") / width).alias("lower"),
+        F.when(alive, F.least(F.lit(1.0), F.col("survival") * width)).alias("upper"),
+    )
+
+
+def survival_medians(limits: DataFrame) -> DataFrame:
+    """Patients, events and median survival time of each curve, with the interval that its limits give.
+
+    A median is the first time at which the curve is down to one half; where it
+    stays there for a while, the middle between that time and the next fall.
+    """
+
+    def halfway(curve: str) -> Column:
+        reached = F.min(F.when(F.col(curve) <= 0.5 + SAME_SURVIVAL, F.col("time")))
+        below = F.min(F.when(F.col(curve) < 0.5 - SAME_SURVIVAL, F.col("time")))
+        return (reached + F.coalesce(below, reached)) / 2
+
+    return limits.groupBy(*CELL, "level").agg(
+        F.sum(F.col("events") + F.col("censored")).alias("n"),
+        F.sum("events").alias("events"),
+        halfway("survival").alias("median"),
+        halfway("lower").alias("ci_low"),
+        halfway("upper").alias("ci_high"),
+    )
+
+
 LOGRANK_SCHEMA = T.StructType(
     [
         T.StructField("allele", T.IntegerType()),
@@ -136,18 +178,17 @@ def _logrank_cell(group: pd.DataFrame) -> pd.DataFrame:
 
 def log_rank_test(table: DataFrame) -> DataFrame:
     """Log-rank test across the levels of each cell with two or more levels."""
-    multi = table.groupBy(*CELL).agg(F.countDistinct("level").alias("k")).filter(F.col("k") >= 2)
-    cells = spread_cells(table.join(multi.select(*CELL), list(CELL), "left_semi"))
-    return cells.groupBy(*CELL).applyInPandas(_logrank_cell, LOGRANK_SCHEMA)
+    return comparable_cells(table).groupBy(*CELL).applyInPandas(_logrank_cell, LOGRANK_SCHEMA)
 
 
-def cox_terms(beta: np.ndarray, z: np.ndarray, ev: np.ndarray, at_risk: np.ndarray):
-    """Efron partial log-likelihood, score and information at ``beta``.
+def cox_steps(beta: np.ndarray, z: np.ndarray, ev: np.ndarray, at_risk: np.ndarray):
+    """Efron partial log-likelihood, score and information at ``beta``, for each time with events.
 
     ``z`` holds the covariate row of each level; ``ev`` and ``at_risk`` are
     (level x time) arrays.  The d tied events of one time have the terms
     f(a - r * b) for r = 0 to d - 1, whose sums have a closed form in the
     gamma functions, so a time costs the same however many events it has.
+    Times are the last axis of the results.
     """
     eta = z @ beta
     risk = np.exp(eta)
@@ -165,12 +206,17 @@ def cox_terms(beta: np.ndarray, z: np.ndarray, ev: np.ndarray, at_risk: np.ndarr
     # (s1 - r * e1 / d) / (s0 - r * b) = c1 + g1 / (s0 - r * b), and likewise for the squares.
     c1, c2 = e1 / e0, e2 / e0
     g1, g2 = s1 - s0 * c1, s2 - s0 * c2
-    events = ev.sum(axis=1)
-    loglik = float(events @ eta - (d * np.log(b) + log).sum())
-    score = events @ z - (d * c1 + g1 * h1).sum(axis=1)
-    cross = (c1 * h1) @ g1.T
-    info = (d * c2 + g2 * h1).sum(axis=2) - ((d * c1) @ c1.T + cross + cross.T + (g1 * h2) @ g1.T)
-    return loglik, score, info
+    loglik = eta @ e_mat - (d * np.log(b) + log)
+    score = z.T @ e_mat - (d * c1 + g1 * h1)
+    cross = (c1 * h1)[:, None] * g1
+    squares = (d * c1)[:, None] * c1 + cross + cross.transpose(1, 0, 2) + (g1 * h2)[:, None] * g1
+    return loglik, score, d * c2 + g2 * h1 - squares
+
+
+def cox_terms(beta: np.ndarray, z: np.ndarray, ev: np.ndarray, at_risk: np.ndarray):
+    """Efron partial log-likelihood, score and information at ``beta`` over all times."""
+    loglik, score, info = cox_steps(beta, z, ev, at_risk)
+    return float(loglik.sum()), score.sum(axis=1), info.sum(axis=2)
 
 
 def concordance(lp: np.ndarray, ev: np.ndarray, at_risk: np.ndarray) -> float:
@@ -281,8 +327,12 @@ def _cox_cell(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def comparable_cells(table: DataFrame) -> DataFrame:
+    """Rows of the cells with two or more levels, spread over tasks by cell."""
+    multi = table.groupBy(*CELL).agg(F.countDistinct("level").alias("k")).filter(F.col("k") >= 2)
+    return spread_cells(table.join(multi.select(*CELL), list(CELL), "left_semi"))
+
+
 def cox_model_scan(table: DataFrame) -> DataFrame:
     """Cox proportional hazards model per cell with two or more levels."""
-    multi = table.groupBy(*CELL).agg(F.countDistinct("level").alias("k")).filter(F.col("k") >= 2)
-    cells = spread_cells(table.join(multi.select(*CELL), list(CELL), "left_semi"))
-    return cells.groupBy(*CELL).applyInPandas(_cox_cell, COX_SCHEMA)
+    return comparable_cells(table).groupBy(*CELL).applyInPandas(_cox_cell, COX_SCHEMA)

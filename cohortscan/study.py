@@ -121,7 +121,14 @@ class Study:
 
     @cached_property
     def scan(self):
-        """Association scan over the (checkpointed) feature table."""
+        """Association scan over the (stored) feature table."""
         from cohortscan.stats.scan import Scan
 
         return Scan(stored(self.features), self.alleles)
+
+    @cached_property
+    def survival_scan(self):
+        """Scan of the survival outcomes alone: stores their dates, so no other feature is computed."""
+        from cohortscan.stats.scan import SURVIVAL_COLUMNS, Scan
+
+        return Scan(stored(self.features.select(*SURVIVAL_COLUMNS)), self.alleles)
