@@ -78,10 +78,14 @@ def digits_identifier(c: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
 
 
-def truncated_int(c: Column | str) -> Column:
-    """Decimal text truncated toward zero as an integer; other text is null."""
+def truncated_int(c: Column | str, kind: str = "int") -> Column:
+    """Decimal text truncated toward zero as a whole number; other text is null.
+
+    The fraction is cut off as text, however long it is, so nothing is rounded.
+    """
     t = clean_text(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.regexp_replace(t, r"^(?<sign>[+-]?)(?<digits>[0-9]*).*$", "${sign}0${digits}")
+    return F.when(t.rlike(DECIMAL_PATTERN), whole.try_cast(kind))
 
 
 # Disease course codes of the diagnosis export and the course each one names.

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.operators.relational import lookup_first
-from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
+from cohortscan.plans import cleaning, cohort, disability, events, features, genetics, norms, quality
 from cohortscan.sources import raw_files, writers
 from cohortscan.sources.tables import REGISTRY_EXPORTS, read_files
 from cohortscan.stats import survival
 from cohortscan.stats.scan import adjusted_p_values, carrier_survival
+from cohortscan.streaming import features as streaming_features
 from cohortscan.streaming import typing
 from cohortscan.study import Study
 
@@ -87,6 +88,18 @@ def date_parse_audit(spark: SparkSession, folder: str, quarantine: str | None =
     return cleaning.date_parse_audit(values)
 
 
+def date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registry date that contradicts its patient's birth, onset, last follow-up or death."""
+    study = Study(spark, folder)
+    return quality.date_conflicts(study.personal, study.diagnosis, study.visits, study.episodes, study.courses)
+
+
+def typing_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose DRB1 typing is absent, incomplete or contradictory, with their stored DNA samples."""
+    study = Study(spark, folder)
+    return quality.typing_worklist(study.personal, study.genotypes, study.biobank)
+
+
 def import_visit_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed visits of the centres' raw export files; files that lack a column are listed beside them."""
     return raw_files.import_visits(read_files(spark, folder, "visit_export_files"))
@@ -107,6 +120,15 @@ def incremental_registry_typing(spark: SparkSession, folder: str, target: str |
     return typing.type_exports(spark, folder, home)
 
 
+def incremental_disability_features(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Disability milestones and irreversible EDSS of the cohort, updated by the visit files not taken in before.
+
+    ``target`` holds what earlier runs took in; by default a run starts anew.
+    """
+    home = target or f"{writers.output_root(spark, 'disability_features')}/{uuid.uuid4().hex}"
+    return streaming_features.follow_visits(Study(spark, folder).cohort, folder, home)
+
+
 def lookup_sap_by_nhc(spark: SparkSession, folder: str) -> DataFrame:
     """Biobank sample id of each patient's hospital record number, first match wins."""
     study = Study(spark, folder)
@@ -203,6 +225,11 @@ def severity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return disability.severity_scores(study.latest, study.norms)
 
 
+def cohort_severity_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity norms that rank each EDSS among the cohort's patients of similar disease duration or age."""
+    return norms.cohort_severity_norms(Study(spark, folder).latest)
+
+
 def treatment_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Time on high, moderate and other disease-modifying drugs per treated patient."""
     return Study(spark, folder).exposure

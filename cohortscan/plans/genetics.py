@@ -102,6 +102,7 @@ def allele_frequencies(cohort: DataFrame) -> DataFrame:
         F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
     ).select(
         "*",
-        (F.col("copies") / (2 * F.col("patients"))).alias("allele_frequency"),
-        (F.col("carriers") / F.col("patients")).alias("carrier_frequency"),
+        # Null where no patient has both alleles typed.
+        F.try_divide("copies", 2 * F.col("patients")).alias("allele_frequency"),
+        F.try_divide("carriers", "patients").alias("carrier_frequency"),
     )

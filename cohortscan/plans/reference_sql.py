@@ -505,7 +505,68 @@ LOOKUP_SAP_BY_LOCAL_ID_SQL = _with(
     "LEFT JOIN firsts f ON f.n_edmus IS NOT DISTINCT FROM p.local_identifier"
 )
 
+COHORT_SEVERITY_NORMS_SQL = _with(
+    *_LATEST_CTES,
+    "years AS (SELECT 'duration' AS scale, least(greatest(CAST(floor(dd_global) AS INT), 1), 30) AS year, iedss_global AS edss "
+    "FROM latest WHERE dd_global >= 1 UNION ALL SELECT 'age', least(greatest(CAST(floor(age_global) AS INT), 16), 80), iedss_global "
+    "FROM latest WHERE age_global IS NOT NULL)",
+    "buckets AS (SELECT 'duration' AS scale, CAST(y AS INT) AS bucket FROM range(1, 31) t(y) UNION ALL SELECT 'age', CAST(y AS INT) FROM range(16, 81) t(y))",
+    "grouped AS (SELECT b.scale, b.bucket, y.edss, count(*) OVER (PARTITION BY b.scale, b.bucket) AS n, "
+    "rank() OVER (PARTITION BY b.scale, b.bucket ORDER BY y.edss) AS low, count(*) OVER (PARTITION BY b.scale, b.bucket, y.edss) AS ties "
+    "FROM buckets b JOIN years y ON y.scale = b.scale AND abs(y.year - b.bucket) <= 2)",
+) + "SELECT DISTINCT scale, bucket, edss, 10 * (low + (ties - 1) / 2) / (n + 1) AS score FROM grouped"
+
+
+def _dates_of(table: str, source: str, columns: tuple[str, ...], in_course: tuple[str, ...] = ()) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, patient_id, export_line, '{c}' AS column_name, {c} AS value, {c in in_course} AS in_course FROM {source}"
+        for c in columns
+    )
+
+
+_REACHED = tuple(f"irreversible_dss_{k}" for k in _K)
+
+DATE_CONFLICTS_SQL = _with(
+    "dates AS ("
+    + " UNION ALL ".join(
+        (
+            _dates_of("patient_registry", "personal", ("first_exam", "date_consent_form", "last_clinical_follow_up", "decease_date", *_REACHED), _REACHED),
+            _dates_of("diagnosis_registry", "diagnosis", ("ms_onset", "progression_onset"), ("progression_onset",)),
+            _dates_of("clinical_visits", "visits", ("date",), ("date",)),
+            _dates_of("relapse_episodes", "episodes", ("date",), ("date",)),
+            _dates_of("drug_courses", "courses", ("onset_date", "end_date")),
+        )
+    )
+    + ")",
+    "onsets AS (SELECT patient_id, ms_onset FROM diagnosis QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY export_line) = 1)",
+    "compared AS (SELECT d.*, p.date_of_birth, p.decease_date, p.last_clinical_follow_up, o.ms_onset FROM dates d "
+    "JOIN personal p USING (patient_id) LEFT JOIN onsets o USING (patient_id))",
+) + " UNION ALL ".join(
+    f"SELECT table_name, patient_id, export_line, column_name, '{name}' AS conflict, value FROM compared WHERE {wrong}"
+    for name, wrong in (
+        ("before_birth", "value < date_of_birth"),
+        ("after_death", "value > decease_date"),
+        ("before_onset", "in_course AND value < ms_onset"),
+        ("after_follow_up", "in_course AND value > last_clinical_follow_up"),
+    )
+)
+
+TYPING_WORKLIST_SQL = _with(
+    "typings AS (SELECT codi_edm, count(*) FILTER (WHERE drb1_allele_1 + drb1_allele_2 IS NOT NULL) AS complete, "
+    "count(DISTINCT CASE WHEN drb1_allele_1 + drb1_allele_2 IS NOT NULL THEN "
+    "[least(drb1_allele_1, drb1_allele_2), greatest(drb1_allele_1, drb1_allele_2)] END) AS results FROM genotypes GROUP BY codi_edm)",
+    "judged AS (SELECT p.patient_id, p.local_identifier, CASE WHEN t.codi_edm IS NULL THEN 'not_typed' WHEN t.complete = 0 THEN 'incomplete' "
+    "WHEN t.results > 1 THEN 'contradictory' END AS reason FROM personal p LEFT JOIN typings t ON t.codi_edm = p.local_identifier "
+    "WHERE p.wait_and_see = false AND p.local_identifier IS NOT NULL)",
+) + (
+    "SELECT j.patient_id, j.local_identifier, j.reason, b.sheet_row, b.sap, b.extraction_date FROM judged j "
+    "LEFT JOIN biobank b ON b.n_edmus = j.local_identifier AND upper(b.sample_type) = 'DNA' WHERE j.reason IS NOT NULL"
+)
+
 BY_QUERY: dict[str, str] = {
+    "cohort_severity_norms": COHORT_SEVERITY_NORMS_SQL,
+    "date_conflicts": DATE_CONFLICTS_SQL,
+    "typing_worklist": TYPING_WORKLIST_SQL,
     "clean_personal": CLEAN_PERSONAL_SQL,
     "clean_diagnosis": CLEAN_DIAGNOSIS_SQL,
     "clean_visits": CLEAN_VISITS_SQL,

@@ -90,8 +90,9 @@ def _published(typed: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 
 def _number(column: str, kind: str) -> Column:
-    number = F.col(column).try_cast("double" if kind == "double" else "decimal(38,10)").try_cast(kind)
-    return F.when(F.col(column).rlike(DECIMAL_PATTERN), number).alias(column)
+    if kind != "double":
+        return truncated_int(column, kind).alias(column)
+    return F.when(F.col(column).rlike(DECIMAL_PATTERN), F.col(column).try_cast(kind)).alias(column)
 
 
 def import_visits(files: DataFrame) -> DataFrame:
