@@ -1,10 +1,10 @@
 """Reading the registry's tab-separated exports into the raw table form.
 
 The registry writes each table as a UTF-16 text file: one header line, then
-one record per line, tab-separated.  Free-text fields may hold line breaks,
-so the files are read with ``multiLine``; such a file cannot be split, and
-the read is parallel over files.  Convert the exports to Parquet once with
-:func:`write_raw_table` and run the jobs on the Parquet folder.
+one record per line, tab-separated.  Free-text fields may hold line breaks in
+quotes.  Files are read in parallel by byte range, so one large file keeps many
+tasks busy.  Convert the exports to Parquet once with :func:`write_raw_table`
+and run the jobs on the Parquet folder.
 
 Records keep their position as ``export_line``: the header is line 1 and
 the first record line 2, counting on across files in path order.  Every
@@ -13,14 +13,18 @@ the first record line 2, counting on across files in path order.  Every
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortscan.functions.cleaning import clean_text
 from cohortscan.operators.names import normalize_names
 from cohortscan.sources.tables import RAW_SCHEMAS, table_path
+from cohortscan.sources.text_records import read_records
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -45,25 +49,6 @@ def declared_columns(df: DataFrame, schema: T.StructType, skip: Sequence[str] =
     return df.select(*[c.alias(f.name) for c, f in zip(cols, fields)], *skip)
 
 
-def number_records(df: DataFrame, column: str, first: int = 2) -> DataFrame:
-    """Add ``column``: the record's position in its file plus ``first - 1``, continued across files.
-
-    Relies on each file being read whole by one task (true for unsplittable
-    inputs), so a row id taken at the scan increases through a file.  Only
-    one row per file (its first id and its row count) is aggregated and
-    joined back.
-    """
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_id", F.monotonically_increasing_id()
-    )
-    files = tagged.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = tagged.join(files.select("_file", "_first", "_offset"), "_file")
-    line = F.col("_id") - F.col("_first") + F.col("_offset") + F.lit(first)
-    return numbered.withColumn(column, line.cast("bigint")).drop("_file", "_id", "_first", "_offset")
-
-
 def read_registry_export(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -74,20 +59,22 @@ def read_registry_export(
 ) -> DataFrame:
     """Read tab-separated export files of one table.
 
-    Headers are normalised to snake case (empty or clashing headers raise);
-    every value is read as text, and the empty field as null.  With ``name``
-    one of the registry tables, the declared columns are selected and typed
-    as the jobs expect; otherwise all columns are kept as text.
+    Headers are normalised to snake case (empty or clashing headers raise, and so
+    do files with different headers); every value is read as trimmed text, and an
+    empty field or ``?`` as null.  With ``name`` one of the registry tables, the
+    declared columns are selected and typed as the jobs expect; otherwise all
+    columns are kept as text.
     """
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(_paths(paths))
-    )
-    numbered = number_records(normalize_names(raw), line_column)
+    records = read_records(spark, _paths(paths), encoding)
+    headers = {r.text.lstrip("\ufeff").rstrip("\r") for r in records.where("header").select("text").distinct().collect()}
+    if len(headers) != 1:
+        raise ValueError(f"expected one header line in all export files, found {len(headers)}")
+    titles = next(csv.reader(io.StringIO(headers.pop(), newline=""), delimiter="\t"))
+    fields = ", ".join(f"c{i} string" for i in range(len(titles)))
+    options = {"sep": "\t", "quote": '"', "escape": '"', "maxCharsPerColumn": "-1", "maxColumns": str(len(titles) + 1_000)}
+    parsed = records.where("not header").select("number", F.from_csv(F.regexp_replace("text", r"\r$", ""), fields, options).alias("r"))
+    named = normalize_names(spark.createDataFrame([], T.StructType([T.StructField(t, T.StringType()) for t in titles]))).columns
+    numbered = parsed.select(*[clean_text(f"r.c{i}").alias(n) for i, n in enumerate(named)], F.col("number").alias(line_column))
     if name is None:
         return numbered
     return declared_columns(numbered, RAW_SCHEMAS[name], skip=[line_column]).select(

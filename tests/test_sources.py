@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -27,13 +28,14 @@ def _write_export(df: pd.DataFrame, path: str) -> None:
 
 
 def _rows(df, columns: list[str]) -> list[tuple]:
-    """Canonical rows of a pandas or Spark frame; empty text counts as null."""
+    """Canonical rows of a pandas or Spark frame; text is trimmed, and empty text or ``?`` counts as null."""
     if isinstance(df, pd.DataFrame):
         out = df[columns].astype(object).where(df[columns].notna(), None)
         rows = list(out.itertuples(index=False))
     else:
         rows = [tuple(r) for r in df.select(*columns).collect()]
-    return canonical([tuple(None if v == "" else v for v in r) for r in rows])
+    rows = [tuple(v.strip() if isinstance(v, str) else v for v in r) for r in rows]
+    return canonical([tuple(None if isinstance(v, str) and v in ("", "?") else v for v in r) for r in rows])
 
 
 @pytest.mark.parametrize("name", ["clinical_visits", "patient_registry", "drug_courses"])
@@ -59,7 +61,30 @@ def test_text_export_numbers_across_files(spark, tmp_path):
     _write_export(part2, str(tmp_path / "b.txt"))
     got = read_registry_export(spark, [str(tmp_path / "b.txt"), str(tmp_path / "a.txt")], "relapse_episodes")
     rows = sorted(tuple(r) for r in got.collect())
-    assert rows == [(7, "01/02/2003", "mild", 2), (8, "?", "x\ny", 3), (9, "05/06/2007", None, 4)]
+    assert rows == [(7, "01/02/2003", "mild", 2), (8, None, "x\ny", 3), (9, "05/06/2007", None, 4)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-be"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, encoding):
+    # Made-up records: line breaks, tabs and quotes inside quotes, blank lines, no line end at the end.
+    rng = random.Random(1)
+    comments = ["", "?", " plain ", 'say "hi"\tthen\n\n"leave"', "a\r\nb" * 40, "ñ" * 90, '"', "\n" * 30]
+    rows = [(i, rng.choice(comments)) for i in range(2, 900)]
+    lines = ["Patient ID\tComments"] + [f"{i}\t" + ('"' + c.replace('"', '""') + '"' if set(c) & set('\t\n"') else c) for i, c in rows]
+    lines.insert(40, "")
+    text = "\r\n".join(lines)
+    path = tmp_path / "big.txt"
+    path.write_bytes(text.encode(encoding) if encoding == "utf-16" else b"\xfe\xff" + text.encode(encoding))
+    want = sorted((str(i), None if c.strip() in ("", "?") else c.strip(), i) for i, c in rows)
+    for size in ("128m", "3001b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = read_registry_export(spark, str(path))
+            assert sorted((r.patient_id, r.comments, r.export_line) for r in got.collect()) == want
+            tasks = spark.read.text(str(path)).rdd.getNumPartitions()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 16
 
 
 def test_text_export_without_schema_keeps_all_columns(spark, tmp_path):
