@@ -3,7 +3,7 @@
 Centres send visits as UTF-16 text and laboratories send genotypes as
 workbooks. Each task decodes its own files. A file that lacks a needed column
 gives no rows; it is listed in the table ``rejected``, which is published
-together with the typed one.
+together with the typed one. A damaged file is listed with all needed columns.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from cohortscan.functions.cleaning import DECIMAL_PATTERN, clean_text, parse_day
 from cohortscan.operators.names import normalize_name
 from cohortscan.session import ship, stored
 from cohortscan.sources import writers
-from cohortscan.sources.workbooks import sheet_rows
+from cohortscan.sources.workbooks import DamagedWorkbook, sheet_rows
 
 VISIT_COLUMNS = ("patient_id", "date", "dss_entered", "edss_entered", "examiner_code", "comments")
 #: The fifth column has no header; it holds the given name.
 TYPING_COLUMNS = ("codi_edm", "nombre_paciente", "_5", "tipatge_hla_drb1_1", "tipatge_hla_drb1_2")
 
+#: So many columns at least are there, with or without a header.
+NAMED_BY_POSITION = 5
+
 #: Records that leave a task at once.
 BATCH_RECORDS = 10_000
 
@@ -45,10 +48,12 @@ def text_records(content: bytes) -> tuple[list[str], Records]:
 def sheet_records(content: bytes) -> tuple[list[str], Records]:
     """Header, and the rows of a workbook's first sheet with their row numbers."""
     rows = sheet_rows(content)
-    names = rows[0][1] if rows and rows[0][0] == 1 else []
-    names = names + [None] * (max((len(r) for _, r in rows), default=0) - len(names))
-    # A column without a header is named by its position.
-    return [normalize_name((name or "").strip() or str(i)) for i, name in enumerate(names, 1)], iter(rows[1:] if names else [])
+    number, names = next(rows, (0, []))
+    if number != 1:
+        return [], iter(())
+    # A column without a header is named by its position; the last ones may have no cell for it.
+    names = names + [None] * (NAMED_BY_POSITION - len(names))
+    return [normalize_name((name or "").strip() or str(i)) for i, name in enumerate(names, 1)], rows
 
 
 def _decoder(read: Callable[[bytes], tuple[list[str], Records]], columns: tuple[str, ...]):
@@ -62,14 +67,17 @@ def _decoder(read: Callable[[bytes], tuple[list[str], Records]], columns: tuple[
         for batch in batches:
             for number, name, content in zip(*(batch[c] for c in ("file_no", "file_name", "content")), strict=True):
                 file = (number.as_py(), name.as_py())
-                header, records = read(content.as_py())
-                missing = [c for c in columns if c not in header]
+                missing = columns
+                try:
+                    header, records = read(content.as_py())
+                    missing = [c for c in columns if c not in header]
+                    places = [header.index(c) for c in columns if not missing]
+                    while not missing and (some := list(islice(records, BATCH_RECORDS))):
+                        yield batch_of([(*file, at, *[r[i] if i < len(r) else None for i in places], None) for at, r in some])
+                except (DamagedWorkbook, UnicodeError, csv.Error):
+                    missing = columns
                 if missing:
                     yield batch_of([(*file, None, *[None] * len(columns), c) for c in missing])
-                    continue
-                places = [header.index(c) for c in columns]
-                while some := list(islice(records, BATCH_RECORDS)):
-                    yield batch_of([(*file, at, *[r[i] if i < len(r) else None for i in places], None) for at, r in some])
 
     return decode
 
@@ -79,8 +87,10 @@ def _decoded(files: DataFrame, read: Callable, columns: tuple[str, ...]) -> tupl
     ship(files.sparkSession)
     schema = "file_no long, file_name string, record long, " + ", ".join(f"{c} string" for c in (*columns, "missing_column"))
     rows = stored(files.select("file_no", "file_name", "content").mapInArrow(_decoder(read, columns), schema))
-    records = rows.filter("missing_column is null").withColumns({c: clean_text(c) for c in columns})
-    return records, rows.filter("missing_column is not null").select("file_no", "file_name", "missing_column")
+    rejected = rows.filter("missing_column is not null").select("file_no", "file_name", "missing_column")
+    # A file may turn out to be damaged after its first records.
+    records = rows.filter("missing_column is null").join(rejected.select("file_no"), "file_no", "left_anti")
+    return records.withColumns({c: clean_text(c) for c in columns}), rejected
 
 
 def _published(typed: DataFrame, rejected: DataFrame, name: str) -> DataFrame:

@@ -4,8 +4,8 @@ The laboratories deliver their lists as workbooks.  Spark has no workbook
 reader, so the files are loaded with the ``binaryFile`` source and decoded
 by ``mapInPandas``: each task opens its own files (a workbook is a zip of
 XML parts), so the read is parallel over files and nothing passes through
-the driver.  A workbook cannot be split, which bounds a task by its largest
-file.
+the driver.  A workbook cannot be split; its rows are decoded one by one and
+leave the task in batches, so a large sheet takes time but little memory.
 
 Only what a data sheet needs is decoded: shared and inline strings, numbers,
 booleans, formula results, and numbers formatted as dates, which become
@@ -20,7 +20,10 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -41,6 +44,9 @@ _NS = {
 # Built-in number formats that display a date (ECMA-376, part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 22, 27, 30, 36, 50, 57})
 
+#: Rows that leave a task at once.
+BATCH_ROWS = 10_000
+
 _EPOCH = datetime.date(1899, 12, 30)
 
 
@@ -50,14 +56,34 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search(r"[dy]", bare)) or ("m" in bare and "h" not in bare and "s" not in bare)
 
 
-def _cell_position(ref: str) -> tuple[int, int]:
-    """'B12' -> (12, 1): sheet row number and zero-based column index."""
-    m = re.match(r"([A-Z]+)(\d+)$", ref)
-    letters, row = m.group(1), int(m.group(2))
+class DamagedWorkbook(ValueError):
+    """The file is no workbook, or its parts cannot be read to the end."""
+
+
+def _elements(file: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """Each element of one kind, dropped from memory once it is used."""
+    open_: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            open_.append(element)
+            continue
+        open_.pop()
+        if element.tag == tag:
+            yield element
+            open_[-1].remove(element)
+
+
+def _column(ref: str) -> int:
+    """'B12' -> 1, the zero-based column."""
     col = 0
-    for ch in letters:
+    for ch in ref.rstrip("0123456789"):
         col = col * 26 + (ord(ch) - 64)
-    return row, col - 1
+    return col - 1
+
+
+def _text(element: ElementTree.Element) -> str:
+    """The text of a string item, plain or in runs; how it is pronounced is left out."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in element.findall(path, _NS))
 
 
 def _number_text(v: str) -> str:
@@ -69,15 +95,15 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
     rid = book.find("m:sheets/m:sheet", _NS).get(f"{{{_NS['r']}}}id")
     rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid)
+    target = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}[rid]
     return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    with zf.open("xl/sharedStrings.xml") as file:
+        return [_text(si) for si in _elements(file, f"{{{_NS['m']}}}si")]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -98,38 +124,42 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """(sheet row number, cell texts) for every non-empty row of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        dates = _date_styles(zf)
-        sheet = ElementTree.fromstring(zf.read(_first_sheet(zf)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            _, col = _cell_position(c.get("r"))
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif v is None or v.text is None:
-                text = None
-            elif kind == "s":
-                text = strings[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text == "1" else "FALSE"
-            elif kind == "n" and int(c.get("s", "0")) in dates:
-                day = _EPOCH + datetime.timedelta(days=int(float(v.text)))
-                text = day.strftime("%d/%m/%Y")
-            elif kind == "n":
-                text = _number_text(v.text)
-            else:
-                text = v.text
-            cells[col] = text
-        if any(t is not None and t != "" for t in cells.values()):
-            rows.append((int(row.get("r")), [cells.get(i) for i in range(max(cells) + 1)]))
-    return rows
+def _cell(c: ElementTree.Element, strings: list[str], dates: set[int]) -> str | None:
+    kind, v = c.get("t", "n"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        inline = c.find("m:is", _NS)
+        return None if inline is None else _text(inline)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind == "n" and int(c.get("s", "0")) in dates:
+        return (_EPOCH + datetime.timedelta(days=int(float(v.text)))).strftime("%d/%m/%Y")
+    return _number_text(v.text) if kind == "n" else v.text
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(sheet row number, cell texts) for every non-empty row of the first sheet, one at a time.
+
+    Rows and cells may say where they stand; those that do not follow the one
+    before. Besides the shared strings, one row is held at a time.
+    """
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            strings, dates, number = _shared_strings(zf), _date_styles(zf), 0
+            with zf.open(_first_sheet(zf)) as file:
+                for row in _elements(file, f"{{{_NS['m']}}}row"):
+                    number = int(row.get("r", number + 1))
+                    cells: dict[int, str | None] = {}
+                    for c in row.findall("m:c", _NS):
+                        at = _column(c.get("r")) if c.get("r") else max(cells, default=-1) + 1
+                        cells[at] = _cell(c, strings, dates)
+                    if any(cells.values()):
+                        yield number, [cells.get(i) for i in range(max(cells) + 1)]
+    except (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, AttributeError) as error:
+        raise DamagedWorkbook(f"{type(error).__name__}: {error}") from error
 
 
 def _decoder(columns: list[str], line_column: str | None):
@@ -137,21 +167,17 @@ def _decoder(columns: list[str], line_column: str | None):
         for batch in batches:
             for content in batch["content"]:
                 rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
                 # A blank header is named by its position ("...5" for the fifth column).
-                header = [normalize_name(h if h else f"...{i + 1}") for i, h in enumerate(rows[0][1])]
-                unclear = [c for c in columns if header.count(c) != 1]
+                header = [normalize_name(h if h else f"...{i + 1}") for i, h in enumerate(next(rows, (1, []))[1])]
+                unclear = [c for c in columns if header.count(c) != 1] if header else []
                 if unclear:
                     raise ValueError(f"workbook lacks or repeats declared columns: {unclear}")
                 where = {h: i for i, h in enumerate(header)}
-                data = {
-                    c: [vals[where[c]] if where[c] < len(vals) else None for _, vals in rows[1:]]
-                    for c in columns
-                }
-                if line_column:
-                    data[line_column] = [r for r, _ in rows[1:]]
-                yield pd.DataFrame(data, columns=columns + ([line_column] if line_column else []))
+                while some := list(islice(rows, BATCH_ROWS)):
+                    data = {c: [vals[where[c]] if where[c] < len(vals) else None for _, vals in some] for c in columns}
+                    if line_column:
+                        data[line_column] = [r for r, _ in some]
+                    yield pd.DataFrame(data, columns=columns + ([line_column] if line_column else []))
 
     return decode
 

@@ -14,6 +14,7 @@ import tempfile
 import pytest
 
 from cohortscan import jobs
+from cohortscan.plans import genetics
 from cohortscan.sources.tables import RAW_SCHEMAS, table_path
 
 D = datetime.date
@@ -126,3 +127,9 @@ def test_published_features_replace_earlier_runs(spark, folder):
     second = jobs.write_patient_features(spark, folder, target=target)
     assert first.count() == second.count() == 4
     assert second.columns == jobs.patient_features(spark, folder).columns
+
+
+def test_allele_frequencies_without_typed_patients(spark):
+    one = spark.createDataFrame([(1, 15, None)], "patient_id long, drb1_allele_1 int, drb1_allele_2 int")
+    (row,) = genetics.allele_frequencies(one).collect()
+    assert (row.allele, row.patients, row.carriers, row.allele_frequency, row.carrier_frequency) == (15, 0, 0, None, None)

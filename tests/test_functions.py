@@ -32,6 +32,7 @@ def test_flags_identifiers_alleles_courses(spark):
     assert one_column(spark, ["012345678", "000", "PENDIENTE", "123.0", None], cleaning.digits_identifier) == [
         "12345678", "0", None, None, None]
     assert one_column(spark, ["15.7", "03", "15:01", "X", "", "-3.5"], cleaning.truncated_int) == [15, 3, None, None, None, -3]
+    assert one_column(spark, ["15.99999999999", "-0.9999999999999", ".5", "-7.", "99999999999"], cleaning.truncated_int) == [15, 0, 0, -7, None]
     assert one_column(spark, ["1", "02", "4", "7", "0", "9", "?", ""], cleaning.disease_course) == [
         "RR", "RR", "SP-R", "PP-R", None, None, None, None]
 

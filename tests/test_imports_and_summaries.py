@@ -54,6 +54,21 @@ def test_typing_workbooks_with_a_missing_column(spark):
     assert [r.missing_column for r in spark.read.parquet(f"{latest}/rejected").collect()] == ["tipatge_hla_drb1_2"]
 
 
+def test_damaged_files_are_listed_and_give_no_rows(spark, monkeypatch):
+    # Made-up files: no workbook at all, and a sheet that breaks off after its first batch of rows.
+    monkeypatch.setattr(raw_files, "BATCH_RECORDS", 1)
+    head = [None, "Codi EDM", "Mostra", "Nombre paciente", None, "Tipatge HLA-DRB1 1", "Tipatge HLA-DRB1 2"]
+    good = workbook(head, ["1", "55", "m", "Perez", "Ana", "15", "3"], ["2", "56", "m", "Roca", "Joan", "4", "3"])
+    broken = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(broken, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)[:-200] if "sheet1" in name else old.read(name))
+    files = [(1, "a.xlsx", good), (2, "b.xlsx", b"no workbook"), (3, "c.xlsx", broken.getvalue())]
+    assert {r.file_no for r in raw_files.import_typings(spark.createDataFrame(files, FILES)).collect()} == {1}
+    latest = writers.latest_version(spark, writers.output_root(spark, "imported_typings"))
+    assert {(r.file_no, r.missing_column) for r in spark.read.parquet(f"{latest}/rejected").collect()} == {(n, c) for n in (2, 3) for c in raw_files.TYPING_COLUMNS}
+
+
 def test_every_patient_has_one_reason(spark):
     people = [(True, 1), (None, 1), (False, None), (False, 9), (False, 2), (False, 1), (False, 1)]
     typings = [(1, 1, 15, 3), (2, 1, None, None), (3, 2, 4, None), (4, None, 1, 1)]

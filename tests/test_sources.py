@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import io
 import random
+import subprocess
+import sys
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -177,7 +180,40 @@ def test_sheet_rows_decodes_cell_kinds(tmp_path):
     path = str(tmp_path / "w.xlsx")
     write_xlsx(path, [(1, ["A", None, "C"]), (3, [1.5, datetime.date(2020, 2, 29), "01"])])
     with open(path, "rb") as f:
-        assert sheet_rows(f.read()) == [(1, ["A", None, "C"]), (3, ["1.5", "29/02/2020", "01"])]
+        assert list(sheet_rows(f.read())) == [(1, ["A", None, "C"]), (3, ["1.5", "29/02/2020", "01"])]
+
+
+def rewritten(path: str, part: str, text: str) -> bytes:
+    """The workbook at ``path`` with one part replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, text if name == part else old.read(name))
+    return out.getvalue()
+
+
+def test_cells_without_references_and_with_pronunciation(tmp_path):
+    # Made-up cells: the format allows leaving out where rows and cells stand.
+    path = str(tmp_path / "w.xlsx")
+    write_xlsx(path, [(1, ["x"])])
+    spoken = "<r><t>\u6771</t></r><r><t>B</t></r><rPh sb=\"0\" eb=\"1\"><t>\u30d2\u30ac\u30b7</t></rPh>"
+    cells = f'<row><c t="inlineStr"><is>{spoken}</is></c><c><v>2</v></c></row><row r="5"><c r="C5"><v>7</v></c><c><v>8</v></c></row><row><c><v>9</v></c></row>'
+    content = rewritten(path, "xl/worksheets/sheet1.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{cells}</sheetData></worksheet>')
+    assert list(sheet_rows(content)) == [(1, ["\u6771B", "2"]), (5, [None, None, "7", "8"]), (6, ["9"])]
+
+
+def test_a_sheet_of_a_million_rows_takes_little_memory(tmp_path):
+    path = str(tmp_path / "w.xlsx")
+    write_xlsx(path, [(1, ["x"])])
+    rows = "".join(f"<row><c><v>{i}</v></c><c><v>15</v></c></row>" for i in range(1_000_000))
+    (tmp_path / "big.xlsx").write_bytes(rewritten(path, "xl/worksheets/sheet1.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'))
+    code = (
+        "import resource, sys; from cohortscan.sources.workbooks import sheet_rows; "
+        "print(sum(1 for _ in sheet_rows(open(sys.argv[1], 'rb').read())), resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)"
+    )
+    done = subprocess.run([sys.executable, "-c", code, str(tmp_path / "big.xlsx")], capture_output=True, text=True, check=True)
+    count, megabytes = map(int, done.stdout.split())
+    assert count == 1_000_000 and megabytes < 500
 
 
 def test_genotype_workbook_round_trip(spark, small, tmp_path):
