@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortscan.llm.rows import numbered
 from cohortscan.llm.words import hashed_words, shingle_sets, slices, utf8_column
 from cohortscan.session import ship, stored
 
@@ -141,14 +142,16 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; ``n_chars`` follows where there is one.
 
-    A document is identified by ``doc_id``; columns and rows stay as they are,
-    and texts without secrets are unchanged.
+    Each row is changed by the spans of its own text, also where ``doc_id`` is
+    null or repeated. Columns and rows stay as they are, and texts without
+    secrets are unchanged.
     """
-    found = find_secrets(docs).where(F.size("secrets") > 0).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(found, docs["doc_id"] == found["_doc_id"], "left")
+    rows = numbered(docs)
+    found = find_secrets(rows.select(F.col("row").alias("doc_id"), "doc.text", F.col("doc.doc_id").alias("repository"), "doc.source"), repository="repository")
+    joined = rows.join(found.where(F.size("secrets") > 0).withColumnRenamed("doc_id", "row"), "row", "left")
     # Kept pieces between the spans; overlapping spans are covered up to the furthest end.
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    text = F.col("text")
+    text = F.col("doc.text")
     cut = F.aggregate(
         "secrets",
         start,
@@ -160,7 +163,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         ),
         lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))),
     )
-    out = joined.withColumn("text", F.when(F.col("secrets").isNotNull(), cut).otherwise(text))
+    changed = F.col("secrets").isNotNull()
+    out = joined.select("doc", changed.alias("changed"), F.when(changed, cut).otherwise(text).alias("clean"))
+    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("secrets").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("changed"), F.length("clean").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars"))
+    return out.select(*(value.alias(c) for c, value in columns.items()))
