@@ -1,18 +1,18 @@
-"""Removal of repeated passages by hashes of word windows, indexed in blocks.
+"""Removal of repeated passages by relative Lempel-Ziv parsing against indexed reference blocks.
 
 A passage of 13 words is a repeat if it also starts in a document with a smaller
 id. Documents are cut into phrases: runs of passages that share the same anchor,
-the least hash of the four-word sequences inside. Equal passages have equal
+the least hash of the three-word sequences inside. Equal passages have equal
 anchors, so the reference text is indexed in blocks by anchor, and a document's
 phrases need to be parsed only against the blocks that hold their anchors.
 Where very many distinct passages share an anchor, as around a common phrase, each
 passage is its own anchor instead, so that no block outgrows a task.
 
-Within a block, phrases come in the order of their documents. Each is split into
-the longest runs of passages that earlier documents hold, be it the same one or
-several. These factors end at phrase boundaries; as every passage belongs to
-exactly one phrase, those across a boundary of words are checked as well, and the
-union of a document's factors is its repeated text.
+Within a block, phrases come in the order of their documents, and the text that
+none before had joins the reference. A phrase is parsed greedily: the first known
+passage points to a place in the reference, and the factor goes on as long as the
+two agree. Where it ends, the next passage, which lies across the boundary, is
+looked up on its own. The union of a document's factors is its repeated text.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ from cohortscan.llm.words import hashed_words, mix, windows
 from cohortscan.session import ship
 
 PASSAGE_WORDS = 13
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 3
 #: Bytes of a passage's hash. Nothing else tells the passages of an anchor apart, so all are kept.
 HASH_BYTES = 8
 #: An anchor of more distinct passages than this is crowded; one of ``SAMPLED`` is counted, in one of ``SAMPLED`` documents.
 CROWD, SAMPLED = 100_000, 16
 
-_PHRASES = "anchor long, doc_id long, start int, passages binary"
+#: ``place`` holds the anchor in its upper 32 bits and the phrase's first passage in the lower ones.
+_PHRASES = "place long, doc_id long, passages binary"
 _FACTORS = "doc_id long, start int, passages int"
 
 
@@ -59,19 +60,19 @@ def _phrases(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator
             if not len(at):
                 continue
             anchors = _least_of_next(windows(words, ANCHOR_WORDS)[0], PASSAGE_WORDS - ANCHOR_WORDS + 1)[at]
+            anchors >>= np.uint64(32)
             if len(crowded):
-                anchors = np.where(np.isin(anchors, crowded), mix(passages[at]), anchors)
+                anchors = np.where(np.isin(anchors, crowded), mix(passages[at]) >> np.uint64(32), anchors)
             text = np.searchsorted(words.bounds, at, "right") - 1
             first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]))
             ends = np.append(first, len(at)) * HASH_BYTES
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchors[first].view(np.int64)),
+                    pa.array((anchors[first] << np.uint64(32) | (at[first] - words.bounds[text[first]]).astype(np.uint64)).view(np.int64)),
                     batch["doc_id"].take(pa.array(words.first_row + text[first])),
-                    pa.array(at[first] - words.bounds[text[first]], pa.int32()),
                     pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(passages[at])]),
                 ],
-                ["anchor", "doc_id", "start", "passages"],
+                ["place", "doc_id", "passages"],
             )
 
 
@@ -79,7 +80,7 @@ def _sampled_passages(batches: Iterator[pa.RecordBatch], share: int) -> Iterator
     """Anchor and hash of the passages whose hash is a multiple of ``share``, once for each part of a batch."""
     for part in _phrases(batches, np.zeros(0, np.uint64)):
         passages = np.frombuffer(part["passages"].buffers()[2], np.uint64)
-        anchors = np.repeat(part["anchor"].to_numpy(), pc.binary_length(part["passages"]).to_numpy() // HASH_BYTES)
+        anchors = np.repeat(part["place"].to_numpy() >> 32, pc.binary_length(part["passages"]).to_numpy() // HASH_BYTES)
         passages, first = np.unique(passages, return_index=True)
         kept = passages % np.uint64(share) == 0
         yield pa.RecordBatch.from_arrays([pa.array(anchors[first[kept]]), pa.array(passages[kept].view(np.int64))], ["anchor", "passage"])
@@ -93,41 +94,63 @@ def crowded_anchors(docs: DataFrame) -> np.ndarray:
     share = SAMPLED
     passages = docs.sample(1 / share, seed=0).mapInArrow(lambda batches: _sampled_passages(batches, share), "anchor long, passage long")
     sizes = passages.distinct().groupBy("anchor").count()
-    return sizes.where(F.col("count") * share**2 > CROWD).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+    return sizes.where(F.col("count") * share**2 > CROWD).select("anchor").toArrow()["anchor"].to_numpy().astype(np.uint32).astype(np.uint64)
+
+
+def _parse(known: np.ndarray, owner: np.ndarray, phrase: np.ndarray, new: int, source: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First passages and lengths of the factors of all phrases from position ``new`` of ``known`` on.
+
+    ``known`` has the passages of the reference and of the phrases, one phrase
+    after the other; ``source`` is where each passage of the phrases stands first.
+    """
+    own = phrase[new:]
+    repeat = owner[source] < owner[new:]
+    begins = np.flatnonzero(repeat & ~(np.concatenate([[False], repeat[:-1]]) & np.concatenate([[False], own[1:] == own[:-1]])))
+    while len(begins):
+        start, lengths, growing = source[begins], np.ones(len(begins), np.int64), np.arange(len(begins))
+        while len(growing):
+            here, there = begins[growing] + lengths[growing], start[growing] + lengths[growing]
+            inside = here < len(own)
+            growing, here, there = growing[inside], here[inside], there[inside]
+            same = (own[here] == own[begins[growing]]) & (phrase[there] == phrase[start[growing]]) & (known[there] == known[new + here])
+            growing = growing[same]
+            lengths[growing] += 1
+        yield begins, lengths
+        # A factor may end where another part of the reference goes on.
+        ends = begins + lengths
+        begins, ends = begins[ends < len(own)], ends[ends < len(own)]
+        begins = ends[(own[ends] == own[begins]) & repeat[ends]]
 
 
 def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parses phrases sorted by anchor and document; holds the passages of one anchor between batches."""
-    anchor, known, owner = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    """Parses phrases sorted by anchor and document; holds the reference of one anchor between batches."""
+    anchor, known, owner, phrase = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, docs, starts = (batch[k].to_numpy() for k in ("anchor", "doc_id", "start"))
+        places, docs = batch["place"].to_numpy(), batch["doc_id"].to_numpy()
+        anchors, starts = places >> 32, places & 0xFFFFFFFF
         counts = pc.binary_length(batch["passages"]).to_numpy() // HASH_BYTES
         offsets = np.frombuffer(batch["passages"].buffers()[1], np.int32)[batch["passages"].offset :]
         data = np.frombuffer(batch["passages"].buffers()[2], np.uint8)[offsets[0] : offsets[batch.num_rows]]
         row = np.repeat(np.arange(batch.num_rows), counts)
-        keys = mix(data.view(np.uint64) ^ mix(anchors.view(np.uint64))[row])
         if anchor != anchors[0]:
-            known, owner = known[:0], owner[:0]
-        # What an earlier batch holds comes first, so the first of equal keys has the smallest document.
-        every, holders = np.concatenate([known, keys]), np.concatenate([owner, docs[row]])
-        distinct, first, which = np.unique(every, return_index=True, return_inverse=True)
-        repeat = holders[first][which[len(known) :]] < docs[row]
-        anchor = anchors[-1]
-        last = np.concatenate([np.full(len(known), anchors[0] == anchor), (anchors == anchor)[row]])[first]
-        known, owner = distinct[last], holders[first][last]
-
-        # Longest runs of repeated passages within a phrase.
-        begins = repeat & ~(np.concatenate([[False], repeat[:-1]]) & np.concatenate([[False], row[1:] == row[:-1]]))
-        ends = repeat & ~(np.concatenate([repeat[1:], [False]]) & np.concatenate([row[1:] == row[:-1], [False]]))
-        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-        if len(begins):
-            inner = begins - (np.cumsum(counts) - counts)[row[begins]]
+            known, owner, phrase = known[:0], owner[:0], phrase[:0]
+        # What an earlier batch left comes first, so a passage stands first in its smallest document.
+        new = len(known)
+        known, owner = np.concatenate([known, data.view(np.uint64)]), np.concatenate([owner, docs[row]])
+        phrase = np.concatenate([phrase, phrase[-1:].max(initial=0) + 1 + row])
+        _, first, which = np.unique(known, return_index=True, return_inverse=True)
+        for begins, lengths in _parse(known, owner, phrase, new, first[which[new:]]):
+            own = row[begins]
+            inner = begins - (np.cumsum(counts) - counts)[own]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[row[begins]]), pa.array(starts[row[begins]] + inner, pa.int32()), pa.array(ends - begins + 1, pa.int32())],
-                ["doc_id", "start", "passages"],
+                [pa.array(docs[own]), pa.array(starts[own] + inner, pa.int32()), pa.array(lengths, pa.int32())], ["doc_id", "start", "passages"]
             )
+        anchor = anchors[-1]
+        last = np.concatenate([np.full(new, anchors[0] == anchor), (anchors == anchor)[row]])
+        kept = np.sort(first[last[first]])
+        known, owner, phrase = known[kept], owner[kept], phrase[kept]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +205,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null")
     crowded = crowded_anchors(known)
     phrases = known.mapInArrow(lambda batches: _phrases(batches, crowded), _PHRASES)
-    factors = phrases.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_factor, _FACTORS)
+    anchor = F.shiftright("place", 32)
+    factors = phrases.repartition(anchor).sortWithinPartitions(anchor, "doc_id").mapInArrow(_factor, _FACTORS)
     by_doc = factors.groupBy("doc_id").agg(F.collect_set(F.struct("start", "passages")).alias("factors"))
     joined = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "factors")
     return joined.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
