@@ -22,10 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.llm.words import hashed_words, mix, windows
+from cohortscan.llm.words import hashed_words, mix, utf8_column, windows
 from cohortscan.session import ship
 
 PASSAGE_WORDS = 13
@@ -153,10 +154,20 @@ def _factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, owner, phrase = known[kept], owner[kept], phrase[kept]
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to their factors; a null text is an empty one."""
+    compress = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        data, offsets = utf8_column(batch["text"])
+        texts = [compress(data[a:b].tobytes()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         factors = batch["factors"]
-        for words in hashed_words(batch["text"]):
+        for words in hashed_words(pa.array((decompress(t.as_py()) for t in batch["packed"]), pa.large_binary()).cast(pa.large_string())):
             own = factors.slice(words.first_row, len(words))
             text = np.repeat(np.arange(len(words)), pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False))
             flat = own.flatten()
@@ -208,5 +219,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     anchor = F.shiftright("place", 32)
     factors = phrases.repartition(anchor).sortWithinPartitions(anchor, "doc_id").mapInArrow(_factor, _FACTORS)
     by_doc = factors.groupBy("doc_id").agg(F.collect_set(F.struct("start", "passages")).alias("factors"))
-    joined = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "factors")
+    packed = docs.mapInArrow(_compress, "doc_id long, packed binary")
+    joined = packed.join(by_doc, "doc_id", "left").select("doc_id", "packed", "factors")
     return joined.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
