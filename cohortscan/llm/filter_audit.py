@@ -26,6 +26,9 @@ from cohortscan.session import ship, stored
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS, SYMBOLS = 200, 50, 2, b"#$%&*|"
 
+#: Keys over which the copies of one text are dealt.
+SHARES = 16
+
 _SETS = 1 << len(FILTERS)
 _CAPITAL = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -169,9 +172,12 @@ def audit_filters(docs: DataFrame, labels: DataFrame, part: str = "source") -> D
     judged = stored(texts.mapInArrow(_judge, _JUDGED))
     # Only texts of several documents are joined back; the rest have no earlier one.
     earliest = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    # A text may be a large share of all documents; its rows are dealt over several keys.
+    earliest = earliest.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dealt = judged.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     repeated = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).cast("int") * (1 << FILTERS.index("E"))
-    documents = judged.join(earliest, "digest", "left").join(marks, "doc_id", "left").select(
+    documents = dealt.join(earliest, ["digest", "share"], "left").join(marks, "doc_id", "left").select(
         "part", (F.col("fails") + repeated).alias("fails"), *(F.coalesce(k, F.lit(False)).alias(k) for k in ("good", "toxic"))
     )
     counts = documents.mapInArrow(_count_survivors, _SURVIVORS).groupBy("part", "filters").agg(*(F.sum(k).alias(k) for k in ("kept", "good", "toxic")))
