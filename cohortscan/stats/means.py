@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortscan.session import stored
 from cohortscan.stats.cells import CELL
 from cohortscan.stats.distributions import (
     chi2_sf_udf,
@@ -89,18 +90,31 @@ def welch_t_test(moments: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def range_totals(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``counts`` dealt out by ranges of (outcome, value), and how many patients each range has before it.
+
+    The first table has a column ``range``; the second one row per outcome and range.
+    """
+    ranges = stored(counts.repartitionByRange("outcome", "value").withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("outcome").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("outcome", "range").agg(F.sum("t").alias("total"))
+    return ranges, totals.select("outcome", "range", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+
+
 def pooled_ranks(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mid-rank of each distinct value per outcome, and the tie term per outcome.
 
     ``values`` is one row per (patient, outcome); every cell of an outcome
     pools the same typed patients, so ranks are computed once per outcome.
+    Values are ranked range by range, with the totals of earlier ranges carried
+    over, so an outcome of very many distinct values keeps many tasks busy.
     """
     counts = values.groupBy("outcome", "value").agg(F.count(F.lit(1)).alias("t"))
-    w = Window.partitionBy("outcome").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum", F.sum("t").over(w)).select(
-        "outcome", "value", (F.col("cum") - (F.col("t") - 1) / 2.0).alias("midrank")
-    )
-    ties = counts.groupBy("outcome").agg(
+    ranges, before = range_totals(counts)
+    w = Window.partitionBy("outcome", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to = ranges.withColumn("cum", F.sum("t").over(w)).join(before, ["outcome", "range"])
+    ranked = up_to.select("outcome", "value", (F.col("before") + F.col("cum") - (F.col("t") - 1) / 2.0).alias("midrank"))
+    ties = ranges.groupBy("outcome").agg(
         F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("ties"), F.sum("t").alias("pooled")
     )
     return ranked, ties

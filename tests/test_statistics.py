@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscan.stats import means, models, props, survival
 from cohortscan.stats.distributions import gamma_steps
@@ -56,6 +57,25 @@ def test_welch(spark):
     assert (r.ci_low, r.ci_high) == pytest.approx((-3.365483, 0.205483), abs=1e-6)
 
 
+def test_ranks_of_many_values_are_spread_over_tasks(spark):
+    rng = np.random.default_rng(2)
+    outcomes = {name: np.round(rng.normal(size=4000), 3) for name in ("a", "b")}
+    values = spark.createDataFrame([(k, float(v)) for k, vals in outcomes.items() for v in vals], "outcome string, value double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = values.groupBy("outcome", "value").agg(F.count("*").alias("t"))
+        assert means.range_totals(counts)[1].groupBy("outcome").count().agg(F.min("count")).first()[0] > 2
+        ranked, ties = means.pooled_ranks(values)
+        found = {(r.outcome, r.value): r.midrank for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for name, vals in outcomes.items():
+        ordered = np.sort(vals)
+        for v in np.unique(vals):
+            assert found[name, v] == (np.searchsorted(ordered, v) + 1 + np.searchsorted(ordered, v, "right")) / 2
+    assert {r.outcome: r.pooled for r in ties.collect()} == {"a": 4000, "b": 4000}
+
+
 def test_rank_sum_normal_with_ties(spark):
     h = hist_frame(spark, SLEEP)
     ranked, ties = means.pooled_ranks(values_frame(spark, SLEEP))
