@@ -1,8 +1,10 @@
-"""Groups of rows that arrive sorted, one at a time, and pairwise links inside them.
+"""Links between the rows of groups of any size, and the components that they make.
 
-A group of any size is dealt out in tiles: its rows fall into blocks of bounded
-size, and each pair of blocks is one tile. Every pair of rows meets in a tile,
-no pair is ever written, and no task holds more than two blocks.
+Rows of a group fall into blocks of bounded size. First each block is compared
+within itself and with a few representatives of its group, which joins most
+copies at a cost in proportion to the group. Only rows that stay apart from the
+group's largest component then meet all others, in tiles of two blocks. Pairs
+that are left out are joined already, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortscan.llm.components import connected_components
+from cohortscan.session import stored
+
+#: Representatives that each block of a large group is compared with, besides the smallest row.
+REPRESENTATIVES = 15
+
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups and the bounds of each, from rows sorted by the integer column ``key``."""
@@ -39,16 +47,50 @@ def _bounds(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
-def tiled(members: DataFrame, key: str, node: str, blocks: Column) -> DataFrame:
-    """``members`` with ``tile`` in place of ``key``, each row once for each tile of its group.
+def _block(seed: int, blocks: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(blocks))
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _with_representatives(members: DataFrame) -> DataFrame:
+    """Each row in the tile of its own block, and representatives in those of all blocks of their group."""
+    more = F.least(F.lit(REPRESENTATIVES), F.floor(F.col("n") / F.col("blocks")) - 1)
+    chosen = (F.col("doc_id") == F.col("least")) | (F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.col("n")) < more)
+    block = F.explode(F.when(chosen, _numbers("blocks")).otherwise(F.array(_block(7, "blocks"))))
+    return members.select("group", "doc_id", block.alias("block")).select("doc_id", F.xxhash64("group", "block").alias("tile"))
+
+
+def _with_rows_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Tiles in which rows outside of their group's largest component meet all rows of the group."""
+    joined = members.join(components, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = joined.groupBy("group", "component").agg(F.count("*").alias("rows"), F.sum("weight").alias("part"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("rows", "component", "part")).alias("main"), F.sum("part").alias("all"), F.count("*").alias("parts"))
+    rest = F.ceil(F.col("all") - F.col("main.part"))
+    largest = largest.where("parts > 1").select("group", F.col("main.component").alias("main"), F.greatest(F.lit(1), rest).cast("long").alias("rests"))
+    rows = joined.join(largest, "group").withColumns({"own": _block(7, "blocks"), "rest": _block(13, "rests")})
+    among_all = F.transform(_numbers("rests"), lambda rest: F.struct(F.col("own").alias("own"), rest.alias("rest")))
+    among_rest = F.transform(_numbers("blocks"), lambda own: F.struct(own.alias("own"), F.col("rest").alias("rest")))
+    tiles = F.when(F.col("component") == F.col("main"), among_all).otherwise(F.array_union(among_all, among_rest))
+    return rows.select("group", "doc_id", F.explode(tiles).alias("at")).select("doc_id", F.xxhash64("group", "at.own", "at.rest").alias("tile"))
+
+
+def linked_components(members: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of the rows that are linked within groups, as ``connected_components`` gives them.
 
-    A group in ``blocks`` blocks has a tile for each pair of blocks and for each block alone.
+    ``members`` has ``group`` and ``doc_id``, the row's ``weight`` as a share of
+    a block, and of its group the number of rows ``n``, of ``blocks`` and the
+    ``least`` doc_id. ``links`` gets rows of ``doc_id`` and ``tile`` and returns
+    edges that join the linked rows of each tile.
     """
-    own = F.pmod(F.xxhash64(F.lit(7), F.col(node)), F.col("_blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
-    rows = members.withColumn("_blocks", blocks.cast("long")).withColumn("_own", own).withColumn("_other", other)
-    tile = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return rows.withColumn("tile", tile).drop(key, "_blocks", "_own", "_other")
+    components = connected_components(links(_with_representatives(members)))
+    large = stored(members.where("blocks > 1"))
+    if large.isEmpty():
+        return components
+    more = stored(links(_with_rows_apart(large, components)))
+    return components if more.isEmpty() else connected_components(more.toDF("node", "component").unionAll(components))
 
 
 def star_links(nodes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

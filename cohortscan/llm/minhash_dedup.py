@@ -8,8 +8,9 @@
 4. Within candidate groups, full shingle sets are compared. The links that hold
    give the components, by alternating large-star and small-star steps.
 
-Buckets and groups of any size are dealt out in tiles (see ``groups``), and
-only edges that join components are written, never all pairs.
+Buckets and groups of any size are dealt out in tiles, at a cost in proportion
+to their near copies (see ``groups``), and only edges that join components are
+written, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.llm.components import connected_components
-from cohortscan.llm.groups import links_by_group, tiled
+from cohortscan.llm.groups import linked_components, links_by_group
 from cohortscan.llm.words import hashed_words, mix, shingle_sets
 from cohortscan.session import ship, stored
 
@@ -154,17 +154,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     in_bands = single.select("doc_id", F.explode("bands").alias("band"))
     buckets = in_bands.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     # Bands in which the same documents meet are read once.
-    buckets = buckets.where("n > 1").groupBy("n", "least", "members").agg(F.min("band").alias("band")).select("band", "n")
-    meeting = tiled(in_bands.join(buckets, "band"), "band", "doc_id", F.ceil(F.col("n") / BLOCK_ROWS)).drop("n")
-    signed = meeting.join(single.select("doc_id", "signature"), "doc_id").repartition("tile").sortWithinPartitions("tile")
-    candidates = connected_components(signed.mapInArrow(_similar_signatures(similarity), "a long, b long"))
-
-    sized = candidates.withColumnRenamed("node", "doc_id").join(single.select("doc_id", "n_shingles"), "doc_id")
-    totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("n"))
-    blocks = F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_ROWS))
-    groups = tiled(sized.join(totals, "component"), "component", "doc_id", blocks).select("doc_id", "tile")
-    read = groups.join(docs, "doc_id").repartition("tile").sortWithinPartitions("tile")
-    found = connected_components(read.mapInArrow(_similar_sets(percent), "a long, b long"))
+    buckets = buckets.where("n > 1").groupBy("n", "least", "members").agg(F.min("band").alias("band"))
+    buckets = buckets.select(F.col("band").alias("group"), "n", "least", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"), F.lit(1 / BLOCK_ROWS).alias("weight"))
+    meeting = in_bands.withColumnRenamed("band", "group").join(buckets, "group")
+
+    def similar_signatures(tiles: DataFrame) -> DataFrame:
+        signed = tiles.join(single.select("doc_id", "signature"), "doc_id").repartition("tile").sortWithinPartitions("tile")
+        return signed.mapInArrow(_similar_signatures(similarity), "a long, b long")
+
+    candidates = linked_components(meeting, similar_signatures)
+
+    weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ROWS))
+    sized = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).join(single.select("doc_id", weight.alias("weight")), "doc_id")
+    totals = sized.groupBy("group").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.ceil(F.sum("weight")).alias("blocks"))
+
+    def similar_sets(tiles: DataFrame) -> DataFrame:
+        read = tiles.join(docs, "doc_id").repartition("tile").sortWithinPartitions("tile")
+        return read.mapInArrow(_similar_sets(percent), "a long, b long")
+
+    found = linked_components(sized.join(totals, "group"), similar_sets)
 
     named = classes.join(found, F.col("first") == F.col("node"), "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
