@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,18 +49,31 @@ ENDS = {
 } | {tag: (frozenset(["p"]), frozenset(["table", "td", "th", "li", "div", "article", "section", "blockquote", "button"])) for tag in BLOCKS - frozenset("html body li dt dd tr caption".split())}
 ENDS |= {"thead": ENDS["tbody"], "tfoot": ENDS["tbody"]}
 
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
+#: Rows that ``visibility: collapse`` takes out of a table; elsewhere it hides like ``hidden``.
+COLLAPSIBLE = frozenset("tr thead tbody tfoot".split())
+#: The most columns and rows that HTML lets a cell span.
+MOST_COLUMNS, MOST_ROWS = 1_000, 65_534
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("children", "hidden", "start", "tag")
+    """An element. ``hidden`` takes all of it out of the page; ``visible`` is its own visibility, None if inherited."""
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start = tag, hidden, start
+    __slots__ = ("children", "hidden", "span", "start", "tag", "visible")
+
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, visible: bool | None = None, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.start, self.visible, self.span = tag, hidden, start, visible, span
         self.children: list[Node | str] = []
 
 
+def _span(given: dict[str, str | None]) -> tuple[int, int]:
+    """Columns and rows of a cell. No rows mean all that are left."""
+    columns, rows = (re.match(r"\s*([0-9]{1,9})", given.get(name) or "") for name in ("colspan", "rowspan"))
+    return min(MOST_COLUMNS, int(columns[1]) if columns else 1) or 1, min(MOST_ROWS, int(rows[1]) if rows else 1) or MOST_ROWS
+
+
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page; unclosed and stray tags never fail."""
 
@@ -118,9 +134,13 @@ class TreeBuilder(HTMLParser):
                     break
         given = dict(attrs)
         foreign = self._in_foreign()
-        hidden = tag in HIDDEN or (foreign and tag in HIDDEN_PARTS) or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
+        style = given.get("style") or ""
+        visibility = (_VISIBILITY.findall(style) or [""])[-1].lower()
+        hidden = tag in HIDDEN or (foreign and tag in HIDDEN_PARTS) or "hidden" in given or bool(_NOT_DISPLAYED.search(style))
+        hidden = hidden or (visibility == "collapse" and tag in COLLAPSIBLE)
         start = given.get("start") or ""
-        node = Node(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        number = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        node = Node(tag, hidden, number, visibility == "visible" if visibility else None, _span(given) if tag in CELL else (1, 1))
         if tag == "select":
             size = (given.get("size") or "").strip()
             self.lists, self.shown = "multiple" in given or (size.isdecimal() and int(size) > 1), None
@@ -199,7 +219,7 @@ class Layout:
         self.gap = max(self.gap, lines)
 
     def result(self) -> str:
-        return re.sub(r"[ \t]+(?=\n|\Z)", "", "".join(self.parts)).strip("\n")
+        return "\n".join(line.rstrip(" \t") for line in "".join(self.parts).split("\n")).strip("\n")
 
 
 def _width(text: str) -> int:
@@ -208,19 +228,50 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells with columns of equal width, two blanks apart; a cell may have several lines."""
-    widths: list[int] = []
+@dataclass
+class Cell:
+    text: str
+    columns: int = 1
+    rows: int = 1
+    start: int = 0
+
+
+def _place(rows: list[list[Cell]]) -> None:
+    """Gives each cell the first column that no cell before it or reaching down from above takes."""
+    above: list[tuple[int, int, int]] = []
     for cells in rows:
-        widths += [0] * (len(cells) - len(widths))
-        for k, cell in enumerate(cells[:-1]):
-            widths[k] = max(widths[k], *(_width(line) for line in cell.split("\n")))
+        taken, at, column = sorted(above), 0, 0
+        for cell in cells:
+            while at < len(taken) and taken[at][0] <= column:
+                column = max(column, taken[at][1])
+                at += 1
+            cell.start, column = column, column + cell.columns
+        above = [(start, end, left - 1) for start, end, left in above if left > 1]
+        above += [(cell.start, cell.start + cell.columns, cell.rows - 1) for cell in cells if cell.rows > 1]
+
+
+def _aligned(rows: list[list[Cell]]) -> str:
+    """Rows of cells in columns two blanks apart; a cell may have several lines and span columns and rows."""
+    _place(rows)
+    # Only columns in which a cell starts matter, however many are spanned.
+    starts = sorted({cell.start for cells in rows for cell in cells})
+    widths = [0] * len(starts)
+    # A cell needs room only if another one follows in its row. Narrow cells come first, wider ones widen their last column.
+    followed = [(bisect_left(starts, c.start), bisect_left(starts, c.start + c.columns), c) for cells in rows for c in cells[:-1]]
+    for first, end, cell in sorted(followed, key=lambda x: x[1] - x[0]):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(0, max(map(_width, cell.text.split("\n"))) - room)
+    offsets = dict(zip(starts, accumulate((width + 2 for width in widths), initial=0), strict=False))
     lines = []
     for cells in rows:
-        split = [cell.split("\n") for cell in cells]
-        for n in range(max(map(len, split), default=0)):
-            line = [s[n] if n < len(s) else "" for s in split]
-            lines.append("  ".join(text + " " * (widths[k] - _width(text) if k < len(line) - 1 else 0) for k, text in enumerate(line)).rstrip())
+        split = [(offsets[cell.start], cell.text.split("\n")) for cell in cells]
+        for n in range(max((len(parts) for _, parts in split), default=0)):
+            line, width = [], 0
+            for offset, parts in split:
+                if n < len(parts) and parts[n]:
+                    line += [" " * (offset - width), parts[n]]
+                    width = offset + _width(parts[n])
+            lines.append("".join(line).rstrip())
     return "\n".join(lines)
 
 
@@ -229,20 +280,20 @@ def render(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    # Each frame: node, next child, its layout, rows of the enclosing table, list items so far, preformatted?
+    # Each frame: node, next child, its layout, rows of the enclosing table, list items so far, preformatted?, visible?
     layout = Layout()
-    stack: list[list] = [[builder.root, 0, layout, None, 0, False]]
+    stack: list[list] = [[builder.root, 0, layout, None, 0, False, True]]
     depth = 0
     while stack:
         frame = stack[-1]
-        node, at, layout, rows, _, pre = frame
+        node, at, layout, rows, _, pre, shown = frame
         if at == len(node.children):
             stack.pop()
             if node.tag in ("td", "th") and rows is not None:
-                rows[-1].append(layout.result())
+                rows[-1].append(Cell(layout.result(), *node.span))
             elif node.tag == "table":
                 outer = stack[-1][2] if stack else layout
-                outer.text(_aligned([r for r in rows if r]), True)
+                outer.text(_aligned(rows), True)
                 outer.line(2)
             elif node.tag in BLOCKS:
                 layout.line(2 if node.tag in SPACED and not (depth > 1 and node.tag in ("ul", "ol")) else 1)
@@ -251,24 +302,26 @@ def render(html: str | None) -> str:
         frame[1] += 1
         child = node.children[at]
         if isinstance(child, str):
-            layout.text(child, pre)
+            if shown:
+                layout.text(child, pre)
             continue
         if child.hidden:
             continue
         tag = child.tag
+        shown = shown if child.visible is None else child.visible
         if tag == "br":
             layout.line(min(2, layout.gap + 1))
             continue
         if tag == "table":
             layout.line(2)
-            stack.append([child, 0, Layout(), [[]], 0, False])
+            stack.append([child, 0, Layout(), [[]], 0, False, shown])
             # Text outside of cells, such as a caption, comes before the rows.
             stack[-1][2] = layout
             continue
         if tag == "tr" and rows is not None:
             rows.append([])
         if tag in ("td", "th") and rows is not None:
-            stack.append([child, 0, Layout(), rows, 0, pre])
+            stack.append([child, 0, Layout(), rows, 0, pre, shown])
             continue
         if tag in BLOCKS:
             layout.line(2 if tag in SPACED and not (depth and tag in ("ul", "ol")) else 1)
@@ -276,8 +329,8 @@ def render(html: str | None) -> str:
         if tag == "li":
             mark = f"{node.start + frame[4]}. " if node.tag == "ol" else "- "
             frame[4] += 1
-            layout.mark = "  " * max(0, depth - 1) + mark
-        stack.append([child, 0, layout, rows, 0, pre or tag in ("pre", "textarea")])
+            layout.mark = "  " * max(0, depth - 1) + mark if shown else ""
+        stack.append([child, 0, layout, rows, 0, pre or tag in ("pre", "textarea"), shown])
     return layout.result()
 
 
