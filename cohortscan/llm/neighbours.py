@@ -27,8 +27,10 @@ DIMENSIONS = 8
 #: Probability with which each true neighbour is found.
 CONFIDENCE = 0.98
 LEAF_ROWS = 64
-#: Rows of one index block, and queries that are sent to all blocks at once.
-BLOCK_ROWS, QUERY_ROWS = 50_000, 10_000
+#: Rows of one index block.
+BLOCK_ROWS = 50_000
+#: Size of the queries that are sent to all blocks at once: so many that building the trees again for the next ones is a small part of the work.
+QUERY_BYTES = 32 * 2**20
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -85,20 +87,17 @@ def build_tree(points: np.ndarray) -> Tree:
     return Tree(order, bounds, np.array([b.min(axis=0) for b in boxes]), np.array([b.max(axis=0) for b in boxes]))
 
 
-def _collapse(ids: np.ndarray, vectors: np.ndarray, keep: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """First row of each distinct vector, and the ``keep`` smallest ids that share it."""
-    order = np.lexsort((ids, *vectors.T[:1]))
+def _collapse(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of each distinct vector, and the ids by vector, smallest first, with the bounds of each vector's."""
+    order = np.argsort(ids, kind="stable")
     rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-    groups: dict[bytes, list[int]] = {}
-    for i in order:
-        groups.setdefault(rows[i].tobytes(), []).append(i)
-    first = np.array([g[0] for g in groups.values()], np.int64)
-    return first, [np.sort(ids[g])[:keep] for g in groups.values()]
+    _, first, group, sizes = np.unique(rows[order], return_index=True, return_inverse=True, return_counts=True)
+    return order[first], ids[order[np.argsort(group, kind="stable")]], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
     """The ``k`` nearest rows of a block for each query but itself; ties go to the smaller id."""
-    first, sharing = _collapse(ids, vectors, k + 1)
+    first, sharing, bounds = _collapse(ids, vectors)
     vectors = vectors[first]
     basis = projection(vectors.shape[1])
     tree, projected = build_tree(points := vectors @ basis), queries @ basis
@@ -119,7 +118,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             distances = np.sqrt((difference * difference).sum(axis=1))
             nearest = rows if len(rows) <= k else rows[distances <= np.partition(distances, k)[k]]
             by_row = dict(zip(rows.tolist(), distances.tolist(), strict=True))
-            found += [(by_row[row], int(i)) for row in nearest.tolist() for i in sharing[row] if i != query_id]
+            found += [(by_row[row], int(i)) for row in nearest.tolist() for i in sharing[bounds[row] : min(bounds[row] + k + 1, bounds[row + 1])] if i != query_id]
             found = sorted(found)[:k]
             at, step = at + step, min(64, 2 * step)
         yield from ((int(query_id), i, distance) for distance, i in found)
@@ -137,7 +136,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     ties go to the smaller id. Vectors that are null, zero, hold null or
     non-finite numbers, or differ in length from the queries take no part. With
     fewer than ``k`` other rows, all are returned. Every row is indexed; queries
-    go to the blocks ``QUERY_ROWS`` at a time, so what is sent is bounded.
+    go to the blocks ``QUERY_BYTES`` at a time, so what is sent is bounded.
     """
     spark = rows.sparkSession
     ship(spark)
@@ -152,7 +151,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10) -> Data
     found = spark.createDataFrame([], _FOUND)
     for size in sizes:
         own = queries.where(F.size("embedding") == size)
-        blocks = max(1, -(-own.count() // QUERY_ROWS))
+        blocks = max(1, -(-own.count() * size * 8 // QUERY_BYTES))
         same = rows.where(F.size("embedding") == size)
         for block in range(blocks):
             sent = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
