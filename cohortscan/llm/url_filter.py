@@ -24,8 +24,8 @@ from cohortscan.session import stored
 
 BITS_PER_KEY = 10
 PROBES = 7
-#: Keys of one shard of the list; a longer list is cut into shards, each with its own cascade of bounded size.
-SHARD_KEYS = 1_000_000
+#: Keys of one shard of the list; a longer list is cut into shards, each with its own cascade of bounded size (10 MB).
+SHARD_KEYS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     return pages.withColumns({"host": host, "path": F.regexp_extract(text, parts, 2)})
 
 
-def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add ``rule`` and ``action`` of the longest fitting rule (null without one); of equal ones, block wins."""
+def with_rule(pages: DataFrame, rules: list[Rule], action: str = "action") -> DataFrame:
+    """Add ``rule`` and its action, in a column of that name, of the longest fitting rule (null without one); of equal ones, block wins."""
     host, path = F.col("host"), F.col("path")
     fits = [
         F.when(
@@ -68,7 +68,7 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda r: (-len(str(r)), r.action != "block", str(r)))
     ]
     best = F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,action:string>")
-    return pages.withColumn("_best", best).withColumns({"rule": F.col("_best.rule"), "action": F.col("_best.action")}).drop("_best")
+    return pages.withColumn("_best", best).withColumns({"rule": F.col("_best.rule"), action: F.col("_best.action")}).drop("_best")
 
 
 def _positions(key: Column, bits: int, seed: int) -> list[Column]:
@@ -125,22 +125,22 @@ def judge(pages: DataFrame, rules: list[Rule], listed: DataFrame) -> DataFrame:
     malformed URLs have an empty host. Repeated rows stay; an empty table gives
     an empty one. Columns of ``pages`` with these names are replaced.
     """
-    judged = with_rule(with_host_and_path(pages), rules)
+    action = "action"
+    while action in map(str.lower, pages.columns):
+        action = f"_{action}"
+    judged = with_rule(with_host_and_path(pages), rules, action)
     shards = max(1, -(-listed.count() // SHARD_KEYS))
-    parts = []
-    for shard in range(shards):
-
-        def own(column: str) -> Column:
-            return F.pmod(F.xxhash64(F.lit(-1), F.col(column)), F.lit(shards)) == shard
-
-        hosts = judged.where(own("host")).select(F.col("host").alias("key"))
-        levels = build_cascade(listed.where(own("key")), hosts)
-        by_list = F.when(listed_in(levels, F.col("host")), "block").otherwise("allow")
-        parts.append(judged.where(own("host")).withColumn("verdict", F.coalesce("action", by_list)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("action")
+    hosts = judged.select(F.col("host").alias("key"))
+    if shards > 1:
+        hosts = stored(hosts.distinct())
+
+    def shard(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(-1), F.col(column)), F.lit(shards))
+
+    cascades = [build_cascade(listed.where(shard("key") == k), hosts.where(shard("key") == k)) for k in range(shards)]
+    # All pages are judged in one pass; each asks only the cascade of its own host's shard.
+    on_list = F.coalesce(*(F.when(shard("host") == k, listed_in(levels, F.col("host"))) for k, levels in enumerate(cascades)))
+    return judged.withColumn("verdict", F.coalesce(action, F.when(on_list, "block").otherwise("allow"))).drop(action)
 
 
 def mostly_blocked_hosts(pages: DataFrame, rules: list[Rule]) -> DataFrame:
