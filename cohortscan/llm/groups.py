@@ -89,7 +89,11 @@ def linked_components(members: DataFrame, links: Callable[[DataFrame], DataFrame
     large = stored(members.where("blocks > 1"))
     if large.isEmpty():
         return components
-    more = stored(links(_with_rows_apart(large, components)))
+    # Stored tiles have a known size: if they are few, Spark sends them to the rows that ``links`` reads instead of shuffling those.
+    apart = stored(_with_rows_apart(large, components))
+    if apart.isEmpty():
+        return components
+    more = stored(links(apart))
     return components if more.isEmpty() else connected_components(more.toDF("node", "component").unionAll(components))
 
 
