@@ -86,14 +86,6 @@ def dss_milestones(
     return per_patient.select("patient_id", F.inline(entries))
 
 
-def scored_edss_visits(cohort: DataFrame, visits: DataFrame) -> DataFrame:
-    """Cohort visits with a date and an EDSS, repeats kept."""
-    valid = visits.filter(F.col("date").isNotNull() & F.col("edss_entered").isNotNull())
-    return valid.join(cohort.select("patient_id"), "patient_id", "left_semi").select(
-        "export_line", "patient_id", "date", "edss_entered"
-    )
-
-
 def irreversible_edss(
     cohort: DataFrame,
     visits: DataFrame,
@@ -109,11 +101,21 @@ def irreversible_edss(
     scores and are removed afterwards.  "Onwards" means later dates, plus
     same-day visits with an export line no greater than the visit's own.
     """
-    valid = scored_edss_visits(cohort, visits)
-    # One row per export line: copies of a line collapse map-side, so neither a
-    # patient's many visits nor many copies of one line reach a single window.
-    lines = valid.groupBy("patient_id", "date", "export_line").agg(F.min("edss_entered").alias("line_min"))
-    days = lines.groupBy("patient_id", "date").agg(F.min("line_min").alias("day_min"))
+    valid = visits.filter(F.col("date").isNotNull() & F.col("edss_entered").isNotNull())
+    # One shuffle by patient and day serves the day table, the same-day minimum and their
+    # join. The cohort meets the day table only: a join of visits by patient would bring a
+    # patient's whole history into one task.
+    dealt = valid.select("export_line", "patient_id", "date", "edss_entered").repartition("patient_id", "date")
+    # Same-day visits confirm in export order; copies of a line count together.
+    same_day = (
+        Window.partitionBy("patient_id", "date")
+        .orderBy("export_line")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    scored = dealt.withColumn("same_day_min", F.min("edss_entered").over(same_day))
+    # The lowest same-day minimum is the day's; taken from it, both readers share the shuffle.
+    days = scored.groupBy("patient_id", "date").agg(F.min("same_day_min").alias("day_min"))
+    days = days.join(cohort.select("patient_id").distinct(), "patient_id")
     by_patient = Window.partitionBy("patient_id")
     # Later days first, so the frame grows row by row (an unbounded-following frame is
     # re-aggregated for every row, which is quadratic in the days of a patient).
@@ -124,18 +126,10 @@ def irreversible_edss(
         days = days.filter(keep).withColumn("later_min", F.min("day_min").over(later))
     else:
         days = days.withColumn("later_min", F.min("day_min").over(later)).filter(keep)
-    # Same-day visits confirm in export order; the window runs over the distinct
-    # lines of one patient-day.
-    same_day = (
-        Window.partitionBy("patient_id", "date")
-        .orderBy("export_line")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scored = lines.join(days.select("patient_id", "date", "later_min"), ["patient_id", "date"]).select(
-        "patient_id", "date", "export_line", F.least("later_min", F.min("line_min").over(same_day)).alias("iedss")
+    rows = scored.join(days.select("patient_id", "date", "later_min"), ["patient_id", "date"])
+    return rows.select(
+        "export_line", "patient_id", "date", "edss_entered", F.least("later_min", "same_day_min").alias("iedss")
     )
-    rows = valid.join(scored, ["patient_id", "date", "export_line"])
-    return rows.select("export_line", "patient_id", "date", "edss_entered", "iedss")
 
 
 def latest_irreversible_edss(cohort: DataFrame, iedss: DataFrame) -> DataFrame:
