@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -69,3 +70,12 @@ def test_a_small_p_value_of_300_000_patients(spark):
     assert close < 1e-6
     found = props.fisher_exact_test(_counts(spark, table.tolist())).first()
     assert found.p == pytest.approx(close, rel=0.5)
+
+
+def test_a_table_of_millions_of_patients_takes_little_memory():
+    tracemalloc.start()
+    p, odds, low, high = props.fisher_2x2(np.array([[2_800_000, 1_120_099], [1_200_000, 480_000]]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(p - 0.9658089) < 1e-6 and low < odds < high
+    assert peak < 20_000_000
