@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cohortscan import jobs
+from cohortscan.study import Study
 
 
 def shuffled_by_patient(df) -> list[str]:
@@ -24,3 +25,8 @@ def test_visits_are_not_gathered_by_patient(spark, small, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert gathered and not [step for step in gathered if "edss_entered" in step]
+
+
+def test_side_tables_are_not_aggregated_while_all_features_are_joined(spark, small):
+    plan = Study(spark, small).whole_features._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan
