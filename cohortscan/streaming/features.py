@@ -4,7 +4,8 @@ A streaming query reads only new files. Of each patient's day it keeps the few
 visits that can decide a feature, now or after any later delivery; reducing them
 again changes nothing, so deliveries may come in any order, be split in any way
 and be repeated after a failure. The features follow from the kept visits by the
-same steps as in the batch jobs, and each delivery publishes a new version.
+same steps as in the batch jobs. New versions are published while files are taken
+in, ever more of them from one version to the next, and at the end of each run.
 """
 
 from __future__ import annotations
@@ -55,13 +56,14 @@ def follow_visits(cohort: DataFrame, folder: str, home: str, files_at_once: int
     spark: SparkSession = cohort.sparkSession
     published = []
 
-    def publish() -> None:
+    def publish() -> str:
         known = spark.read.schema(_KEPT).parquet(f"{home}/visits")
-        published.append(writers.publish(disability_features(cohort, deciding_visits(known)), f"{home}/features"))
+        return writers.publish(disability_features(cohort, deciding_visits(known)), f"{home}/features")
 
-    def take_in(batch: DataFrame, _: int) -> None:
+    def take_in(batch: DataFrame, number: int) -> None:
         deciding_visits(batch).write.mode("append").parquet(f"{home}/visits")
-        publish()
+        # A version reads all kept visits. One after every batch would cost the square of the batches, so the gaps double.
+        published.append(publish() if (number + 1).bit_count() == 1 else None)
 
     # A pattern, as the table may be a folder of files or a single file; a stream takes a plain path for a folder.
     visits = typed_stream(spark, "clinical_visits", table_path(folder, "{clinical_visits}"), files_at_once)
@@ -70,5 +72,4 @@ def follow_visits(cohort: DataFrame, folder: str, home: str, files_at_once: int
     if not published:
         # No new visits, but the cohort may have changed.
         spark.createDataFrame([], _KEPT).write.mode("append").parquet(f"{home}/visits")
-        publish()
-    return spark.read.parquet(published[-1])
+    return spark.read.parquet(published[-1] if published and published[-1] else publish())

@@ -8,6 +8,7 @@ import tempfile
 
 from cohortscan import jobs
 from cohortscan.plans import cleaning
+from cohortscan.sources import writers
 from cohortscan.sources.tables import RAW_SCHEMAS, read_raw
 from cohortscan.streaming.features import deciding_visits, follow_visits
 from cohortscan.streaming.typing import start_typing
@@ -50,3 +51,14 @@ def test_few_visits_of_a_day_decide(spark):
     visits = spark.createDataFrame(rows, "patient_id long, date date, export_line long, dss_entered double, edss_entered double")
     once = deciding_visits(visits)
     assert once.count() <= 12 and canonical(once.collect()) == canonical(deciding_visits(once).collect())
+
+
+def test_a_backlog_of_files_publishes_few_versions(spark, small, monkeypatch):
+    cohort = jobs.base_cohort(spark, small).limit(20)
+    work, versions, publish = tempfile.mkdtemp(prefix="backlog-"), [], writers.publish
+    read_raw(spark, small, "clinical_visits").repartition(7).write.parquet(os.path.join(work, "clinical_visits.parquet"))
+    monkeypatch.setattr(writers, "publish", lambda *args: versions.append(publish(*args)) or versions[-1])
+    got = follow_visits(cohort, work, os.path.join(work, "home"), files_at_once=1)
+    assert len(versions) == 4  # after 1, 2, 4 and all 7 files
+    once = follow_visits(cohort, work, os.path.join(work, "other"))
+    assert canonical([tuple(r) for r in got.collect()]) == canonical([tuple(r) for r in once.collect()])
