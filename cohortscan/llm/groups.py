@@ -130,7 +130,7 @@ def links_by_group(batches: Iterator[pa.RecordBatch], key: str, read: Callable[[
                     if linked[0, 1]:
                         a.append(nodes[start : start + 1])
                         b.append(nodes[start + 1 : end])
-                elif linked.sum() > end - start:
+                elif np.triu(linked, 1).any():
                     more = star_links(nodes[start:end], linked)
                     a.append(more[0])
                     b.append(more[1])

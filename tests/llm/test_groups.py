@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,11 @@ def test_small_blocks_give_the_same_components(docs, monkeypatch, rows, shingles
     monkeypatch.setattr(minhash_dedup, "BLOCK_SHINGLES", shingles)
     assert sorted(minhash_dedup.near_duplicates(docs(texts)).collect()) == usual
     assert [r.component_id for r in usual] == [0] * 32 + [50]
+
+
+def test_a_link_beside_rows_without_any_is_kept():
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in "abc"]
+    texts.append(texts[0] + " more")
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "tile": [7, 7, 7, 7], "text": texts})
+    found = [row for edges in minhash_dedup._similar_sets(85)(iter([batch])) for row in edges.to_pylist()]
+    assert [{row["a"], row["b"]} for row in found] == [{1, 4}]
