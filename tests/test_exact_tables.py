@@ -79,3 +79,18 @@ def test_a_table_of_millions_of_patients_takes_little_memory():
     tracemalloc.stop()
     assert abs(p - 0.9658089) < 1e-6 and low < odds < high
     assert peak < 20_000_000
+
+
+def test_34_607_patients():
+    # The p-value comes from a sum over all first rows that takes every count's logarithm anew.
+    table = np.array([[3353, 17365, 4171], [1211, 6262, 1500], [120, 492, 133]])
+    assert fisher_p(table) == pytest.approx(0.22226459252024, rel=1e-10)
+
+
+def test_a_part_without_work_takes_no_memory():
+    # Tables of two rows are summed at once, so their other parts have nothing to add.
+    tracemalloc.start()
+    assert fisher_p(np.array([[400_000, 150_000, 250_000], [600_000, 310_000, 300_000]]), 1, 16) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
