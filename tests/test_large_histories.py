@@ -30,3 +30,8 @@ def test_visits_are_not_gathered_by_patient(spark, small, name):
 def test_side_tables_are_not_aggregated_while_all_features_are_joined(spark, small):
     plan = Study(spark, small).whole_features._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "Aggregate" not in plan
+
+
+def test_no_task_sorts_its_visits_to_find_milestones(spark, small):
+    plan = Study(spark, small).milestones_wide._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
