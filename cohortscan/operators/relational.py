@@ -14,6 +14,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows that one task should sort at most; keys that hold more stay together.
+SORTED_ROWS = 1_000_000
+
+
+def sorting_tasks(df: DataFrame) -> list[int]:
+    """The number of tasks to deal the rows of ``df`` over before a sort, for ``repartition``; empty for Spark's own choice.
+
+    Spark merges tasks until their compressed rows reach a fixed size, and never
+    makes more than ``spark.sql.shuffle.partitions``, so tasks of a large table
+    sort many million rows each.
+    """
+    spark = df.sparkSession
+    tasks = -(-df.count() // SORTED_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return []
+    return [max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))]
+
+
 def first_by(
     df: DataFrame,
     keys: Sequence[str],

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscan.functions.dates import days_between, years_between
-from cohortscan.operators.relational import first_by
+from cohortscan.operators.relational import first_by, sorting_tasks
 
 DSS_LEVELS = tuple(range(1, 11))
 
@@ -124,7 +124,8 @@ def irreversible_edss(
     # One shuffle by patient and day serves the day table, the same-day minimum and their
     # join. The cohort meets the day table only: a join of visits by patient would bring a
     # patient's whole history into one task.
-    dealt = valid.select("export_line", "patient_id", "date", "edss_entered").repartition("patient_id", "date")
+    tasks = sorting_tasks(visits)
+    dealt = valid.select("export_line", "patient_id", "date", "edss_entered").repartition(*tasks, "patient_id", "date")
     # Same-day visits confirm in export order; copies of a line count together.
     same_day = (
         Window.partitionBy("patient_id", "date")
@@ -134,7 +135,7 @@ def irreversible_edss(
     scored = dealt.withColumn("same_day_min", F.min("edss_entered").over(same_day))
     # The lowest same-day minimum is the day's; taken from it, both readers share the shuffle.
     days = scored.groupBy("patient_id", "date").agg(F.min("same_day_min").alias("day_min"))
-    days = days.join(cohort.select("patient_id").distinct(), "patient_id")
+    days = days.repartition(*tasks, "patient_id").join(cohort.select("patient_id").distinct(), "patient_id")
     by_patient = Window.partitionBy("patient_id")
     # Later days first, so the frame grows row by row (an unbounded-following frame is
     # re-aggregated for every row, which is quadratic in the days of a patient).

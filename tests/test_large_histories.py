@@ -7,6 +7,8 @@ import re
 import pytest
 
 from cohortscan import jobs
+from cohortscan.operators import relational
+from cohortscan.plans import disability
 from cohortscan.study import Study
 
 
@@ -35,3 +37,12 @@ def test_side_tables_are_not_aggregated_while_all_features_are_joined(spark, sma
 def test_no_task_sorts_its_visits_to_find_milestones(spark, small):
     plan = Study(spark, small).milestones_wide._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_large_table_is_sorted_by_more_tasks(spark, small, monkeypatch):
+    study = Study(spark, small)
+    rows = study.iedss.collect()
+    monkeypatch.setattr(relational, "SORTED_ROWS", study.visits.count() // 300)
+    many = disability.irreversible_edss(study.cohort, study.visits)
+    assert re.search(r"hashpartitioning\(patient_id#\w+, date#\w+, 30\d\)", many._jdf.queryExecution().executedPlan().toString())
+    assert sorted(many.collect(), key=str) == sorted(rows, key=str)
