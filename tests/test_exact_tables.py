@@ -94,3 +94,15 @@ def test_a_part_without_work_takes_no_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1_000_000
+
+
+def test_larger_tables_of_millions_of_patients_take_little_memory():
+    table = np.array([[5_100_000, 3_405_100, 1_700_000], [3_400_000, 2_267_800, 1_132_200]])
+    expected = table.sum(axis=1)[:, None] * table.sum(axis=0) / table.sum()
+    tracemalloc.start()
+    p, hits = fisher_p(table), props.simulate_fisher_hits(table, 20_000, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert p == pytest.approx(chi2_sf(float(((table - expected) ** 2 / expected).sum()), 2), rel=1e-3)
+    assert hits / 20_000 == pytest.approx(p, abs=0.02)
+    assert peak < 80_000_000
