@@ -152,32 +152,36 @@ def irreversible_edss(
     )
 
 
-def latest_irreversible_edss(cohort: DataFrame, iedss: DataFrame) -> DataFrame:
+def latest_irreversible_edss(cohort: DataFrame, iedss: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Last irreversible EDSS overall and within the relapsing phase, with duration and age.
 
     The pick is the latest date, lowest export line on ties.  Visits are
     first reduced to one row per (patient, day), a table bounded by the
-    calendar, before they meet the per-patient cohort attributes.
+    calendar, before they meet the per-patient cohort attributes.  ``tasks``
+    is what :func:`sorting_tasks` gives for the visits.
     """
-    daily = first_by(iedss, ["patient_id", "date"], ["export_line"], ["iedss"])
+    daily = first_by(iedss, ["patient_id", "date"], ["export_line"], ["iedss"]).repartition(*tasks, "patient_id")
     people = cohort.select("patient_id", "disease_course", "progression_onset", "ms_onset", "date_of_birth")
     joined = daily.join(people, "patient_id", "inner")
     in_rr = (F.col("disease_course") == "RR") | (F.col("date") <= F.col("progression_onset"))
-    latest_day = F.struct("date", "iedss")
+    rr_date = F.when(in_rr, F.col("date"))
+    # A day is one row, so its date alone picks it. Spark would sort all days of a task to find the greatest struct.
     picks = joined.groupBy("patient_id").agg(
-        F.max(latest_day).alias("g"),
-        F.max(F.when(in_rr, latest_day)).alias("r"),
+        F.max("date").alias("g_date"),
+        F.max_by("iedss", "date").alias("g_iedss"),
+        F.max(rr_date).alias("r_date"),
+        F.max_by("iedss", rr_date).alias("r_iedss"),
         F.max("ms_onset").alias("ms_onset"),
         F.max("date_of_birth").alias("date_of_birth"),
     )
     return picks.select(
         "patient_id",
-        F.col("g.iedss").alias("iedss_global"),
-        years_between("ms_onset", "g.date").alias("dd_global"),
-        years_between("date_of_birth", "g.date").alias("age_global"),
-        F.col("r.iedss").alias("iedss_rr_phase"),
-        years_between("ms_onset", "r.date").alias("dd_rr_phase"),
-        years_between("date_of_birth", "r.date").alias("age_rr_phase"),
+        F.col("g_iedss").alias("iedss_global"),
+        years_between("ms_onset", "g_date").alias("dd_global"),
+        years_between("date_of_birth", "g_date").alias("age_global"),
+        F.col("r_iedss").alias("iedss_rr_phase"),
+        years_between("ms_onset", "r_date").alias("dd_rr_phase"),
+        years_between("date_of_birth", "r_date").alias("age_rr_phase"),
     )
 
 

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscan.operators.relational import sorting_tasks
 from cohortscan.plans import disability
+from cohortscan.session import stored
 from cohortscan.sources import writers
 from cohortscan.sources.tables import table_path
 from cohortscan.streaming.typing import typed_stream
@@ -42,7 +44,7 @@ def deciding_visits(visits: DataFrame) -> DataFrame:
 
 def disability_features(cohort: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per cohort patient: milestone dates, and the last irreversible EDSS overall and in the relapsing phase."""
-    latest = disability.latest_irreversible_edss(cohort, disability.irreversible_edss(cohort, visits))
+    latest = disability.latest_irreversible_edss(cohort, disability.irreversible_edss(cohort, visits), sorting_tasks(visits))
     people = cohort.select("patient_id").join(disability.milestone_dates(visits), "patient_id", "left")
     return people.join(latest.select("patient_id", "iedss_global", "iedss_rr_phase"), "patient_id", "left")
 
@@ -58,7 +60,7 @@ def follow_visits(cohort: DataFrame, folder: str, home: str, files_at_once: int
 
     def publish() -> str:
         known = spark.read.schema(_KEPT).parquet(f"{home}/visits")
-        return writers.publish(disability_features(cohort, deciding_visits(known)), f"{home}/features")
+        return writers.publish(disability_features(cohort, stored(deciding_visits(known))), f"{home}/features")
 
     def take_in(batch: DataFrame, number: int) -> None:
         deciding_visits(batch).write.mode("append").parquet(f"{home}/visits")

@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscan.operators.relational import sorting_tasks
 from cohortscan.plans import cleaning, cohort, disability, events, features, genetics
 from cohortscan.session import ship, stored
 from cohortscan.sources.tables import RegistryTables
@@ -98,7 +99,7 @@ class Study:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return disability.latest_irreversible_edss(self.cohort, self.iedss)
+        return disability.latest_irreversible_edss(self.cohort, self.iedss, sorting_tasks(self.visits))
 
     @cached_property
     def severity(self) -> DataFrame:

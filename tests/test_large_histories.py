@@ -46,3 +46,8 @@ def test_a_large_table_is_sorted_by_more_tasks(spark, small, monkeypatch):
     many = disability.irreversible_edss(study.cohort, study.visits)
     assert re.search(r"hashpartitioning\(patient_id#\w+, date#\w+, 30\d\)", many._jdf.queryExecution().executedPlan().toString())
     assert sorted(many.collect(), key=str) == sorted(rows, key=str)
+
+
+def test_no_task_sorts_its_days_to_find_the_latest(spark, small):
+    plan = Study(spark, small).latest._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" in plan and not re.search(r"SortAggregate\(key=\[patient_id#\w+\]", plan)
