@@ -4,8 +4,9 @@ Per-patient histories are irregular time series, and one patient (the
 registry's test patient) can own a large share of all visits.  None of the
 jobs below sorts a patient's whole history in one task:
 
-* milestones are conditional aggregates (``min`` of a number that orders the
-  visits at or above each level), combined map-side;
+* milestones come from a table of a patient's days and scores, whose size per
+  patient is bounded by the calendar, as conditional aggregates (``min`` of a
+  number that orders the visits at or above each level);
 * the irreversible EDSS ("lowest score from this visit onwards") is split into
   a per-day table, whose size per patient is bounded by the calendar, and a
   same-day part ordered by export line.
@@ -57,23 +58,26 @@ def milestone_dates(
     is matched.  The running maximum first reaches ``k`` exactly at the first
     visit scoring ``>= k`` when that visit scores exactly ``k``, so each
     level is one conditional ``min`` over the visits ordered by (date,
-    export_line) and the whole table is a single map-side-combined
-    aggregate.  The order is a number, since Spark sorts all visits of a task
-    to find the least struct.  ``match='at_least'``: the first date with a
-    DSS ``>= k``.
+    export_line).  The order is a number, since Spark sorts all visits of a
+    task to find the least struct.  ``match='at_least'``: the first date with
+    a DSS ``>= k``.
     """
     if match not in ("exact", "at_least"):
         raise ValueError("match must be 'exact' or 'at_least'")
     dss = F.col("dss_entered")
     scored = visits.filter(F.col("date").isNotNull() & dss.isNotNull())
+    # Ten milestones a patient are wide. A task that reads raw visits would hold them for every
+    # patient it meets, so visits are dealt out and reduced to days first, then gathered by patient.
+    tasks = sorting_tasks(visits)
+    dealt = scored.select("patient_id", "date", "dss_entered", _visit_order().alias("_at")).repartition(*tasks, "patient_id", "date")
+    days = dealt.groupBy("patient_id", "date", "dss_entered").agg(F.min("_at").alias("_at")).repartition(*tasks, "patient_id")
     if match == "exact":
         # An even number is a visit that scores the level itself, an odd one a visit above it.
         aggs = [F.min(F.when(dss == k, F.col("_at")).when(dss > k, F.col("_above"))).alias(f"m{k}") for k in levels]
-        scored = scored.select("patient_id", "dss_entered", _visit_order().alias("_at"))
-        scored = scored.withColumn("_above", (F.col("_at") + 1).cast("decimal(34,0)"))
+        days = days.withColumn("_above", (F.col("_at") + 1).cast("decimal(34,0)"))
     else:
         aggs = [F.min(F.when(dss >= k, F.col("date"))).alias(f"m{k}") for k in levels]
-    firsts = scored.groupBy("patient_id").agg(*aggs)
+    firsts = days.groupBy("patient_id").agg(*aggs)
     if match == "exact":
         exact = {k: F.when(F.col(f"m{k}") % 2 == 0, _date_of(f"m{k}")) for k in levels}
         ordered = sorted(levels)

@@ -51,3 +51,19 @@ def test_a_large_table_is_sorted_by_more_tasks(spark, small, monkeypatch):
 def test_no_task_sorts_its_days_to_find_the_latest(spark, small):
     plan = Study(spark, small).latest._jdf.queryExecution().executedPlan().toString()
     assert "max_by" in plan and not re.search(r"SortAggregate\(key=\[patient_id#\w+\]", plan)
+
+
+def test_days_of_a_large_table_are_gathered_by_more_tasks(spark, small, monkeypatch):
+    study = Study(spark, small)
+    rows = study.latest.collect(), study.milestones_wide.collect()
+    monkeypatch.setattr(relational, "SORTED_ROWS", study.visits.count() // 300)
+    study = Study(spark, small)
+    for many, few in zip((study.latest, study.milestones_wide), rows):
+        assert re.search(r"hashpartitioning\(patient_id#\w+, 30\d\)", many._jdf.queryExecution().executedPlan().toString())
+        assert sorted(many.collect(), key=str) == sorted(few, key=str)
+
+
+def test_milestones_are_not_held_by_tasks_that_read_raw_visits(spark, small):
+    lines = Study(spark, small).milestones_wide._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert len(shuffled) == 2 and "Aggregate" not in shuffled[1]
