@@ -139,7 +139,9 @@ def irreversible_edss(
     scored = dealt.withColumn("same_day_min", F.min("edss_entered").over(same_day))
     # The lowest same-day minimum is the day's; taken from it, both readers share the shuffle.
     days = scored.groupBy("patient_id", "date").agg(F.min("same_day_min").alias("day_min"))
-    days = days.repartition(*tasks, "patient_id").join(cohort.select("patient_id").distinct(), "patient_id")
+    # The cohort is dealt out alike; Spark would else bring the days to the fewer tasks of its distinct patients.
+    members = cohort.select("patient_id").repartition(*tasks, "patient_id").distinct()
+    days = days.repartition(*tasks, "patient_id").join(members, "patient_id")
     by_patient = Window.partitionBy("patient_id")
     # Later days first, so the frame grows row by row (an unbounded-following frame is
     # re-aggregated for every row, which is quadratic in the days of a patient).

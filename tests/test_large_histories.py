@@ -67,3 +67,16 @@ def test_milestones_are_not_held_by_tasks_that_read_raw_visits(spark, small):
     lines = Study(spark, small).milestones_wide._jdf.queryExecution().executedPlan().toString().splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
     assert len(shuffled) == 2 and "Aggregate" not in shuffled[1]
+
+
+def test_a_large_cohort_does_not_bring_days_to_fewer_tasks(spark, small, monkeypatch):
+    study = Study(spark, small)
+    monkeypatch.setattr(relational, "SORTED_ROWS", study.visits.count() // 300)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = disability.irreversible_edss(study.cohort, study.visits)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    tasks = re.findall(r"hashpartitioning\(patient_id#\w+, (\d+)\)", plan)
+    assert tasks and min(map(int, tasks)) >= 300
