@@ -18,20 +18,27 @@ from pyspark.sql import functions as F
 SORTED_ROWS = 1_000_000
 
 
-def sorting_tasks(df: DataFrame) -> list[int]:
+def sorting_tasks(df: DataFrame, rows: int | None = None) -> list[int]:
     """The number of tasks to deal the rows of ``df`` over before a sort, for ``repartition``; empty for Spark's own choice.
 
+    A task gets about ``rows`` rows, by default :data:`SORTED_ROWS`.
+
     Spark merges tasks until their compressed rows reach a fixed size, and never
     makes more than ``spark.sql.shuffle.partitions``, so tasks of a large table
     sort many million rows each.
     """
     spark = df.sparkSession
-    tasks = -(-df.count() // SORTED_ROWS)
+    tasks = -(-df.count() // (rows or SORTED_ROWS))
     if tasks <= spark.sparkContext.defaultParallelism:
         return []
     return [max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))]
 
 
+def dealt(df: DataFrame, tasks: Sequence[int], *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over what :func:`sorting_tasks` gives; as it is where that leaves the choice to Spark."""
+    return df.repartition(*tasks, *keys) if tasks else df
+
+
 def first_by(
     df: DataFrame,
     keys: Sequence[str],

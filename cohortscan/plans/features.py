@@ -18,6 +18,7 @@ from cohortscan.functions.dates import DAYS_PER_YEAR, days_between
 from cohortscan.plans.disability import DSS_LEVELS
 from cohortscan.plans.genetics import dosage_columns
 from cohortscan.functions.labels import count_column_of
+from cohortscan.operators.relational import dealt, sorting_tasks
 
 RELAPSE_COLUMNS = ("relapse_count_until_progression", "duration_of_rr_phase", "arr_during_rr_phase")
 EXPOSURE_COLUMNS = (
@@ -34,6 +35,9 @@ SEVERITY_COLUMNS = (
     "msss_rr_phase",
 )
 
+#: Patients that one task should join at most: it sorts all side tables, whose memory adds up.
+JOINED_PATIENTS = 200_000
+
 # Survival endpoints: a date column of the feature table whose presence is the event.
 ENDPOINTS = (
     "date_of_first_dss_3",
@@ -62,8 +66,9 @@ def patient_features(
     from the cohort's own allele columns.  Two-digit allele columns follow
     the haplotype, longer ones go last.
     """
+    people = dealt(cohort, sorting_tasks(cohort, JOINED_PATIENTS), "patient_id")
     side = (
-        cohort.join(milestones, "patient_id", "left")
+        people.join(milestones, "patient_id", "left")
         .join(relapses.select("patient_id", *RELAPSE_COLUMNS), "patient_id", "left")
         .join(exposure.select("patient_id", *EXPOSURE_COLUMNS), "patient_id", "left")
         .join(first_high.select("patient_id", "date_of_high_efficacy_trt_start"), "patient_id", "left")
