@@ -2,8 +2,10 @@
 
 Episodes and drug courses are fact tables that may be heavily skewed towards
 a few patients.  Both jobs aggregate before they join: episodes are first
-counted per (patient, day) and drug courses are summed per patient, with
-map-side combining, so the per-patient cohort join only sees reduced rows.
+counted per (patient, day) and drug courses are summed per patient, so the
+per-patient cohort join only sees reduced rows.  Rows of a large table are
+dealt out before they are aggregated, since a task that reads raw rows would
+hold a result for nearly every patient it meets.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.dates import annualized_rate, days_between, days_to_seconds
-from cohortscan.operators.relational import is_member
+from cohortscan.operators.relational import dealt, is_member, sorting_tasks
 
 # Drug names (INN, as typed in the export) of high-efficacy disease-modifying treatments.
 HIGH_EFFICACY_INN = (
@@ -67,9 +69,10 @@ def relapse_rate(cohort: DataFrame, episodes: DataFrame, *, count_unmatched: boo
     With ``count_unmatched=True`` the episode-less pair counts too (so such a
     patient without progression has one relapse); with ``False`` it does not.
     """
-    per_day = episodes.groupBy("patient_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    tasks = sorting_tasks(episodes)
+    per_day = dealt(episodes, tasks, "patient_id", "date").groupBy("patient_id", "date").agg(F.count(F.lit(1)).alias("n"))
     people = cohort.select("patient_id", "disease_course", "ms_onset", "progression_onset", "last_clinical_follow_up")
-    pairs = people.join(per_day, "patient_id", "left")
+    pairs = dealt(people, tasks, "patient_id").join(dealt(per_day, tasks, "patient_id"), "patient_id", "left")
     weight = F.coalesce(F.col("n"), F.lit(1 if count_unmatched else 0))
     counts = F.col("progression_onset").isNull() | (F.col("date") < F.col("progression_onset"))
     per_patient = pairs.groupBy("patient_id").agg(
@@ -111,13 +114,13 @@ def treatment_exposure(courses: DataFrame) -> DataFrame:
         total = F.coalesce(F.sum(F.when(member, F.col("course_days"))), F.lit(0))
         unknown = F.count_if(member & F.col("course_days").isNull()) > 0
         aggs.append(days_to_seconds(F.when(~unknown, total)).alias(out))
-    return courses.groupBy("patient_id").agg(*aggs)
+    return dealt(courses, sorting_tasks(courses), "patient_id").groupBy("patient_id").agg(*aggs)
 
 
 def first_high_efficacy_start(cohort: DataFrame, courses: DataFrame) -> DataFrame:
     """Earliest start of a high-efficacy course per cohort patient who had one."""
     firsts = (
-        courses.filter(efficacy_class() == "high")
+        dealt(courses.filter(efficacy_class() == "high"), sorting_tasks(courses), "patient_id")
         .groupBy("patient_id")
         .agg(F.min("onset_date").alias("date_of_high_efficacy_trt_start"))
     )
